@@ -1,6 +1,7 @@
 """Building small input tables, and comparing results."""
 
 import csv
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -90,3 +91,26 @@ def pairwise_auc(scores, labels):
         return None
     wins = sum((score > active).sum() + (score == active).sum() / 2 for score in churned)
     return wins / (len(churned) * len(active))
+
+
+class Interrupted(Exception):
+    """Stands for a job being stopped from outside."""
+
+
+def interrupt(monkeypatch, owner, method, on_call=1, before_stop=None):
+    """Make the ``on_call``-th call of a method stop the job; all other calls work as usual."""
+    original, calls = getattr(owner, method), count(1)
+
+    def unreliable(*arguments):
+        if next(calls) != on_call:
+            return original(*arguments)
+        if before_stop:
+            before_stop(original, *arguments)
+        raise Interrupted("Interrupted")
+
+    monkeypatch.setattr(owner, method, unreliable)
+
+
+def data_files(folder):
+    """The paths of a table's data files, relative to it. A rewritten file has a new name."""
+    return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*")}
