@@ -92,6 +92,7 @@ class Settings:
     def __post_init__(self) -> None:
         _require_between("risk_threshold", self.risk_threshold, 0.1, 0.9)
         _require_between("value_percentile", self.value_percentile, 10, 90)
+        _require_between("friction_limit", self.friction_limit, 0, 1)
         _require_between("test_share", self.test_share, 0, 1)
 
     @property

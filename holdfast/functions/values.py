@@ -27,6 +27,11 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
+def side_of(value: Column, edges: Iterable[float]) -> Column:
+    """A number shared by exactly the values that lie alike below, on or above each of the edges."""
+    return total(F.signum(value - edge) for edge in edges)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(operator.or_, conditions)

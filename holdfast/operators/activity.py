@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions import rules
-from holdfast.functions.values import named, rows_of
+from holdfast.functions.values import flag, named
 from holdfast.runtime import materialize
 
 DAILY_MEASURES = ("evt_cnt", "error_evt", "tx_cnt", "failed_tx", "tx_vol")
@@ -126,7 +126,7 @@ def churn_history(log: DataFrame, last_date: date, weeks: int, churn_days: int)
     return history.select(F.inline("weeks"))
 
 
-def activity_records(events: DataFrame, transactions: DataFrame) -> DataFrame:
+def activity_records(events: DataFrame, transactions: DataFrame, *shared: str) -> DataFrame:
     """Both logs cut to what the daily totals count, without rows that lack a user or a time.
 
     ``is_event`` and ``record_id`` identify a record; redelivered copies are still there.
@@ -134,7 +134,7 @@ def activity_records(events: DataFrame, transactions: DataFrame) -> DataFrame:
 
     def records(log: DataFrame, time: str, **columns: Column) -> DataFrame:
         return log.dropna(subset=["user_id", time]).select(
-            "user_id", F.to_date(time).alias("activity_date"), *named(columns)
+            "user_id", F.to_date(time).alias("activity_date"), *named(columns), *shared
         )
 
     no_amount = F.lit(0).cast("decimal(18,2)")
@@ -194,17 +194,23 @@ def rolling_trends(daily: DataFrame) -> DataFrame:
 
 
 def friction_weeks(daily: DataFrame, limit: float) -> DataFrame:
-    """Every rolling week, named by its last date, in which both friction rates exceed ``limit``."""
-    counts = ("evt_cnt", "error_evt", "tx_cnt", "failed_tx")
-    weeks = rows_of({"window_end": F.date_add("activity_date", ahead)} for ahead in range(7))
-    # Gathering each user's days first moves them once instead of once per week they lie in.
+    """Every rolling week, named by its last date, in which both friction rates exceed ``limit``.
+
+    Such a week holds a failed transaction, so idle dates are examined only right after one.
+    """
+    ahead = F.col("ahead")
+    week = Window.partitionBy("user_id").orderBy("day_number").rangeBetween(-6, 0)
+    counts = {
+        f"{name}_7d": F.sum(F.when(ahead == 0, F.col(name))).over(week)
+        for name in ("evt_cnt", "error_evt", "tx_cnt", "failed_tx")
+    }
     return (
-        daily.repartition("user_id")
-        .select("user_id", *counts, weeks)
-        .groupBy("user_id", "window_end")
-        .agg(*(F.sum(name).alias(f"{name}_7d") for name in counts))
+        daily.withColumn("ahead", F.explode(F.sequence(F.lit(0), 6 * flag(F.col("failed_tx") > 0))))
+        .withColumn("day_number", F.unix_date("activity_date") + ahead)
+        .select("user_id", F.date_from_unix_date("day_number").alias("window_end"), *named(counts))
         .withColumns(rules.friction_rates())
         .where(rules.has_friction(limit))
+        .distinct()
     )
 
 
@@ -248,14 +254,12 @@ def cohort_retention(users: DataFrame, log: DataFrame) -> DataFrame:
         "registration_date",
         F.date_sub("registration_date", F.weekday("registration_date")).alias("cohort_week"),
     )
-    dates = active_dates(log).groupBy("user_id").agg(F.collect_set("activity_date").alias("dates"))
-    weeks = F.transform(
-        "dates", lambda day: F.floor(F.datediff(day, "registration_date") / 7).cast("int")
-    )
+    day_of_life = F.datediff("activity_date", "registration_date")
     active = (
-        registered.join(dates, "user_id")
-        .select("cohort_week", F.explode(F.array_distinct(weeks)).alias("week_no"))
-        .where(F.col("week_no") >= 0)
+        registered.join(active_dates(log).distinct(), "user_id")
+        .where(day_of_life >= 0)
+        .select("user_id", "cohort_week", F.floor(day_of_life / 7).cast("int").alias("week_no"))
+        .distinct()
         .groupBy("cohort_week", "week_no")
         .agg(F.count("*").alias("active_users"))
     )

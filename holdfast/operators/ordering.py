@@ -59,8 +59,9 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str], by: str | None = N
 
     starts = [range_starts.get(number, 0) for number in range(max(range_starts, default=0) + 1)]
     position = long_array(starts)[range_number] + F.col("_row") % (1 << ROW_BITS)
-    rank = position - translate(group, group_starts).cast("long") + 1
-    return Ranking(ranges.withColumn("rank", rank).drop("_row"), sizes)
+    if by:
+        position -= translate(group, group_starts).cast("long")
+    return Ranking(ranges.withColumn("rank", position + 1).drop("_row"), sizes)
 
 
 def with_running_sum(ranking: Ranking, value: str, name: str) -> tuple[DataFrame, int]:

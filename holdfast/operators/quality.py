@@ -181,6 +181,11 @@ def join_fanout(base_counts: DataFrame, lookups: Iterable[str]) -> DataFrame:
     return base_counts.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
+def is_usable(time: str) -> Column:
+    """Whether a log row has both a user and a time."""
+    return F.col("user_id").isNotNull() & F.col(time).isNotNull()
+
+
 def row_outcome(time: str) -> Column:
     """Whether a log row is usable ('kept'), or else why not."""
     return (

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import any_of, flag, number, total
+from holdfast.functions.values import any_of, number, side_of
 
 # A sketch of this accuracy misses a rank by at most 1 / SKETCH_ACCURACY of the rows.
 SKETCH_ACCURACY = 10_000
@@ -58,8 +58,7 @@ def _cells(values: DataFrame, size: int, brackets: Sequence[Bracket]) -> list[Ro
     A bracket's end is a cell of its own, so a value shared by many rows is never listed.
     """
     value = F.col("value")
-    edges = {edge for bracket in brackets for edge in bracket}
-    keys = [total(flag(value >= edge) + flag(value > edge) for edge in edges)]
+    keys = [side_of(value, {edge for bracket in brackets for edge in bracket})]
     most_inside = 2 * (BRACKET_MARGIN + 1 / SKETCH_ACCURACY) * size * len(brackets)
     if most_inside <= MAX_COLLECTED_VALUES:
         keys.append(F.when(any_of(value.between(*bracket) for bracket in brackets), value))

@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 from holdfast import policy
 from holdfast.config import Settings
 from holdfast.functions import rules
-from holdfast.functions.values import (
-    equal_width_bin,
-    flag,
-    named,
-    round_half_even,
-    rows_of,
-    total,
-)
+from holdfast.functions.values import equal_width_bin, named, round_half_even, rows_of, side_of
 from holdfast.operators.lookups import TOP_TIERS
 from holdfast.operators.quantiles import exact_percentiles
 from holdfast.runtime import materialize, small_frame
@@ -92,10 +85,11 @@ def threshold_grid(
     if not cuts:
         return empty_segments
     segment = rules.action_segment(F.col("friction"), F.col("risk_pct") / 100, F.col("value_cut"))
+    each_cut = rows_of({"value_percentile": at, "value_cut": cut} for at, cut in cuts.items())
     return (
         _alike_users(users, risk_percents, cuts)
         .select("*", rows_of({"risk_pct": percent} for percent in risk_percents))
-        .select("*", rows_of({"value_percentile": at, "value_cut": cut} for at, cut in cuts.items()))
+        .select("*", each_cut)
         .withColumn("segment", segment)
         .select(empty_segments.columns)
         .union(empty_segments)
@@ -109,11 +103,7 @@ def _alike_users(
 ) -> DataFrame:
     risk, value = F.col("churn_prob"), F.col("pltv_predicted")
     thresholds = [percent / 100 for percent in risk_percents]
-    return users.groupBy(
-        "friction",
-        total(flag(risk >= limit) + flag(risk > limit) for limit in thresholds).alias("risk_cell"),
-        total(flag(value >= cut) for cut in cuts.values()).alias("value_cell"),
-    ).agg(
+    return users.groupBy("friction", side_of(risk, thresholds), side_of(value, cuts.values())).agg(
         F.min(risk).alias("churn_prob"),
         F.min(value).alias("pltv_predicted"),
         F.count("*").alias("users"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.config import MAX_AGE, MIN_AGE
 from holdfast.operators import quality
-from holdfast.runtime import materialize, run_together
+from holdfast.runtime import run_together
 from holdfast.sources import SOURCE_TABLES, DatedTable, Results, SourceLike, open_source
 
 DEMOGRAPHIC_EXTRACT = """
@@ -61,10 +61,9 @@ def transaction_log_cleanup(
     """
     results = Results(spark, output_dir)
     log = open_source(spark, source).table("card_transactions")
-    once = materialize(
-        quality.merge_copies(log).withColumn("outcome", quality.row_outcome("tx_date"))
-    )
-    usable = F.col("outcome") == quality.KEPT
+    once = quality.merge_copies(log).withColumn("outcome", quality.row_outcome("tx_date"))
+    # This filter reaches the scan, so each row is shuffled for only one of the two tables.
+    usable = quality.is_usable("tx_date")
     kept = once.where(usable).withColumn("tx_day", F.to_date("tx_date"))
     clean = DatedTable(spark, results.path("transactions"), kept.schema, "tx_day")
     _, quarantine = run_together(

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +18,7 @@ class Folder:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop.Path(self.root).getFileSystem(self._configuration)
+        self._claimed: set[str] = set()
 
     def path(self, name: str = "") -> str:
         """The full path of an entry."""
@@ -59,9 +58,14 @@ class Folder:
             self._configuration,
         )
 
-    @contextmanager
-    def scratch(self, prefix: str = "_scratch") -> Iterator[str]:
-        """The name of a new subfolder, which is removed again if the block runs to its end."""
-        name = f"{prefix}.{uuid.uuid4().hex}"
-        yield name
-        self._files.delete(self._entry(name), True)
+    def claim(self, prefix: str) -> str:
+        """A name for a new subfolder that nothing else uses."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._claimed.add(name)
+        return name
+
+    def release(self, name: str) -> None:
+        """Remove a subfolder if this very object claimed it. Any other is left alone."""
+        if name in self._claimed:
+            self._claimed.remove(name)
+            self._files.delete(self._entry(name), True)

@@ -64,10 +64,13 @@ class Results:
 
     def write_report(self, rows: DataFrame, name: str) -> DataFrame:
         """Store a small result, in its order, as one CSV file and return it as read back."""
-        with self._folder.scratch() as scratch:
+        scratch = self._folder.claim("_scratch")
+        try:
             rows.coalesce(1).write.options(**CSV_FORMAT).csv(self.path(scratch))
             (part,) = (file for file in self._folder.names(scratch) if file.startswith("part-"))
             self._folder.copy_file(f"{scratch}/{part}", name)
+        finally:
+            self._folder.release(scratch)
         return self._scan_csv(name, rows.schema)
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -20,8 +20,8 @@ class VersionedTable:
     """A table that moves from one whole version to the next, once per named batch.
 
     A batch writes a new folder and then an empty marker ``_commits/<folder>.<batch>``. Readers
-    follow the latest marker, so a batch that fails leaves the previous version in force. Earlier
-    versions are never touched, which keeps running readers valid.
+    follow the latest marker, so a batch that fails leaves the previous version in force. Of the
+    versions that a run writes, it keeps the last two; those of earlier runs are never touched.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -46,13 +46,14 @@ class VersionedTable:
 
     def apply(self, batch: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Publish ``change(current rows)`` as the next version, unless ``batch`` is finished."""
-        finished = self.batches()
-        if batch in finished:
+        if batch in self.batches():
             return
-        current = self.read()
-        version = f"v{len(finished):08d}-{uuid.uuid4().hex[:8]}"
+        earlier, current = [version for version, _ in self._commits()], self.read()
+        version = self._folder.claim(f"v{len(earlier):08d}")
         change(current).to(current.schema).write.parquet(self._folder.path(version))
         self._folder.mark(f"{COMMITS}/{version}.{batch}")
+        for superseded in earlier[:-1]:
+            self._folder.release(superseded)
 
 
 def distinct_days(rows: DataFrame, day_column: str) -> set[str]:
@@ -112,15 +113,15 @@ class DatedTable:
 
     def finish_days(self, rows: DataFrame, days: Collection[str]) -> None:
         """Make ``rows`` the whole content of ``days``, then record these days as finished."""
-        for day in self.days() & set(days):
-            # A day without new rows would otherwise keep its old ones.
-            writer = self._empty().drop(self._day_column).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-                self._folder.path(self._partition(day))
-            )
+        partitions = [self._partition(day) for day in days]
+        old_files = {name: self._folder.names(name) for name in partitions}
         self.replace_days(rows)
-        for day in days:
-            self._folder.mark(f"{self._partition(day)}/{SUCCESS_MARKER}")
+        for name in partitions:
+            # Spark writes nothing for a day without rows, which must end up empty all the same.
+            if self._folder.names(name) == old_files[name]:
+                no_rows = self._empty().drop(self._day_column)
+                no_rows.write.mode("overwrite").parquet(self._folder.path(name))
+            self._folder.mark(f"{name}/{SUCCESS_MARKER}")
 
     def batches(self) -> list[str]:
         """The names of the batches that ``apply`` has finished, in ascending order."""
@@ -130,32 +131,43 @@ class DatedTable:
         """``replace_days`` exactly once, for rows that were computed from the table itself.
 
         Computing them again after a stop would start from half-replaced days. They are therefore
-        staged first, and ``recover`` finishes an interrupted batch from the staged copy.
+        staged first, and ``recover`` finishes an interrupted batch from the staged copy. The first
+        batch has no table to start from and needs no staging.
         """
-        if batch not in self.batches():
-            with self._folder.scratch(f"{STAGED}/{batch}") as staged:
-                rows.to(self._schema).write.parquet(self._folder.path(staged))
-                self._publish(batch, staged)
+        finished, rows = self.batches(), rows.to(self._schema)
+        if not finished:
+            self._publish(batch, rows)
+        elif batch not in finished:
+            staged = self._folder.claim(f"{STAGED}/{batch}")
+            rows.write.parquet(self._folder.path(staged))
+            self._publish(batch, self._read_staged(staged))
+            self._folder.release(staged)
 
     def recover(self) -> None:
         """Finish a batch that was staged in full but not recorded. Call it before reading."""
         for name in self._folder.names(STAGED):
-            batch, staged = name.rpartition(".")[0], f"{STAGED}/{name}"
+            batch, staged = name.rpartition("-")[0], f"{STAGED}/{name}"
             if batch not in self.batches() and self._folder.exists(f"{staged}/{SUCCESS_MARKER}"):
-                self._publish(batch, staged)
+                self._publish(batch, self._read_staged(staged))
 
-    def _publish(self, batch: str, staged: str) -> None:
-        self.replace_days(self._spark.read.schema(self._schema).parquet(self._folder.path(staged)))
+    def _read_staged(self, staged: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folder.path(staged))
+
+    def _publish(self, batch: str, rows: DataFrame) -> None:
+        self.replace_days(rows)
         self._folder.mark(f"{COMMITS}/{batch}")
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add one row for each key that is not stored yet, so repeating a call adds nothing.
+        """Add one log row for each key that is not stored yet, so repeating a call adds nothing.
 
-        Rows with the same key must be copies. They then fall on the same day, and only the key
-        columns of the days in ``rows`` have to be searched, however long the history is.
+        Rows with the same key must be copies. They then share their day and ``load_date``, and only
+        the keys of those days and loads have to be searched, however long the history is.
         """
         new = rows.dropDuplicates(list(key))
         if self.days():
-            stored = self.read(distinct_days(rows, self._day_column))
+            days = rows.groupBy(self._day_column).agg(F.min("load_date").alias("load"))
+            first_loads = dict(days.select(days[0].cast("string"), "load").collect())
+            recent = F.col("load_date") >= min(first_loads.values(), default=None)
+            stored = self.read(first_loads).where(recent)
             new = new.join(stored.select(*key), list(key), "left_anti")
         self._writer(new).mode("append").parquet(self._folder.root)

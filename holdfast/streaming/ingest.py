@@ -18,12 +18,10 @@ TOTALS_SCHEMA = "tx_day date, category string, cnt bigint, volume decimal(28,2)"
 
 def _route_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The usable events with their ``event_date``, and the others with their ``reason``."""
-    outcome = quality.row_outcome("event_timestamp")
-    usable = events.where(outcome == quality.KEPT)
-    rejected = events.where(outcome != quality.KEPT)
+    usable = quality.is_usable("event_timestamp")
     return (
-        usable.withColumn("event_date", F.to_date("event_timestamp")),
-        rejected.withColumn("reason", outcome),
+        events.where(usable).withColumn("event_date", F.to_date("event_timestamp")),
+        events.where(~usable).withColumn("reason", quality.row_outcome("event_timestamp")),
     )
 
 
@@ -75,7 +73,7 @@ def stream_category_volume(
     stream = (
         run.stream("card_transactions")
         .where((F.col("category") != "") & F.col("tx_date").isNotNull())
-        .select("tx_id", "category", "amount", F.to_date("tx_date").alias("tx_day"))
+        .select("tx_id", "category", "amount", "load_date", F.to_date("tx_date").alias("tx_day"))
     )
     landed = run.dated_table("transactions", stream.schema, "tx_day")
     totals = run.versioned_table("daily_totals", TOTALS_SCHEMA)

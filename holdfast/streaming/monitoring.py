@@ -16,6 +16,8 @@ from holdfast.sources import SourceLike
 from holdfast.sources.tables import distinct_days
 from holdfast.streaming.runner import StreamRun
 
+LOGS = ("app_events", "card_transactions")
+
 SPELLS_SCHEMA = "user_id bigint, first_active date, last_active date"
 TRIGGERS_SCHEMA = "user_id bigint, last_active date, trigger_date date, returned_on date"
 ALERTS_SCHEMA = (
@@ -25,8 +27,7 @@ ALERTS_SCHEMA = (
 
 
 def _activity_stream(run: StreamRun) -> DataFrame:
-    logs = run.stream("app_events"), run.stream("card_transactions")
-    return activity.activity_log(*logs, "load_date")
+    return activity.activity_log(*map(run.stream, LOGS), "load_date")
 
 
 def stream_churn_labels(
@@ -121,7 +122,7 @@ def stream_friction_alerts(
     withdraw one.
     """
     run = StreamRun(spark, "friction_alerts", source, output_dir, files_per_batch)
-    stream = activity.activity_records(run.stream("app_events"), run.stream("card_transactions"))
+    stream = activity.activity_records(*map(run.stream, LOGS), "load_date")
     landed = run.dated_table("records", stream.schema, "activity_date")
     alerts = run.versioned_table("alerts", ALERTS_SCHEMA)
 

@@ -129,6 +129,7 @@ def test_a_late_row_withdraws_a_trigger(spark, tmp_path):
 def test_late_rows_withdraw_only_the_alerts_of_their_weeks(spark, tmp_path):
     feed = Feed(tmp_path / "source")
     failure = {"tx_id": 10, "user_id": 1, "tx_date": datetime(2026, 3, 10), "status": "failed"}
+    failure["load_date"] = date(2026, 3, 10)
 
     def alerts():
         rows = monitoring.stream_friction_alerts(spark, feed.source, output_dir=tmp_path)
