@@ -36,7 +36,7 @@ def recalibrate(scored: DataFrame) -> DataFrame:
 
 
 def _classes_overlap(users: DataFrame) -> bool:
-    """Whether each class has a score strictly above one of the other; else the slope is unbounded."""
+    """Whether each class has a score above one of the other; if not, the slope is unbounded."""
     spans = (
         users.groupBy("churn_label")
         .agg(F.min("log_odds").alias("low"), F.max("log_odds").alias("high"))

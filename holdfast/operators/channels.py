@@ -16,7 +16,7 @@ def with_return(sheet: DataFrame) -> DataFrame:
     if "romi_pct" in sheet.columns:
         return sheet
     if {"avg_pltv", "cac_kzt"} <= set(sheet.columns):
-        return sheet.withColumn("romi_pct", return_on_marketing(F.col("avg_pltv"), F.col("cac_kzt")))
+        return sheet.withColumn("romi_pct", return_on_marketing(sheet.avg_pltv, sheet.cac_kzt))
     return sheet.withColumn("romi_pct", F.lit(None).cast("double"))
 
 

@@ -25,7 +25,7 @@ def assign_arms(users: DataFrame, control_share: float, seed: int) -> DataFrame:
 
 
 def observe_churn(enrolled: DataFrame, log: DataFrame, start: date, end: date) -> DataFrame:
-    """Add ``churned``: 1 for a user with no activity after ``start`` up to and including ``end``."""
+    """Add ``churned``: 1 for a user not active on any day after ``start`` through ``end``."""
     day = F.col("activity_date")
     seen = active_dates(log).where((day > start) & (day <= end)).select("user_id").distinct()
     return (

@@ -19,7 +19,7 @@ def most_frequent_first(value: str) -> list[Column]:
 
 
 def value_counts(table: DataFrame, sections: Mapping[str, str]) -> DataFrame:
-    """``section``, ``value`` and ``cnt`` for several columns in one scan, one section per column."""
+    """``section``, ``value`` and ``cnt`` of several columns in one scan, a section for each."""
     cells = rows_of({"section": name, "value": F.col(column)} for name, column in sections.items())
     return table.select(cells).groupBy("section", "value").agg(F.count("*").alias("cnt"))
 

@@ -43,16 +43,16 @@ def auc_of_tally() -> Column:
 
 
 def _tally_ties(scored: DataFrame, by: Sequence[str], *counts: Column) -> DataFrame:
-    label = F.col("churn_label")
+    churned = F.col("churn_label") == 1
     return (
         scored.groupBy(*by, "churn_prob")
-        .agg(F.count_if(label == 1).alias("churned"), F.count_if(label == 0).alias("active"), *counts)
+        .agg(F.count_if(churned).alias("churned"), F.count_if(~churned).alias("active"), *counts)
         .withColumn("wins", F.col("churned") * (F.col("active") / 2))
     )
 
 
 def _tally(scored: DataFrame, by: Sequence[str], *counts: Column) -> DataFrame:
-    """Tally equal scores, then ranges of about equal size, then groups; no step sees a whole group."""
+    """Tally equal scores, then ranges of equal size, then groups; no task sees a whole one."""
     ranges = (
         _tally_ties(scored, by, *counts)
         .repartitionByRange(*by, "churn_prob")

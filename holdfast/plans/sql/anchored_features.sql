@@ -6,7 +6,8 @@ WITH users AS (
     SELECT user_id, age, gender, 'registration' FROM app_users WHERE registration_date IS NOT NULL
 )
 SELECT anchor, user_id,
-       coalesce(COLUMNS(t.* EXCLUDE (anchor, user_id, large_p2p_7d, elite_p2p_7d, proxy_ltv_90d)), 0),
+       coalesce(COLUMNS(t.* EXCLUDE (anchor, user_id, large_p2p_7d, elite_p2p_7d,
+                                     proxy_ltv_90d)), 0),
        coalesce(COLUMNS(e.* EXCLUDE (anchor, user_id)), 0),
        coalesce(COLUMNS(p.* EXCLUDE (anchor, user_id)), 0),
        coalesce(COLUMNS(['large_p2p_7d', 'elite_p2p_7d', 'proxy_ltv_90d']), 0),

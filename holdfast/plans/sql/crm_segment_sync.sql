@@ -1,7 +1,9 @@
 WITH entries AS (
     SELECT user_id,
-           if(old_segment IN ('Sleeping Dogs', 'Low Value Stable'), NULL, old_segment) AS old_segment,
-           if(new_segment IN ('Sleeping Dogs', 'Low Value Stable'), NULL, new_segment) AS new_segment
+           if(old_segment IN ('Sleeping Dogs', 'Low Value Stable'), NULL, old_segment)
+               AS old_segment,
+           if(new_segment IN ('Sleeping Dogs', 'Low Value Stable'), NULL, new_segment)
+               AS new_segment
     FROM $last_two_runs
 )
 SELECT user_id,

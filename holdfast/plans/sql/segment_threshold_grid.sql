@@ -1,5 +1,6 @@
 WITH settings AS (
-    SELECT range::INT AS risk_pct, unnest(range(10, 91, 10))::INT AS percentile FROM range(10, 91, 5)
+    SELECT range::INT AS risk_pct, unnest(range(10, 91, 10))::INT AS percentile
+    FROM range(10, 91, 5)
 ), grid AS (
     SELECT *, unnest(['Persuadables', 'Sure Things', 'Sleeping Dogs', 'Lost Causes',
                       'Low Value Stable']) AS segment

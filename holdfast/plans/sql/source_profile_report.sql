@@ -9,7 +9,8 @@ WITH coded (section, value) AS (
     UNION ALL SELECT 'channel', channel FROM acquisition
 )
 SELECT section,
-       row_number() OVER (PARTITION BY section ORDER BY count(*) DESC, value NULLS LAST)::INT AS rank,
+       row_number() OVER (PARTITION BY section ORDER BY count(*) DESC, value NULLS LAST)::INT
+           AS rank,
        value, count(*) AS cnt
 FROM coded
 GROUP BY section, value

@@ -15,4 +15,5 @@ features AS (
     FROM answers JOIN questions USING (feature)
     GROUP BY user_id, tree_id
 )
-SELECT user_id, tree_id, leaf_values[leaf + 1] AS output FROM leaves JOIN model_trees USING (tree_id)
+SELECT user_id, tree_id, leaf_values[leaf + 1] AS output
+FROM leaves JOIN model_trees USING (tree_id)

@@ -140,8 +140,8 @@ def test_training_ends_when_patience_runs_out(spark):
 
 def test_users_who_are_all_alike_get_their_weighted_churn_rate(spark):
     alike = TRAIN.assign(signal=1.0, noise=1.0, gender="F")
-    model = fit(spark, train=alike).grown
-    (risk,) = {row.churn_prob for row in score_users(model, spark.createDataFrame(HOLDOUT)).collect()}
+    scored = score_users(fit(spark, train=alike).grown, spark.createDataFrame(HOLDOUT))
+    (risk,) = {row.churn_prob for row in scored.collect()}
     assert risk == pytest.approx(np.average(alike.churn_label, weights=alike.weight), abs=0.01)
 
 

@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from holdfast.plans import evaluation, features, labelling, profiling, segmentation
@@ -51,8 +50,8 @@ def test_value_percentiles(spark, source):
 
 def test_auc_of_every_run(spark, source):
     runs = [row for row in records(expected("auc_by_group", source)) if row["dimension"] == "all"]
-    estimates = {row.run_date: row[1:] for row in evaluation.approx_score_auc(spark, source).collect()}
-    assert estimates == {
+    estimates = evaluation.approx_score_auc(spark, source).collect()
+    assert {row.run_date: row[1:] for row in estimates} == {
         run["run_date"]: (run["users"], run["churned"], pytest.approx(run["auc_roc"], abs=0.002))
         for run in runs
     }

@@ -15,8 +15,8 @@ def test_a_planted_effect_is_recovered(spark):
     segment = F.when(F.col("id") < 10_000, "responsive").otherwise("indifferent")
     users = spark.range(20_000).select(F.col("id").alias("user_id"), segment.alias("segment"))
     helped = (F.col("segment") == "responsive") & (F.col("arm") == "offer")
-    churned = F.col("user_id") % 100 < F.when(helped, 30).otherwise(40)
-    outcomes = experiments.assign_arms(users, 0.25, seed=42).withColumn("churned", churned.cast("int"))
+    churned = (F.col("user_id") % 100 < F.when(helped, 30).otherwise(40)).cast("int")
+    outcomes = experiments.assign_arms(users, 0.25, seed=42).withColumn("churned", churned)
 
     indifferent, responsive = sorted(experiments.measure_uplift(outcomes).collect())
 

@@ -23,7 +23,7 @@ from holdfast.sources import SOURCE_TABLES, MissingTableError, Results
 from tests.support import assert_same_rows, expected, read_report, write_tables
 
 
-def test_target_lists_are_named_for_their_segment_and_in_rank_order(spark, awkward_source, tmp_path):
+def test_each_segment_has_a_target_list_in_rank_order(spark, awkward_source, tmp_path):
     targets = campaigns.campaign_list_export(spark, awkward_source, output_dir=tmp_path, size=7)
     export = segmentation.scored_users_export(spark, awkward_source)
     everyone = {row.user_id: (*row, row.uplift_segment) for row in export.collect()}
@@ -109,10 +109,12 @@ def test_cleanup_can_be_repeated(spark, awkward_source, tmp_path):
 def test_a_feature_build_replaces_only_its_own_cutoff(spark, tiny_source, tmp_path):
     for day in (5, 12, 12):
         settings = Settings(reference_date=date(2026, 5, day))
-        built = features.feature_store_build(spark, tiny_source, output_dir=tmp_path, settings=settings)
+        built = features.feature_store_build(
+            spark, tiny_source, output_dir=tmp_path, settings=settings
+        )
 
     runs = spark.read.parquet(str(tmp_path / "feature_store")).groupBy("cutoff_date").count()
-    assert dict(runs.collect()) == dict.fromkeys([date(2026, 4, 5), date(2026, 4, 12)], built.count())
+    assert dict(runs.collect()) == {date(2026, 4, day): built.count() for day in (5, 12)}
 
 
 def test_the_saved_model_is_cut_to_its_best_round(spark, tiny_source, tmp_path):

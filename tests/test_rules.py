@@ -1,6 +1,6 @@
 """The business rules at their boundaries, on cases worked out by hand."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,7 +53,8 @@ def test_the_first_matching_segment_wins(spark):
         (0.39, 0.0, 0.0, 0.0): "Low Value Stable",
     }
     segment = rules.action_segment(rules.has_friction(0.3), 0.4, F.lit(100.0))
-    schema = "churn_prob double, pltv_predicted double, error_evt_rate double, failed_tx_rate double"
+    columns = ("churn_prob", "pltv_predicted", "error_evt_rate", "failed_tx_rate")
+    schema = ", ".join(f"{name} double" for name in columns)
     assert evaluate(spark, segment, schema, *cases) == list(cases.values())
 
 
@@ -102,7 +103,8 @@ def test_return_needs_a_positive_cost(spark):
 
 def test_a_sheet_keeps_its_own_return_and_may_lack_columns(spark):
     rows = [("a", 150.0, 100.0, 1.0), ("b", 10.0, 100.0, 2.0)]
-    sheet = small_frame(spark, rows, "channel string, avg_pltv double, cac_kzt double, romi_pct double")
+    schema = "channel string, avg_pltv double, cac_kzt double, romi_pct double"
+    sheet = small_frame(spark, rows, schema)
 
     own = channels.rank_channels(sheet).select("rank", "channel", "romi_pct")
     bare = channels.rank_channels(sheet.select("channel"))

@@ -45,7 +45,9 @@ class Feed:
             self.deliver(name, tables[name][third::3])
 
 
-@pytest.mark.parametrize("job", [ingest.stream_event_ingest, *MERGING_JOBS, scoring.stream_score_users])
+@pytest.mark.parametrize(
+    "job", [ingest.stream_event_ingest, *MERGING_JOBS, scoring.stream_score_users]
+)
 def test_batches_and_restarts_do_not_change_the_result(spark, awkward_source, tmp_path, job):
     tables = read_tables(awkward_source)
     feed = Feed(tmp_path / "source", **tables)
