@@ -42,6 +42,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--source-config", type=Path, help="a TOML file with the source's login and own names"
     )
+    run.add_argument(
+        "--overlay",
+        action="append",
+        default=[],
+        metavar="FOLDER",
+        help="an earlier job's output, whose tables take precedence; the first given comes first",
+    )
     run.add_argument("--output", help="the folder for the job's files and for results/JOB")
     run.add_argument(
         "--set",
@@ -98,7 +105,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["output_dir"] = given.output
 
     spark = build_session(f"holdfast {given.job}")
-    result = job(spark, _open(spark, given.source, given.source_config), **options)
+    layers = [*given.overlay, _open(spark, given.source, given.source_config)]
+    result = job(spark, layers, **options)
     if given.output:
         result = Results(spark, given.output).write_table(result, f"results/{given.job}")
     result.show(truncate=40)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from holdfast.config import MAX_AGE, MIN_AGE
 from holdfast.functions.values import midnight, named, rows_of, total
+from holdfast.runtime import small_frame
 
 KEPT = "kept"
 NO_USER = "no_user"
@@ -39,6 +40,17 @@ def describe_columns(table: DataFrame, name: str) -> DataFrame:
     return row_count(table, name).select("table_name", columns, "row_count")
 
 
+def preview_rows(table: DataFrame, size: int) -> DataFrame:
+    """Any ``size`` whole rows. Writing a plain ``limit`` would start a task on every file."""
+    exact = {
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    }
+    texts = table.select(F.to_json(F.struct("*"), exact)).take(size)
+    rows = small_frame(table.sparkSession, texts, "text string")
+    return rows.select(F.from_json("text", table.schema, exact).alias("row")).select("row.*")
+
+
 def table_shape(table: DataFrame, name: str) -> DataFrame:
     """One row with the table's numbers of rows, columns and null cells."""
     width = len(table.columns)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from holdfast.config import DEFAULTS, Settings
 from holdfast.functions import rules
 from holdfast.functions.values import named
-from holdfast.model.store import load_model, read_model
+from holdfast.model.store import read_model
 from holdfast.model.trees import Ensemble
 from holdfast.operators import activity, lookups, model_features, segments
 from holdfast.runtime import run_together
-from holdfast.sources import MissingTableError, Results, SourceLike, open_source
+from holdfast.sources import MissingTableError, SourceLike, open_source
 
 
 class Inputs:
@@ -63,10 +63,8 @@ class Inputs:
         """Add ``churn_label``; users in neither log drop out."""
         return users.join(self.labels().select("user_id", "churn_label"), "user_id")
 
-    def model(self, model_dir: str | None = None) -> Ensemble:
-        """The model a training job saved in ``model_dir``, or else the source's own."""
-        if model_dir:
-            return load_model(Results(self.source.spark, model_dir))
+    def model(self) -> Ensemble:
+        """The saved churn model."""
         return read_model(self.table("model_trees"))
 
     def scoring_runs(self) -> DataFrame:

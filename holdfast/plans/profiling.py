@@ -88,8 +88,9 @@ def catalog_profile(
     listed = tables.list_tables() if names is None else sorted(names)
 
     def describe(name: str) -> DataFrame:
-        results.write_table(tables.stored(name).limit(EXAMPLE_ROWS), f"examples/{name}")
-        return quality.describe_columns(tables.stored(name), name)
+        table = tables.stored(name)
+        results.write_table(quality.preview_rows(table, EXAMPLE_ROWS), f"examples/{name}")
+        return quality.describe_columns(table, name)
 
     results.write_report(small_frame(spark, zip(listed), "table_name string"), "tables.csv")
     return _for_tables(spark, listed, describe)

@@ -4,6 +4,7 @@ from holdfast.sources.readers import (
     CatalogSource,
     FolderSource,
     JdbcSource,
+    LayeredSource,
     MissingTableError,
     Source,
     SourceLike,
@@ -19,6 +20,7 @@ __all__ = [
     "DatedTable",
     "FolderSource",
     "JdbcSource",
+    "LayeredSource",
     "MissingTableError",
     "Results",
     "SchemaError",

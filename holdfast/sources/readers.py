@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType
@@ -67,6 +67,10 @@ class Source(ABC):
         """A table, or some of its columns, checked against the declared schema."""
         return conform(self.stored(name), name, columns, optional)
 
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table's present and future files as a stream, under the declared schema."""
+        raise TypeError(f"{name} can only be streamed from a folder of Parquet tables")
+
     def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run a Spark SQL query over the stored tables, binding ``:name`` parameters.
 
@@ -100,7 +104,6 @@ class FolderSource(Source):
         return self.spark.read.parquet(self._folder.path(entry))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table's present and future files as a stream, under the declared schema."""
         entry = self._table_names.get(name, name) + PARQUET_SUFFIX
         renames = self._column_names.get(name, {})
         declared = SCHEMAS[name]
@@ -201,9 +204,38 @@ class JdbcSource(Source):
         ).load()
 
 
-SourceLike = Source | str | os.PathLike
+class LayeredSource(Source):
+    """Several sources as one: each table comes from the first that has it.
+
+    Jobs store models, scores and features under the names of the input tables, so laying a job's
+    output folder over the original source feeds its results to the next job.
+    """
+
+    def __init__(self, spark: SparkSession, layers: Iterable[SourceLike]):
+        super().__init__(spark)
+        self._layers = [open_source(spark, layer) for layer in layers]
+
+    def _holder(self, name: str) -> Source:
+        for layer in self._layers:
+            if name in layer.list_tables():
+                return layer
+        raise MissingTableError(f"No table {name} in any of the sources")
+
+    def _stored_names(self) -> list[str]:
+        return list({name for layer in self._layers for name in layer.list_tables()})
+
+    def _open(self, stored_name: str) -> DataFrame:
+        return self._holder(stored_name).stored(stored_name)
+
+    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        return self._holder(name).stream(name, files_per_batch)
+
+
+SourceLike = Source | str | os.PathLike | list
 
 
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
-    """Take a source as it is, or a path as a folder of Parquet tables."""
+    """Take a source as it is, a path as a folder of Parquet tables, and a list as layers."""
+    if isinstance(source, list):
+        return LayeredSource(spark, source)
     return source if isinstance(source, Source) else FolderSource(spark, os.fspath(source))

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from holdfast.sources import (
-    DatedTable,
-    FolderSource,
-    Results,
-    SourceLike,
-    VersionedTable,
-    open_source,
-)
+from holdfast.sources import DatedTable, Results, SourceLike, VersionedTable, open_source
 
 
 class StreamRun:
@@ -33,8 +26,6 @@ class StreamRun:
         files_per_batch: int | None,
     ):
         self.source = open_source(spark, source)
-        if not isinstance(self.source, FolderSource):
-            raise TypeError("A streaming job reads a folder of Parquet tables")
         self._spark = spark
         self._results = Results(spark, Results(spark, output_dir).path(name))
         self._files_per_batch = files_per_batch

@@ -20,7 +20,6 @@ def stream_score_users(
     source: SourceLike,
     *,
     output_dir: str | None = None,
-    model_dir: str | None = None,
     files_per_batch: int | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -31,7 +30,7 @@ def stream_score_users(
     channels = materialize(inputs.channels())
     users = complete_features(run.stream("feature_store"), channels, settings.paid_channels)
     friction = rules.has_friction(settings.friction_limit)
-    scores = score_users(inputs.model(model_dir), users).select(
+    scores = score_users(inputs.model(), users).select(
         "user_id",
         "churn_prob",
         (F.col("churn_prob") >= settings.risk_threshold).alias("high_risk"),

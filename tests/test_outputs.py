@@ -20,7 +20,7 @@ from holdfast.plans import (
     segmentation,
 )
 from holdfast.sources import SOURCE_TABLES, MissingTableError, Results
-from tests.support import assert_same_rows, expected, read_report, write_tables
+from tests.support import assert_same_rows, expected, read_report, read_tables, write_tables
 
 
 def test_each_segment_has_a_target_list_in_rank_order(spark, awkward_source, tmp_path):
@@ -74,6 +74,8 @@ def test_profiles_write_their_side_reports(spark, tiny_source, tmp_path):
     listed = [row["table_name"] for row in read_report(tmp_path / "tables.csv")]
     assert listed == sorted(SOURCE_TABLES)
     assert all(pq.read_table(tmp_path / "examples" / name).num_rows == 3 for name in listed)
+    events = read_tables(tiny_source)["app_events"].to_pylist()
+    assert all(row in events for row in pq.read_table(tmp_path / "examples/app_events").to_pylist())
     for job in (profiling.date_ranges, profiling.feature_store_stats, profiling.churn_horizons):
         fresh = job(spark, tiny_source)
         written = Results(spark, tmp_path).read_csv(f"{job.__name__}.csv", fresh.schema)
@@ -113,8 +115,21 @@ def test_a_feature_build_replaces_only_its_own_cutoff(spark, tiny_source, tmp_pa
             spark, tiny_source, output_dir=tmp_path, settings=settings
         )
 
-    runs = spark.read.parquet(str(tmp_path / "feature_store")).groupBy("cutoff_date").count()
-    assert dict(runs.collect()) == {date(2026, 4, day): built.count() for day in (5, 12)}
+    for folder in ("cutoff-2026-04-05", "cutoff-2026-04-12"):
+        scores = scoring.saved_model_scores(spark, [tmp_path / folder, tiny_source])
+        assert_same_rows(scores.select("user_id"), built.select("user_id"))
+
+
+def test_weekly_rescoring_needs_no_earlier_scores_and_feeds_the_reports(
+    spark, tiny_source, tmp_path
+):
+    source = write_tables(tmp_path / "source", **read_tables(tiny_source) | {"risk_scores": None})
+    for day in (5, 12):
+        settings = Settings(reference_date=date(2026, 5, day))
+        scoring.rescore_and_publish(spark, source, output_dir=tmp_path, settings=settings)
+
+    moves = segmentation.segment_migration(spark, [tmp_path, source]).collect()
+    assert moves and all(move.old_segment == move.new_segment for move in moves)
 
 
 def test_the_saved_model_is_cut_to_its_best_round(spark, tiny_source, tmp_path):

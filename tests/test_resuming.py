@@ -139,3 +139,13 @@ def test_the_contact_list_follows_the_changes_week_by_week(spark, awkward_source
     assert stored.batches() == ["2026-04-28", "2026-05-05", "2026-05-12"]
     assert_same_rows(stored.read(), wanted)
     assert_same_rows(campaign_rules.apply_contact_changes(stored.read(), changes), wanted)
+
+
+def test_a_run_removes_only_its_own_superseded_versions(spark, tmp_path):
+    for run in range(2):
+        table = VersionedTable(spark, tmp_path, "id bigint")
+        for batch in range(4):
+            table.apply(f"{run}-{batch}", lambda rows: rows.union(spark.range(1)))
+
+    assert table.read().count() == 8
+    assert sorted(int(path.name[1:9]) for path in tmp_path.glob("v*")) == [2, 3, 6, 7]
