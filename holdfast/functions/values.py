@@ -61,6 +61,11 @@ def equal_width_bin(value: Column, low: float, high: float, bins: int) -> Column
     return (F.least(F.floor((value - low) * bins / (high - low)), F.lit(bins - 1)) + 1).cast("int")
 
 
+def calendar_day(day: date) -> Column:
+    """A date from the data as a constant. ``lit`` fails on or shifts dates as old as 0001-01-01."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def midnight(day: date) -> Column:
     """The start of a day as a timestamp without zone."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

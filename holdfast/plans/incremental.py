@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import DEFAULTS, Settings
+from holdfast.functions.values import calendar_day
 from holdfast.operators import activity
 from holdfast.plans.inputs import Inputs
 from holdfast.runtime import materialize
@@ -38,10 +39,14 @@ def _pending_batches(
     A batch is named by its latest load date, so the last finished name says how far a table is.
     """
     loaded = F.col("load_date")
-    new = log.where(loaded > date.fromisoformat(finished[-1])) if finished else log
-    dates = sorted(map(date.fromisoformat, distinct_days(new, "load_date")))
+    if finished:
+        log = log.where(loaded > calendar_day(date.fromisoformat(finished[-1])))
+    dates = sorted(map(date.fromisoformat, distinct_days(log, "load_date")))
     batches = (list(days) for _, days in groupby(dates, key=batch_of))
-    return {str(days[-1]): loaded.between(days[0], days[-1]) for days in batches}
+    return {
+        str(days[-1]): loaded.between(calendar_day(days[0]), calendar_day(days[-1]))
+        for days in batches
+    }
 
 
 def last_activity_upsert(

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.functions.values import calendar_day
 from holdfast.runtime import small_frame
 from holdfast.sources.files import SUCCESS_MARKER, Folder
 
@@ -166,7 +168,7 @@ class DatedTable:
         if self.days():
             days = rows.groupBy(self._day_column).agg(F.min("load_date").alias("load"))
             first_loads = dict(days.select(days[0].cast("string"), "load").collect())
-            recent = F.col("load_date") >= min(first_loads.values(), default=None)
+            recent = F.col("load_date") >= calendar_day(min(first_loads.values(), default=date.max))
             stored = self.read(first_loads).where(recent)
             new = new.join(stored.select(*key), list(key), "left_anti")
         self._writer(new).mode("append").parquet(self._folder.root)

@@ -61,7 +61,7 @@ def close_to(value):
 
 def _in_order(rows):
     def key(row):
-        exact = [repr(value) for value in row.values() if not isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row.values()]
         return exact, [value for value in row.values() if isinstance(value, float)]
 
     return sorted(rows, key=key)

@@ -60,6 +60,13 @@ def test_a_failed_upsert_leaves_the_previous_table(spark, awkward_source, tmp_pa
     assert table.batches() == ["2026-02-12", "2026-04-30", "2026-05-13"]
 
 
+def test_placeholder_load_dates_are_merged_like_any_other(spark, tmp_path):
+    days = [date.min, date(1582, 10, 10), date.max]
+    events = [{"event_id": key, "user_id": key, "load_date": day} for key, day in enumerate(days)]
+    table = incremental.last_activity_upsert(spark, write_tables(tmp_path, app_events=events))
+    assert sorted(row.last_load_date for row in table.collect()) == days
+
+
 def replace_some_days(replace_days, table, rows):
     replace_days(table, rows.where("day(activity_date) < 15"))
 
