@@ -17,7 +17,8 @@ def spark(tmp_path_factory):
         "holdfast-tests",
         master="local[*]",
         settings={
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
