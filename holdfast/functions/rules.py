@@ -64,7 +64,7 @@ def is_paid_channel(channel: Column, paid_channels: Collection[str]) -> Column:
 
 def has_friction(limit: float) -> Column:
     """Whether both friction rates are known and strictly above ``limit``."""
-    errors, failures = (F.col(name) > limit for name in FRICTION_RATES)
+    errors, failures = (F.nanvl(name, F.lit(0.0)) > limit for name in FRICTION_RATES)
     return F.coalesce(errors & failures, F.lit(False))
 
 

@@ -2,6 +2,8 @@
 
 The two logs are stacked and grouped once rather than grouped apart and joined. Every aggregate is
 partial before its shuffle, so an account with a large share of the rows costs no more than others.
+
+A parameter named ``active`` takes rows of ``user_id`` and ``activity_date``, repeated or not.
 """
 
 from __future__ import annotations
@@ -59,13 +61,13 @@ def merge_last_activity(stored: DataFrame, log: DataFrame) -> DataFrame:
     return both.groupBy("user_id").agg(*(F.max(name).alias(name) for name in times))
 
 
-def churn_labels(log: DataFrame, reference_date: date, churn_days: int) -> DataFrame:
-    """``last_active`` and ``churn_label`` of every user in the log.
+def churn_labels(last_seen: DataFrame, reference_date: date, churn_days: int) -> DataFrame:
+    """``last_active`` and ``churn_label`` of every user in a last-activity table.
 
     Activity after the reference date counts as it is, and a user without any time has not churned.
     """
     last_active = F.to_date("last_any")
-    return last_activity(log.where(F.col("user_id").isNotNull())).select(
+    return last_seen.where(F.col("user_id").isNotNull()).select(
         "user_id",
         last_active.alias("last_active"),
         rules.churn_label(last_active, F.lit(reference_date), churn_days).alias("churn_label"),
@@ -93,21 +95,15 @@ def churn_horizons(log: DataFrame, idle_days: Sequence[int] = (30, 14)) -> DataF
     )
 
 
-def churn_history(log: DataFrame, last_date: date, weeks: int, churn_days: int) -> DataFrame:
+def churn_history(active: DataFrame, last_date: date, weeks: int, churn_days: int) -> DataFrame:
     """Churn as it stood on each of ``weeks`` weekly dates, with the moves since the week before."""
     dates = [last_date - timedelta(weeks=back) for back in range(weeks, -1, -1)]
     day = F.col("activity_date")
-    users = (
-        active_dates(log)
-        .groupBy("user_id")
-        .agg(
-            F.min(day).alias("first_active"),
-            *(
-                F.bool_or(day.between(as_of - timedelta(days=churn_days), as_of)).alias(str(as_of))
-                for as_of in dates
-            ),
-        )
-    )
+    recently_active = {
+        str(as_of): F.bool_or(day.between(as_of - timedelta(days=churn_days), as_of))
+        for as_of in dates
+    }
+    users = active.groupBy("user_id").agg(F.min(day).alias("first_active"), *named(recently_active))
     known = [F.col("first_active") <= as_of for as_of in dates]
     churned = [is_known & ~F.col(str(as_of)) for is_known, as_of in zip(known, dates)]
 
@@ -247,7 +243,7 @@ def inactivity_triggers(spells: DataFrame, horizon: Column, silence_days: int) -
     ).where(F.col("trigger_date") <= horizon)
 
 
-def cohort_retention(users: DataFrame, log: DataFrame) -> DataFrame:
+def cohort_retention(users: DataFrame, active: DataFrame) -> DataFrame:
     """The share of each weekly registration cohort active in each week of its users' own life."""
     registered = users.where(F.col("registration_date").isNotNull()).select(
         "user_id",
@@ -255,8 +251,8 @@ def cohort_retention(users: DataFrame, log: DataFrame) -> DataFrame:
         F.date_sub("registration_date", F.weekday("registration_date")).alias("cohort_week"),
     )
     day_of_life = F.datediff("activity_date", "registration_date")
-    active = (
-        registered.join(active_dates(log).distinct(), "user_id")
+    weeks = (
+        registered.join(active.distinct(), "user_id")
         .where(day_of_life >= 0)
         .select("user_id", "cohort_week", F.floor(day_of_life / 7).cast("int").alias("week_no"))
         .distinct()
@@ -264,7 +260,7 @@ def cohort_retention(users: DataFrame, log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("active_users"))
     )
     sizes = registered.groupBy("cohort_week").agg(F.count("*").alias("cohort_users"))
-    return active.join(sizes, "cohort_week").select(
+    return weeks.join(sizes, "cohort_week").select(
         "cohort_week",
         "week_no",
         "cohort_users",
@@ -273,16 +269,13 @@ def cohort_retention(users: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def estimate_active_users(log: DataFrame, windows: Sequence[int]) -> DataFrame:
+def estimate_active_users(active: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Distinct users in the windows of days ending with each active date, to about 0.6%.
 
-    The log is read once, into one sketch per day. Windows are unions of those sketches.
+    The dates are read once, into one sketch per day. Windows are unions of those sketches.
     """
-    days = (
-        active_dates(log)
-        .groupBy("activity_date")
-        .agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
-    )
+    sketch = F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
+    days = active.groupBy("activity_date").agg(sketch)
     return (
         days.withColumn("window_days", F.explode(F.lit(list(windows))))
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1)))

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import flag, random_order
-from holdfast.operators.activity import active_dates
 
 OFFER = "offer"
 CONTROL = "control"
@@ -24,10 +23,10 @@ def assign_arms(users: DataFrame, control_share: float, seed: int) -> DataFrame:
     return users.withColumn("arm", F.when(uniform < control_share, CONTROL).otherwise(OFFER))
 
 
-def observe_churn(enrolled: DataFrame, log: DataFrame, start: date, end: date) -> DataFrame:
+def observe_churn(enrolled: DataFrame, active: DataFrame, start: date, end: date) -> DataFrame:
     """Add ``churned``: 1 for a user not active on any day after ``start`` through ``end``."""
     day = F.col("activity_date")
-    seen = active_dates(log).where((day > start) & (day <= end)).select("user_id").distinct()
+    seen = active.where((day > start) & (day <= end)).select("user_id").distinct()
     return (
         enrolled.join(seen.withColumn("seen", F.lit(True)), "user_id", "left")
         .withColumn("churned", flag(F.col("seen").isNull()))

@@ -27,7 +27,7 @@ def exact_percentiles(rows: DataFrame, column: str, percents: Sequence[int]) ->
     it. Brackets too full to list are narrowed again. ``rows`` is read at least twice, so it should
     be stored. Without values the result is empty.
     """
-    values = rows.select(number(column).alias("value")).where(F.col("value").isNotNull())
+    values = rows.select(number(column).alias("value")).dropna()
     size, brackets = _bracket(values, [percent / 100 for percent in percents])
     if not size:
         return {}

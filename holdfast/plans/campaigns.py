@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import SCORED_USER_COLUMNS
 from holdfast.config import DEFAULTS, Settings
-from holdfast.operators import (
-    activity,
-    campaigns,
-    experiments,
-    insights,
-    lookups,
-    model_features,
-    segments,
-)
+from holdfast.operators import campaigns, experiments, insights, lookups, model_features, segments
 from holdfast.plans import outputs
 from holdfast.plans.inputs import Inputs
 from holdfast.policy import RETENTION_POLICY, SLEEPING_DOGS
@@ -43,16 +35,14 @@ def retention_strategies(
 
 def _with_profiles(inputs: Inputs, targets: DataFrame) -> DataFrame:
     """Add features, channel and label to a few users, without aggregating anyone else's rows."""
-    settings = inputs.settings
     chosen = F.broadcast(targets.select("user_id"))
-    stored, touches, log = (
-        table.join(chosen, "user_id", "left_semi")
-        for table in (inputs.table("feature_store"), inputs.table("acquisition"), inputs.log())
+    stored, touches = (
+        inputs.table(name).join(chosen, "user_id", "left_semi")
+        for name in ("feature_store", "acquisition")
     )
     channels = lookups.first_channel_per_user(touches)
-    features = model_features.complete_features(stored, channels, settings.paid_channels)
-    labels = activity.churn_labels(log, settings.reference_date, settings.churn_days)
-    return lookups.attach(targets, features, labels)
+    features = model_features.complete_features(stored, channels, inputs.settings.paid_channels)
+    return lookups.attach(targets, features, inputs.labels(among=chosen))
 
 
 def campaign_list_export(
@@ -191,5 +181,6 @@ def offer_uplift_experiment(
     arms = Results(spark, output_dir).write_table(
         experiments.assign_arms(enrolled, control_share, settings.seed), "experiment_arms"
     )
-    outcomes = experiments.observe_churn(arms, inputs.log(), enrolled_on, settings.reference_date)
+    active = inputs.active_dates()
+    outcomes = experiments.observe_churn(arms, active, enrolled_on, settings.reference_date)
     return experiments.measure_uplift(outcomes)

@@ -1,6 +1,7 @@
 """Tables kept current from new log loads, so that later jobs need no rescan of the history.
 
-Run a job again with the same ``output_dir`` to resume it or to take in newer loads.
+Run a job again with the same ``output_dir`` to resume it or to take in newer loads. Lay that folder
+over the source of other jobs, and they read these tables instead of the logs.
 """
 
 from __future__ import annotations
@@ -18,18 +19,10 @@ from holdfast.functions.values import calendar_day
 from holdfast.operators import activity
 from holdfast.plans.inputs import Inputs
 from holdfast.runtime import materialize
-from holdfast.sources import DatedTable, Results, SourceLike, VersionedTable
+from holdfast.sources import MergedTable, Results, SourceLike, VersionedTable
+from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.tables import distinct_days
 
-LAST_ACTIVITY_SCHEMA = (
-    "user_id bigint, last_event timestamp_ntz, last_tx timestamp_ntz, "
-    "last_any timestamp_ntz, last_load_date date"
-)
-DAILY_ACTIVITY_SCHEMA = (
-    "user_id bigint, activity_date date, evt_cnt bigint, error_evt bigint, "
-    "tx_cnt bigint, failed_tx bigint, tx_vol decimal(28,2)"
-)
-
 
 def _pending_batches(
     log: DataFrame, finished: Sequence[str], batch_of: Callable[[date], Hashable]
@@ -53,8 +46,8 @@ def last_activity_upsert(
     spark: SparkSession, source: SourceLike, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the logs, a month of loads at a time, into the stored table ``last_activity``."""
-    path = Results(spark, output_dir).path("last_activity")
-    table = VersionedTable(spark, path, LAST_ACTIVITY_SCHEMA)
+    path = Results(spark, output_dir).path("last_activity.parquet")
+    table = VersionedTable(spark, path, SCHEMAS["last_activity"])
     log = Inputs(spark, source).log("load_date")
 
     months = _pending_batches(log, table.batches(), lambda day: (day.year, day.month))
@@ -79,8 +72,8 @@ def daily_activity_refresh(
     share its load date, so a load is deduplicated on its own and then added to the days it touches.
     """
     inputs = Inputs(spark, source)
-    path = Results(spark, output_dir).path("daily_activity")
-    table = DatedTable(spark, path, DAILY_ACTIVITY_SCHEMA, "activity_date")
+    path = Results(spark, output_dir).path("daily_activity.parquet")
+    table = MergedTable(spark, path, SCHEMAS["daily_activity"], "activity_date")
     logs = [inputs.table("app_events"), inputs.table("card_transactions")]
 
     def load_of(day: date) -> date:

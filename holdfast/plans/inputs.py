@@ -21,7 +21,11 @@ from holdfast.sources import MissingTableError, SourceLike, open_source
 
 
 class Inputs:
-    """A source read under one set of rules."""
+    """A source read under one set of rules.
+
+    Where the source has the summaries that the incremental jobs maintain, they are read instead of
+    the logs.
+    """
 
     def __init__(self, spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS):
         self.source = open_source(spark, source)
@@ -36,10 +40,27 @@ class Inputs:
             *shared,
         )
 
-    def labels(self) -> DataFrame:
-        """``last_active`` and ``churn_label`` of every user in the logs."""
-        settings = self.settings
-        return activity.churn_labels(self.log(), settings.reference_date, settings.churn_days)
+    def active_dates(self) -> DataFrame:
+        """``user_id`` and ``activity_date`` for every day a user was active, perhaps repeated."""
+        if self.source.has("daily_activity"):
+            return self.table("daily_activity", "user_id", "activity_date")
+        return activity.active_dates(self.log())
+
+    def daily_totals(self) -> DataFrame:
+        """Each user's totals per active day."""
+        if self.source.has("daily_activity"):
+            return self.table("daily_activity")
+        logs = self.table("app_events"), self.table("card_transactions")
+        return activity.daily_totals(activity.activity_records(*logs).distinct())
+
+    def labels(self, among: DataFrame | None = None) -> DataFrame:
+        """``last_active`` and ``churn_label`` of every user in the logs, or only ``among`` some."""
+        summarised = self.source.has("last_activity")
+        rows = self.table("last_activity") if summarised else self.log()
+        if among is not None:
+            rows = rows.join(among, "user_id", "left_semi")
+        users = rows if summarised else activity.last_activity(rows)
+        return activity.churn_labels(users, self.settings.reference_date, self.settings.churn_days)
 
     def values(self) -> DataFrame:
         """Each user's predicted lifetime value."""

@@ -12,15 +12,24 @@ from holdfast.sources.readers import (
 )
 from holdfast.sources.results import Results
 from holdfast.sources.schemas import SOURCE_TABLES, SchemaError
-from holdfast.sources.tables import DatedTable, VersionedTable
+from holdfast.sources.tables import (
+    BackfilledTable,
+    DatedTable,
+    LandedLog,
+    MergedTable,
+    VersionedTable,
+)
 
 __all__ = [
     "SOURCE_TABLES",
+    "BackfilledTable",
     "CatalogSource",
     "DatedTable",
     "FolderSource",
     "JdbcSource",
+    "LandedLog",
     "LayeredSource",
+    "MergedTable",
     "MissingTableError",
     "Results",
     "SchemaError",

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# The write option that asks for that marker even on a cluster that turns it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Folder:
     """A folder, which need not exist yet. All names are relative to it."""
@@ -36,11 +39,11 @@ class Folder:
         return self._files.isFile(self._entry(name))
 
     def names(self, name: str = "") -> list[str]:
-        """The sorted entries of a subfolder; none if it is absent."""
+        """The sorted, unhidden entries of a subfolder; none if it is absent."""
         if not self.exists(name):
             return []
-        entries = self._files.listStatus(self._entry(name))
-        return sorted(entry.getPath().getName() for entry in entries)
+        entries = (entry.getPath().getName() for entry in self._files.listStatus(self._entry(name)))
+        return sorted(entry for entry in entries if not entry.startswith("."))
 
     def mark(self, name: str) -> None:
         """Create an empty file. It exists whole or not at all, so it can record a commit."""

@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegralType
 
 from holdfast.sources.files import Folder
 from holdfast.sources.schemas import SCHEMAS, conform
+from holdfast.sources.tables import current_version
 
 PARQUET_SUFFIX = ".parquet"
 
@@ -63,6 +64,14 @@ class Source(ABC):
             self._opened[name] = table.withColumnsRenamed(renames) if renames else table
         return self._opened[name]
 
+    def has(self, name: str) -> bool:
+        """Whether there is a table of that name."""
+        try:
+            self.stored(name)
+        except MissingTableError:
+            return False
+        return True
+
     def table(self, name: str, *columns: str, optional: Sequence[str] = ()) -> DataFrame:
         """A table, or some of its columns, checked against the declared schema."""
         return conform(self.stored(name), name, columns, optional)
@@ -98,10 +107,10 @@ class FolderSource(Source):
         return [name.removesuffix(PARQUET_SUFFIX) for name in tables]
 
     def _open(self, stored_name: str) -> DataFrame:
-        entry = stored_name + PARQUET_SUFFIX
-        if not self._folder.exists(entry):
+        table = Folder(self.spark, self._folder.path(stored_name + PARQUET_SUFFIX))
+        if not table.exists():
             raise MissingTableError(f"No table {stored_name} in {self._folder.root}")
-        return self.spark.read.parquet(self._folder.path(entry))
+        return self.spark.read.parquet(current_version(table) or table.root)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         entry = self._table_names.get(name, name) + PARQUET_SUFFIX

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.runtime import new_folder, run_together
-from holdfast.sources.files import SUCCESS_MARKER, Folder
+from holdfast.sources.files import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
 # RFC 4180 quoting, with nothing trimmed or cut. Null is an empty field and empty text is "".
 CSV_FORMAT = {
@@ -49,7 +49,7 @@ class Results:
     def write_table(self, rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Store rows of any number as Parquet and return the stored table."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=partition_by)
+        writer.options(**MARK_SUCCESS).parquet(self.path(name), partitionBy=partition_by)
         return self.read_table(name, rows.schema).select(*rows.columns)
 
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:

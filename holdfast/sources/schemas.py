@@ -81,8 +81,25 @@ _MODEL_SCHEMAS = {
     ),
 }
 
+# Summaries of the logs that the incremental jobs maintain. A source need not have them.
+_SUMMARY_SCHEMAS = {
+    "last_activity": _struct(
+        user_id=BIGINT, last_event=TIME, last_tx=TIME, last_any=TIME, last_load_date=DATE
+    ),
+    "daily_activity": _struct(
+        user_id=BIGINT,
+        activity_date=DATE,
+        evt_cnt=BIGINT,
+        error_evt=BIGINT,
+        tx_cnt=BIGINT,
+        failed_tx=BIGINT,
+        tx_vol=T.DecimalType(28, 2),
+    ),
+}
+
 SOURCE_TABLES = tuple(_SOURCE_SCHEMAS)
-SCHEMAS = _SOURCE_SCHEMAS | _MODEL_SCHEMAS
+INPUT_TABLES = SOURCE_TABLES + tuple(_MODEL_SCHEMAS)
+SCHEMAS = _SOURCE_SCHEMAS | _MODEL_SCHEMAS | _SUMMARY_SCHEMAS
 
 # Columns that only some installations have.
 OPTIONAL_COLUMNS = {

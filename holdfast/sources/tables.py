@@ -11,12 +11,23 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.values import calendar_day
 from holdfast.runtime import small_frame
-from holdfast.sources.files import SUCCESS_MARKER, Folder
+from holdfast.sources.files import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
 COMMITS = "_commits"
+MERGED = "_merged"
 STAGED = "_staged"
 
 
+def _commits(table: Folder) -> list[list[str]]:
+    return [marker.split(".", 1) for marker in table.names(COMMITS)]
+
+
+def current_version(table: Folder) -> str | None:
+    """The path of a versioned table's current rows; ``None`` if nothing is committed there."""
+    commits = _commits(table)
+    return table.path(commits[-1][0]) if commits else None
+
+
 class VersionedTable:
     """A table that moves from one whole version to the next, once per named batch.
 
@@ -30,26 +41,22 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._schema = schema
 
-    def _commits(self) -> list[list[str]]:
-        return [marker.split(".", 1) for marker in self._folder.names(COMMITS)]
-
     def batches(self) -> list[str]:
         """The names of the finished batches, oldest first."""
-        return [batch for _, batch in self._commits()]
+        return [batch for _, batch in _commits(self._folder)]
 
     def read(self) -> DataFrame:
         """The current version; empty before the first batch."""
-        commits = self._commits()
-        if not commits:
+        path = current_version(self._folder)
+        if path is None:
             return small_frame(self._spark, [], self._schema)
-        version, _ = commits[-1]
-        return self._spark.read.schema(self._schema).parquet(self._folder.path(version))
+        return self._spark.read.schema(self._schema).parquet(path)
 
     def apply(self, batch: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Publish ``change(current rows)`` as the next version, unless ``batch`` is finished."""
         if batch in self.batches():
             return
-        earlier, current = [version for version, _ in self._commits()], self.read()
+        earlier, current = [version for version, _ in _commits(self._folder)], self.read()
         version = self._folder.claim(f"v{len(earlier):08d}")
         change(current).to(current.schema).write.parquet(self._folder.path(version))
         self._folder.mark(f"{COMMITS}/{version}.{batch}")
@@ -108,6 +115,10 @@ class DatedTable:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.root)
 
+
+class BackfilledTable(DatedTable):
+    """A dated table whose days are each built as a whole, and which knows the finished ones."""
+
     def is_finished(self, day: str) -> bool:
         """Whether ``finish_days`` has run to its end for this day."""
         return self._folder.exists(f"{self._partition(day)}/{SUCCESS_MARKER}")
@@ -124,23 +135,27 @@ class DatedTable:
                 no_rows.write.mode("overwrite").parquet(self._folder.path(name))
             self._folder.mark(f"{name}/{SUCCESS_MARKER}")
 
+
+class MergedTable(DatedTable):
+    """A dated table whose new days are computed from its old ones, exactly once per named batch.
+
+    Computing them again after a stop would start from half-replaced days. They are therefore staged
+    first, and an interrupted batch is finished from the staged copy.
+    """
+
     def batches(self) -> list[str]:
-        """The names of the batches that ``apply`` has finished, in ascending order."""
-        return self._folder.names(COMMITS)
+        """The names of the finished batches, in ascending order."""
+        return self._folder.names(MERGED)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        """``replace_days`` exactly once, for rows that were computed from the table itself.
-
-        Computing them again after a stop would start from half-replaced days. They are therefore
-        staged first, and ``recover`` finishes an interrupted batch from the staged copy. The first
-        batch has no table to start from and needs no staging.
-        """
+        """Replace the days in ``rows``, unless ``batch`` is finished."""
         finished, rows = self.batches(), rows.to(self._schema)
         if not finished:
+            # The first batch has no old days to start from, so it can simply be computed again.
             self._publish(batch, rows)
         elif batch not in finished:
             staged = self._folder.claim(f"{STAGED}/{batch}")
-            rows.write.parquet(self._folder.path(staged))
+            rows.write.options(**MARK_SUCCESS).parquet(self._folder.path(staged))
             self._publish(batch, self._read_staged(staged))
             self._folder.release(staged)
 
@@ -156,14 +171,18 @@ class DatedTable:
 
     def _publish(self, batch: str, rows: DataFrame) -> None:
         self.replace_days(rows)
-        self._folder.mark(f"{COMMITS}/{batch}")
+        self._folder.mark(f"{MERGED}/{batch}")
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add one log row for each key that is not stored yet, so repeating a call adds nothing.
 
-        Rows with the same key must be copies. They then share their day and ``load_date``, and only
-        the keys of those days and loads have to be searched, however long the history is.
-        """
+class LandedLog(DatedTable):
+    """A dated table that holds each record of a log once, however often it is delivered.
+
+    Rows with the same key must be copies. They then share their day and ``load_date``, and only the
+    keys of those days and loads have to be searched, however long the history is.
+    """
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add one row for each key that is not stored yet, so repeating a call adds nothing."""
         new = rows.dropDuplicates(list(key))
         if self.days():
             days = rows.groupBy(self._day_column).agg(F.min("load_date").alias("load"))

@@ -39,8 +39,8 @@ def stream_event_ingest(
     run = StreamRun(spark, "event_ingest", source, output_dir, files_per_batch)
     stream = run.stream("app_events")
     usable, rejected = _route_events(stream)
-    events = run.dated_table("events", usable.schema, "event_date")
-    quarantine = run.dated_table("quarantine", rejected.schema, "load_date")
+    events = run.landed_log("events", usable.schema, "event_date")
+    quarantine = run.landed_log("quarantine", rejected.schema, "load_date")
 
     def land(batch: DataFrame, _: str) -> None:
         routes = zip((events, quarantine), _route_events(batch))
@@ -75,7 +75,7 @@ def stream_category_volume(
         .where((F.col("category") != "") & F.col("tx_date").isNotNull())
         .select("tx_id", "category", "amount", "load_date", F.to_date("tx_date").alias("tx_day"))
     )
-    landed = run.dated_table("transactions", stream.schema, "tx_day")
+    landed = run.landed_log("transactions", stream.schema, "tx_day")
     totals = run.versioned_table("daily_totals", TOTALS_SCHEMA)
 
     def recount(batch: DataFrame, name: str) -> None:

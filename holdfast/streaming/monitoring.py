@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from holdfast.config import DEFAULTS, Settings
 from holdfast.functions import rules
 from holdfast.operators import activity
-from holdfast.plans.incremental import LAST_ACTIVITY_SCHEMA
 from holdfast.runtime import materialize, run_together
 from holdfast.sources import SourceLike
+from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.tables import distinct_days
 from holdfast.streaming.runner import StreamRun
 
@@ -44,7 +44,7 @@ def stream_churn_labels(
     Rows without a user are kept as one stored row, since they also move the date on.
     """
     run = StreamRun(spark, "churn_labels", source, output_dir, files_per_batch)
-    table = run.versioned_table("last_activity", LAST_ACTIVITY_SCHEMA)
+    table = run.versioned_table("last_activity.parquet", SCHEMAS["last_activity"])
 
     def merge(batch: DataFrame, name: str) -> None:
         table.apply(name, partial(activity.merge_last_activity, log=batch))
@@ -123,7 +123,7 @@ def stream_friction_alerts(
     """
     run = StreamRun(spark, "friction_alerts", source, output_dir, files_per_batch)
     stream = activity.activity_records(*map(run.stream, LOGS), "load_date")
-    landed = run.dated_table("records", stream.schema, "activity_date")
+    landed = run.landed_log("records", stream.schema, "activity_date")
     alerts = run.versioned_table("alerts", ALERTS_SCHEMA)
 
     def re_examine(batch: DataFrame, name: str) -> None:

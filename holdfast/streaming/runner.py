@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from holdfast.sources import DatedTable, Results, SourceLike, VersionedTable, open_source
+from holdfast.sources import LandedLog, Results, SourceLike, VersionedTable, open_source
 
 
 class StreamRun:
@@ -38,9 +38,9 @@ class StreamRun:
         """A table of this job that each batch replaces as a whole."""
         return VersionedTable(self._spark, self._results.path(name), schema)
 
-    def dated_table(self, name: str, schema: StructType | str, day_column: str) -> DatedTable:
-        """A table of this job of which each batch touches only some days."""
-        return DatedTable(self._spark, self._results.path(name), schema, day_column)
+    def landed_log(self, name: str, schema: StructType | str, day_column: str) -> LandedLog:
+        """A table of this job that holds each record of a stream once."""
+        return LandedLog(self._spark, self._results.path(name), schema, day_column)
 
     def for_each_batch(self, stream: DataFrame, merge: Callable[[DataFrame, str], None]) -> None:
         """Call ``merge`` with each micro-batch and its name, again if it was interrupted."""

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast.definitions import definition
-from holdfast.sources.schemas import SCHEMAS
+from holdfast.sources.schemas import INPUT_TABLES, SCHEMAS
 
 
 def arrow_table(name, records):
@@ -26,7 +26,7 @@ def write_tables(folder, **tables):
     """Write a source folder. A table is records or an Arrow table; those not given are empty."""
     folder = Path(folder)
     folder.mkdir(exist_ok=True)
-    for name in SCHEMAS:
+    for name in INPUT_TABLES:
         table = tables.get(name, ())
         if table is not None:
             table = table if isinstance(table, pa.Table) else arrow_table(name, table)
@@ -36,13 +36,13 @@ def write_tables(folder, **tables):
 
 def read_tables(source):
     """All tables of a source folder, to be changed and written again."""
-    return {name: pq.read_table(f"{source}/{name}.parquet") for name in SCHEMAS}
+    return {name: pq.read_table(f"{source}/{name}.parquet") for name in INPUT_TABLES}
 
 
 def expected(name, source):
     """What the SQL definition of that name returns on a source folder."""
     with duckdb.connect() as database:
-        for table in SCHEMAS:
+        for table in INPUT_TABLES:
             path = Path(source, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")

@@ -11,6 +11,7 @@ from holdfast.plans import campaigns, features, incremental, ingest, labelling,
 from holdfast.plans.inputs import Inputs
 from holdfast.sources import DatedTable, VersionedTable
 from holdfast.sources.files import Folder
+from holdfast.sources.schemas import SCHEMAS
 from tests.support import (
     Interrupted,
     assert_same_rows,
@@ -46,7 +47,7 @@ def test_snapshot_keeps_finished_tables_and_redoes_the_rest(spark, awkward_sourc
 
 
 def test_a_failed_upsert_leaves_the_previous_table(spark, awkward_source, tmp_path, monkeypatch):
-    table = VersionedTable(spark, tmp_path / "last_activity", incremental.LAST_ACTIVITY_SCHEMA)
+    table = VersionedTable(spark, tmp_path / "last_activity.parquet", SCHEMAS["last_activity"])
     interrupt(monkeypatch, Folder, "mark", on_call=3)
 
     with pytest.raises(Interrupted):
@@ -91,17 +92,34 @@ def test_an_interrupted_load_is_counted_once(
 def test_a_new_load_rewrites_only_the_days_it_touches(spark, tiny_source, tmp_path):
     yesterday = loaded_through(tiny_source, date(2026, 5, 11), tmp_path / "yesterday")
     incremental.daily_activity_refresh(spark, yesterday, output_dir=tmp_path)
-    before = data_files(tmp_path / "daily_activity")
+    table = tmp_path / "daily_activity.parquet"
+    before = data_files(table)
 
     final = incremental.daily_activity_refresh(spark, tiny_source, output_dir=tmp_path)
 
     load = Inputs(spark, tiny_source).log("load_date").where("load_date = '2026-05-12'").dropna()
     touched = {f"activity_date={row.active_at.date()}" for row in load.collect()}
-    changed = {file.split("/")[0] for file in before ^ data_files(tmp_path / "daily_activity")}
+    changed = {file.split("/")[0] for file in before ^ data_files(table)}
     assert changed == touched
     assert_same_rows(final, expected("daily_activity_refresh", tiny_source))
 
 
+def test_maintained_summaries_spare_other_jobs_the_logs(spark, awkward_source, tmp_path):
+    incremental.last_activity_upsert(spark, awkward_source, output_dir=tmp_path)
+    incremental.daily_activity_refresh(spark, awkward_source, output_dir=tmp_path)
+    tables = read_tables(awkward_source) | {"app_events": None, "card_transactions": None}
+    without_logs = [tmp_path, write_tables(tmp_path / "source", **tables)]
+
+    for job in (
+        labelling.user_snapshot,
+        labelling.churn_rate_history,
+        labelling.cohort_retention,
+        features.rolling_activity_trends,
+        campaigns.campaign_list_export,
+    ):
+        assert_same_rows(job(spark, without_logs), expected(job.__name__, awkward_source))
+
+
 def test_slices_are_built_only_where_unfinished_or_asked_for(spark, awkward_source, tmp_path):
     def backfill(source=awkward_source, **options):
         before = data_files(tmp_path)

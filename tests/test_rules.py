@@ -49,6 +49,7 @@ def test_the_first_matching_segment_wins(spark):
         (0.40, 100.0, 0.9, 0.9): "Persuadables",
         (0.90, 99.0, 0.3, 0.9): "Lost Causes",
         (0.90, 100.0, None, 0.9): "Persuadables",
+        (0.90, 100.0, float("nan"), 0.9): "Persuadables",
         (0.39, 100.0, 0.9, 0.9): "Sure Things",
         (0.39, 0.0, 0.0, 0.0): "Low Value Stable",
     }

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from holdfast.sources import DatedTable
+from holdfast.sources import LandedLog
 from holdfast.sources.files import Folder
 from holdfast.streaming import ingest, monitoring, scoring
 from tests.support import (
@@ -87,7 +87,7 @@ def test_a_half_landed_batch_is_completed(
     def land_some(append_new, table, rows, key):
         append_new(table, rows.where("event_id < 450"), key)
 
-    interrupt(monkeypatch, DatedTable, "append_new", on_call=3, before_stop=land_some)
+    interrupt(monkeypatch, LandedLog, "append_new", on_call=3, before_stop=land_some)
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         ingest.stream_event_ingest(spark, three_batches, output_dir=tmp_path, files_per_batch=1)
     ingest.stream_event_ingest(spark, three_batches, output_dir=tmp_path)
