@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Training checkpoints once per stage; this frees a checkpoint when nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles more than the default 100 classes, and loops and batches use them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

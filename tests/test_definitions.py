@@ -1,5 +1,7 @@
 """Every job that has an SQL definition returns exactly what it says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from holdfast.definitions import has_definition
@@ -7,11 +9,28 @@ from holdfast.jobs import JOBS
 from tests.support import assert_same_rows, expected
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected cases' results by job and tables. Small jobs mostly wait, so they overlap."""
+
+    def run(name, source):
+        return JOBS[name](spark, source).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_source", "awkward_source", "empty_source"])
 @pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_definition(spark, request, name, tables):
-    source = request.getfixturevalue(tables)
-    assert_same_rows(JOBS[name](spark, source), expected(name, source))
+def test_job_matches_its_definition(runs, request, name, tables):
+    assert_same_rows(runs[name, tables].result(), expected(name, request.getfixturevalue(tables)))
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if not has_definition(name)])
