@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import fields, replace
@@ -104,6 +105,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = given.output
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("holdfast").setLevel(logging.INFO)
     spark = build_session(f"holdfast {given.job}")
     layers = [*given.overlay, _open(spark, given.source, given.source_config)]
     result = job(spark, layers, **options)

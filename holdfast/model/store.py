@@ -90,7 +90,7 @@ def load_model(results: Results) -> Ensemble:
 def save_settings(settings: ScoringSettings, results: Results) -> None:
     """Store scoring settings as one JSON record, replacing earlier ones."""
     record = small_frame(results.spark, [astuple(settings)], _SETTINGS_SCHEMA)
-    record.coalesce(1).write.mode("overwrite").json(results.path(SETTINGS_FILE))
+    record.coalesce(1).write.mode("overwrite").json(results.reserve(SETTINGS_FILE))
 
 
 def load_settings(results: Results) -> ScoringSettings:

@@ -20,6 +20,8 @@ from holdfast.sources import Results, SourceLike, VersionedTable
 # A target list is one file, and its users are broadcast; whole segments go by the full export.
 MAX_LIST_SIZE = 100_000
 
+CONTACTS_SCHEMA = "user_id bigint, segment string"
+
 
 def retention_strategies(
     spark: SparkSession,
@@ -149,7 +151,7 @@ def crm_segment_sync(
     results, run = Results(spark, output_dir), str(settings.reference_date)
     old, new = map(campaigns.contact_list, Inputs(spark, source, settings).last_two_runs())
     changes = results.write_export(campaigns.contact_changes(old, new), f"contact_changes/{run}")
-    contacts = VersionedTable(spark, results.path("contact_list"), "user_id bigint, segment string")
+    contacts = VersionedTable(spark, results.reserve("contact_list"), CONTACTS_SCHEMA)
     contacts.apply(str(settings.previous_run_date), lambda _: old)
     contacts.apply(run, partial(campaigns.apply_contact_changes, changes=changes))
     return changes

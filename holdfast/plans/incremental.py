@@ -46,7 +46,7 @@ def last_activity_upsert(
     spark: SparkSession, source: SourceLike, *, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the logs, a month of loads at a time, into the stored table ``last_activity``."""
-    path = Results(spark, output_dir).path("last_activity.parquet")
+    path = Results(spark, output_dir).reserve("last_activity.parquet")
     table = VersionedTable(spark, path, SCHEMAS["last_activity"])
     log = Inputs(spark, source).log("load_date")
 
@@ -72,7 +72,7 @@ def daily_activity_refresh(
     share its load date, so a load is deduplicated on its own and then added to the days it touches.
     """
     inputs = Inputs(spark, source)
-    path = Results(spark, output_dir).path("daily_activity.parquet")
+    path = Results(spark, output_dir).reserve("daily_activity.parquet")
     table = MergedTable(spark, path, SCHEMAS["daily_activity"], "activity_date")
     logs = [inputs.table("app_events"), inputs.table("card_transactions")]
 

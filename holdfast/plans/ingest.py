@@ -57,7 +57,8 @@ def transaction_log_cleanup(
 ) -> DataFrame:
     """Store each transaction once: by day if usable, else in a quarantine with the reason.
 
-    Writes ``transactions`` and ``quarantine``, and returns the rows of both.
+    Writes ``clean_transactions`` and ``quarantine``, and returns the rows of both. With the output
+    folder laid over their source, the feature jobs read only the days they need.
     """
     results = Results(spark, output_dir)
     log = open_source(spark, source).table("card_transactions")
@@ -65,7 +66,7 @@ def transaction_log_cleanup(
     # This filter reaches the scan, so each row is shuffled for only one of the two tables.
     usable = quality.is_usable("tx_date")
     kept = once.where(usable).withColumn("tx_day", F.to_date("tx_date"))
-    clean = DatedTable(spark, results.path("transactions"), kept.schema, "tx_day")
+    clean = DatedTable(spark, results.reserve("clean_transactions.parquet"), kept.schema, "tx_day")
     _, quarantine = run_together(
         spark,
         [

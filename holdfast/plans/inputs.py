@@ -23,8 +23,8 @@ from holdfast.sources import MissingTableError, SourceLike, open_source
 class Inputs:
     """A source read under one set of rules.
 
-    Where the source has the summaries that the incremental jobs maintain, they are read instead of
-    the logs.
+    Where the source has the clean logs or the summaries that other jobs maintain, they are read
+    instead of the raw logs. The results are the same.
     """
 
     def __init__(self, spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS):
@@ -40,6 +40,20 @@ class Inputs:
             *shared,
         )
 
+    def feature_events(self) -> DataFrame:
+        """The events to compute features from; clean ones have a ``day`` and no id."""
+        if self.source.has("clean_events"):
+            events = self.table("clean_events")
+            return events.drop("event_id").withColumnRenamed("event_date", "day")
+        return self.table("app_events")
+
+    def feature_transactions(self) -> DataFrame:
+        """The transactions to compute features from; clean ones have a ``day`` and no id."""
+        if self.source.has("clean_transactions"):
+            transactions = self.table("clean_transactions")
+            return transactions.drop("tx_id").withColumnRenamed("tx_day", "day")
+        return self.table("card_transactions")
+
     def active_dates(self) -> DataFrame:
         """``user_id`` and ``activity_date`` for every day a user was active, perhaps repeated."""
         if self.source.has("daily_activity"):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 from functools import partial
@@ -27,6 +28,11 @@ CSV_FORMAT = {
 # A CSV file with line breaks inside values is read by one task, so exports keep their files small.
 ROWS_PER_EXPORT_FILE = 1_000_000
 
+# The subfolder with one empty file for each result that a job has written.
+RECORDS = "_results"
+
+logger = logging.getLogger(__name__)
+
 
 class Results:
     """Named results in one folder. Writing a name again replaces that result and no other.
@@ -42,6 +48,20 @@ class Results:
         """The full path of a result."""
         return self._folder.path(name)
 
+    def reserve(self, name: str) -> str:
+        """The path to write a result to, recorded as a result from now on.
+
+        Raises:
+            FileExistsError: If something that no job wrote lies there, such as a source table.
+        """
+        record = f"{RECORDS}/{name.replace('/', '+')}"
+        if not self._folder.exists(record):
+            if self._folder.exists(name):
+                raise FileExistsError(f"{self.path(name)} is not a result and will not be replaced")
+            self._folder.mark(record)
+        logger.info("Writing %s", self.path(name))
+        return self.path(name)
+
     def is_complete(self, name: str) -> bool:
         """Whether a table or export of that name was written to its end."""
         return self._folder.exists(f"{name}/{SUCCESS_MARKER}")
@@ -49,7 +69,7 @@ class Results:
     def write_table(self, rows: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         """Store rows of any number as Parquet and return the stored table."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.options(**MARK_SUCCESS).parquet(self.path(name), partitionBy=partition_by)
+        writer.options(**MARK_SUCCESS).parquet(self.reserve(name), partitionBy=partition_by)
         return self.read_table(name, rows.schema).select(*rows.columns)
 
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
@@ -59,11 +79,12 @@ class Results:
     def write_export(self, rows: DataFrame, name: str) -> DataFrame:
         """Store rows of any number as a folder of CSV files and return them as read back."""
         writer = rows.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_EXPORT_FILE)
-        writer.options(**CSV_FORMAT).csv(self.path(name))
+        writer.options(**CSV_FORMAT).csv(self.reserve(name))
         return self._scan_csv(name, rows.schema)
 
     def write_report(self, rows: DataFrame, name: str) -> DataFrame:
         """Store a small result, in its order, as one CSV file and return it as read back."""
+        self.reserve(name)
         scratch = self._folder.claim("_scratch")
         try:
             rows.coalesce(1).write.options(**CSV_FORMAT).csv(self.path(scratch))

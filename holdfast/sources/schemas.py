@@ -81,8 +81,12 @@ _MODEL_SCHEMAS = {
     ),
 }
 
-# Summaries of the logs that the incremental jobs maintain. A source need not have them.
-_SUMMARY_SCHEMAS = {
+# Tables that jobs derive from the logs so that later jobs read less. A source need not have them.
+_DERIVED_SCHEMAS = {
+    "clean_events": T.StructType([*_SOURCE_SCHEMAS["app_events"], *_struct(event_date=DATE)]),
+    "clean_transactions": T.StructType(
+        [*_SOURCE_SCHEMAS["card_transactions"], *_struct(tx_day=DATE)]
+    ),
     "last_activity": _struct(
         user_id=BIGINT, last_event=TIME, last_tx=TIME, last_any=TIME, last_load_date=DATE
     ),
@@ -99,7 +103,7 @@ _SUMMARY_SCHEMAS = {
 
 SOURCE_TABLES = tuple(_SOURCE_SCHEMAS)
 INPUT_TABLES = SOURCE_TABLES + tuple(_MODEL_SCHEMAS)
-SCHEMAS = _SOURCE_SCHEMAS | _MODEL_SCHEMAS | _SUMMARY_SCHEMAS
+SCHEMAS = _SOURCE_SCHEMAS | _MODEL_SCHEMAS | _DERIVED_SCHEMAS
 
 # Columns that only some installations have.
 OPTIONAL_COLUMNS = {

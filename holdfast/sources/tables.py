@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
@@ -17,6 +18,8 @@ COMMITS = "_commits"
 MERGED = "_merged"
 STAGED = "_staged"
 
+logger = logging.getLogger(__name__)
+
 
 def _commits(table: Folder) -> list[list[str]]:
     return [marker.split(".", 1) for marker in table.names(COMMITS)]
@@ -60,6 +63,7 @@ class VersionedTable:
         version = self._folder.claim(f"v{len(earlier):08d}")
         change(current).to(current.schema).write.parquet(self._folder.path(version))
         self._folder.mark(f"{COMMITS}/{version}.{batch}")
+        logger.info("Published batch %s in %s", batch, self._folder.root)
         for superseded in earlier[:-1]:
             self._folder.release(superseded)
 
@@ -172,6 +176,7 @@ class MergedTable(DatedTable):
     def _publish(self, batch: str, rows: DataFrame) -> None:
         self.replace_days(rows)
         self._folder.mark(f"{MERGED}/{batch}")
+        logger.info("Merged batch %s into %s", batch, self._folder.root)
 
 
 class LandedLog(DatedTable):

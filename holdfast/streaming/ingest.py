@@ -32,14 +32,14 @@ def stream_event_ingest(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Land each event exactly once: in ``events`` by day, or in ``quarantine`` with the reason.
+    """Land each event once: in ``clean_events`` by day, or in ``quarantine`` with a reason.
 
     Returns, per load date, how many stored events were kept, set aside and late.
     """
     run = StreamRun(spark, "event_ingest", source, output_dir, files_per_batch)
     stream = run.stream("app_events")
     usable, rejected = _route_events(stream)
-    events = run.landed_log("events", usable.schema, "event_date")
+    events = run.landed_log("clean_events.parquet", usable.schema, "event_date")
     quarantine = run.landed_log("quarantine", rejected.schema, "load_date")
 
     def land(batch: DataFrame, _: str) -> None:

@@ -36,11 +36,11 @@ class StreamRun:
 
     def versioned_table(self, name: str, schema: StructType | str) -> VersionedTable:
         """A table of this job that each batch replaces as a whole."""
-        return VersionedTable(self._spark, self._results.path(name), schema)
+        return VersionedTable(self._spark, self._results.reserve(name), schema)
 
     def landed_log(self, name: str, schema: StructType | str, day_column: str) -> LandedLog:
         """A table of this job that holds each record of a stream once."""
-        return LandedLog(self._spark, self._results.path(name), schema, day_column)
+        return LandedLog(self._spark, self._results.reserve(name), schema, day_column)
 
     def for_each_batch(self, stream: DataFrame, merge: Callable[[DataFrame, str], None]) -> None:
         """Call ``merge`` with each micro-batch and its name, again if it was interrupted."""
@@ -48,7 +48,8 @@ class StreamRun:
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Append the stream to a table exactly once, and return the table."""
-        self._drain(stream.writeStream.format("parquet").option("path", self._results.path(name)))
+        path = self._results.reserve(name)
+        self._drain(stream.writeStream.format("parquet").option("path", path))
         return self._results.read_table(name, stream.schema)
 
     def _drain(self, writer: DataStreamWriter) -> None:

@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast.definitions import definition
+from holdfast.sources.files import Folder
 from holdfast.sources.schemas import INPUT_TABLES, SCHEMAS
+from holdfast.sources.tables import COMMITS, MERGED
 
 
 def arrow_table(name, records):
@@ -97,20 +99,31 @@ class Interrupted(Exception):
     """Stands for a job being stopped from outside."""
 
 
-def interrupt(monkeypatch, owner, method, on_call=1, before_stop=None):
-    """Make the ``on_call``-th call of a method stop the job; all other calls work as usual."""
+def interrupt(monkeypatch, owner, method, on_call, before_stop):
+    """Make the ``on_call``-th call of a method do only ``before_stop`` and then stop the job."""
     original, calls = getattr(owner, method), count(1)
 
     def unreliable(*arguments):
         if next(calls) != on_call:
             return original(*arguments)
-        if before_stop:
-            before_stop(original, *arguments)
+        before_stop(original, *arguments)
         raise Interrupted("Interrupted")
 
     monkeypatch.setattr(owner, method, unreliable)
 
 
+def interrupt_commit(monkeypatch, number):
+    """Stop the job when it has done the work of its ``number``-th batch but not yet recorded it."""
+    mark, commits = Folder.mark, count(1)
+
+    def unreliable(folder, name):
+        if name.startswith((COMMITS, MERGED)) and next(commits) == number:
+            raise Interrupted("Interrupted")
+        mark(folder, name)
+
+    monkeypatch.setattr(Folder, "mark", unreliable)
+
+
 def data_files(folder):
     """The paths of a table's data files, relative to it. A rewritten file has a new name."""
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*")}

@@ -105,6 +105,18 @@ def test_the_model_is_the_same_however_the_work_is_divided(spark, training, monk
     assert again.aucs == training.aucs
 
 
+def test_losing_all_cached_data_between_passes_changes_nothing(spark, training, monkeypatch):
+    histograms = boosting._histograms
+
+    def after_loss(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return histograms(*arguments)
+
+    monkeypatch.setattr(boosting, "_histograms", after_loss)
+    assert contents(fit(spark).grown) == contents(training.grown)
+
+
 def test_curves_equal_their_definitions(spark, training):
     staged = training.grown.staged_log_odds(as_batch(HOLDOUT))
     assert training.aucs == pytest.approx([pairwise_auc(s, HOLDOUT.churn_label) for s in staged])

@@ -97,12 +97,25 @@ def test_channel_economics_can_stand_in_for_the_sheet(spark, tiny_source, tmp_pa
     assert_same_rows(ranked.select(table.columns), table.where("channel != ''"))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [ingest.source_snapshot_load, exploration.channel_economics, scoring.saved_model_best_round],
+)
+def test_a_source_table_is_never_replaced_by_a_result(spark, tiny_source, tmp_path, job):
+    source = write_tables(tmp_path, **read_tables(tiny_source))
+    before = {path: path.read_bytes() for path in tmp_path.iterdir()}
+
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        job(spark, source, output_dir=source)
+    assert {path: path.read_bytes() for path in tmp_path.iterdir()} == before
+
+
 def test_cleanup_can_be_repeated(spark, awkward_source, tmp_path):
     for _ in range(2):
         stored = ingest.transaction_log_cleanup(spark, awkward_source, output_dir=tmp_path)
 
     assert_same_rows(stored, expected("transaction_log_cleanup", awkward_source))
-    day = pq.read_table(tmp_path / "transactions" / "tx_day=2026-04-11").to_pylist()
+    day = pq.read_table(tmp_path / "clean_transactions.parquet" / "tx_day=2026-04-11").to_pylist()
     assert {(row["tx_date"].date(), row["outcome"]) for row in day} == {(date(2026, 4, 11), "kept")}
     reasons = pq.read_table(tmp_path / "quarantine")["outcome"].to_pylist()
     assert set(reasons) == {"no_user", "no_time"}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast import runtime
 from holdfast.jobs import JOBS
+from tests.support import assert_same_rows, expected
 
 
 @pytest.fixture
@@ -18,7 +19,11 @@ def plan_of(spark, tiny_source):
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield lambda job: JOBS[job](spark, tiny_source)._jdf.queryExecution().executedPlan().toString()
+
+    def plan(job, source=tiny_source):
+        return JOBS[job](spark, source)._jdf.queryExecution().executedPlan().toString()
+
+    yield plan
     for name in settings:
         spark.conf.unset(name)
 
@@ -69,6 +74,19 @@ def test_filters_reach_the_scan(plan_of, job, pushed):
     assert pushed in plan_of(job)
 
 
+def test_clean_logs_give_the_same_features_for_less_work(spark, plan_of, awkward_source, tmp_path):
+    for job in ("transaction_log_cleanup", "stream_event_ingest"):
+        JOBS[job](spark, awkward_source, output_dir=tmp_path)
+    layers = [tmp_path, tmp_path / "event_ingest", awkward_source]
+
+    for job in ("transaction_features", "event_features"):
+        plan = plan_of(job, layers)
+        assert plan.count("Exchange") == plan_of(job).count("Exchange") - 1
+        assert re.search(r"PartitionFilters: \[[^\]]*2026-04-12", plan)
+    for job in ("training_slices_backfill", "onboarding_features"):
+        assert_same_rows(JOBS[job](spark, layers), expected(job, awkward_source))
+
+
 def test_a_materialized_frame_is_read_from_shared_storage(spark):
     stored = runtime.materialize(spark.range(10).withColumn("draw", F.rand()))
     lineage = stored._jdf.queryExecution().toRdd().toDebugString()

@@ -10,7 +10,6 @@ from holdfast.operators import campaigns as campaign_rules
 from holdfast.plans import campaigns, features, incremental, ingest, labelling, scoring
 from holdfast.plans.inputs import Inputs
 from holdfast.sources import DatedTable, VersionedTable
-from holdfast.sources.files import Folder
 from holdfast.sources.schemas import SCHEMAS
 from tests.support import (
     Interrupted,
@@ -18,6 +17,7 @@ from tests.support import (
     data_files,
     expected,
     interrupt,
+    interrupt_commit,
     read_tables,
     write_tables,
 )
@@ -48,7 +48,7 @@ def test_snapshot_keeps_finished_tables_and_redoes_the_rest(spark, awkward_sourc
 
 def test_a_failed_upsert_leaves_the_previous_table(spark, awkward_source, tmp_path, monkeypatch):
     table = VersionedTable(spark, tmp_path / "last_activity.parquet", SCHEMAS["last_activity"])
-    interrupt(monkeypatch, Folder, "mark", on_call=3)
+    interrupt_commit(monkeypatch, number=3)
 
     with pytest.raises(Interrupted):
         incremental.last_activity_upsert(spark, awkward_source, output_dir=tmp_path)
@@ -72,15 +72,14 @@ def replace_some_days(replace_days, table, rows):
     replace_days(table, rows.where("day(activity_date) < 15"))
 
 
-@pytest.mark.parametrize(
-    ("owner", "method", "before_stop"),
-    [(DatedTable, "replace_days", replace_some_days), (Folder, "mark", None)],
-    ids=["half of the days replaced", "all days replaced but not recorded"],
-)
+@pytest.mark.parametrize("days_replaced", ["some", "all"])
 def test_an_interrupted_load_is_counted_once(
-    spark, awkward_source, tmp_path, monkeypatch, owner, method, before_stop
+    spark, awkward_source, tmp_path, monkeypatch, days_replaced
 ):
-    interrupt(monkeypatch, owner, method, on_call=2, before_stop=before_stop)
+    if days_replaced == "some":
+        interrupt(monkeypatch, DatedTable, "replace_days", on_call=2, before_stop=replace_some_days)
+    else:
+        interrupt_commit(monkeypatch, number=2)
     with pytest.raises(Interrupted):
         incremental.daily_activity_refresh(spark, awkward_source, output_dir=tmp_path)
 
@@ -139,7 +138,7 @@ def test_slices_are_built_only_where_unfinished_or_asked_for(spark, awkward_sour
 
 def test_a_stopped_rescoring_can_be_repeated(spark, awkward_source, tmp_path, monkeypatch):
     published = VersionedTable(spark, tmp_path / "published_scores", scoring.PUBLISHED_SCHEMA)
-    interrupt(monkeypatch, Folder, "mark", on_call=2)
+    interrupt_commit(monkeypatch, number=2)
 
     with pytest.raises(Interrupted):
         scoring.rescore_and_publish(spark, awkward_source, output_dir=tmp_path)
@@ -150,6 +149,8 @@ def test_a_stopped_rescoring_can_be_repeated(spark, awkward_source, tmp_path, mo
     assert_same_rows(final, expected("rescore_and_publish", awkward_source))
     run = final.where("outcome != 'kept'")
     assert_same_rows(campaign_rules.publish_scores(final, run, date(2026, 5, 12)), final)
+    outdated = campaign_rules.publish_scores(final, run, date(2026, 5, 1))
+    assert_same_rows(outdated.drop("outcome"), final.drop("outcome"))
 
 
 def test_the_contact_list_follows_the_changes_week_by_week(spark, awkward_source, tmp_path):

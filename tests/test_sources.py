@@ -116,7 +116,7 @@ def test_csv_keeps_awkward_text_and_exact_values(spark, tmp_path):
     assert set(results.write_export(frame.repartition(3), "export").collect()) == set(rows)
     seen_by_others = [row["first"] for row in read_report(tmp_path / "report.csv")]
     assert seen_by_others == [text or "" for text, *_ in rows]
-    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["export", "report.csv"]
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {"_results", "export", "report.csv"}
 
 
 def test_csv_keeps_every_short_mix_of_special_characters(spark):

@@ -7,13 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from holdfast.sources import LandedLog
-from holdfast.sources.files import Folder
 from holdfast.streaming import ingest, monitoring, scoring
 from tests.support import (
     arrow_table,
     assert_same_rows,
     expected,
     interrupt,
+    interrupt_commit,
     read_tables,
     write_tables,
 )
@@ -73,7 +73,7 @@ def three_batches(awkward_source, tmp_path):
 def test_a_batch_stopped_before_its_commit_is_merged_once(
     spark, awkward_source, three_batches, tmp_path, monkeypatch, job
 ):
-    interrupt(monkeypatch, Folder, "mark", on_call=2)
+    interrupt_commit(monkeypatch, number=2)
     with pytest.raises(StreamingQueryException, match="Interrupted"):
         job(spark, three_batches, output_dir=tmp_path, files_per_batch=1)
 
@@ -95,7 +95,7 @@ def test_a_half_landed_batch_is_completed(
     log = spark.read.parquet(f"{awkward_source}/app_events.parquet")
     events, quarantine = (
         spark.read.parquet(str(tmp_path / "event_ingest" / name)).select(log.columns)
-        for name in ("events", "quarantine")
+        for name in ("clean_events.parquet", "quarantine")
     )
     assert_same_rows(events.union(quarantine), log.distinct())
 
