@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.rules import return_on_marketing
 from holdfast.operators.lookups import attach
 
-REPORT_COLUMNS = ("channel", "users", "avg_pltv", "cac_kzt", "romi_pct", "net_value_per_user")
+# The figures of a channel sheet that reports always show, with their types.
+SHEET_FIGURES = {"users": "bigint", "avg_pltv": "double", "cac_kzt": "double"}
+
+
+def _with_all_figures(sheet: DataFrame) -> DataFrame:
+    absent = {name: kind for name, kind in SHEET_FIGURES.items() if name not in sheet.columns}
+    return sheet.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
 
 
 def with_return(sheet: DataFrame) -> DataFrame:
@@ -21,11 +27,14 @@ def with_return(sheet: DataFrame) -> DataFrame:
 
 
 def rank_channels(sheet: DataFrame) -> DataFrame:
-    """The named channels of a hand-kept sheet by return; ties share a rank, unknowns come last."""
-    rated = with_return(sheet).where(F.col("channel") != "")
+    """The named channels of a hand-kept sheet by return; ties share a rank, unknowns come last.
+
+    Figures that the sheet lacks are null, and any further columns of it come last.
+    """
+    rated = _with_all_figures(with_return(sheet)).where(F.col("channel") != "")
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("romi_pct")))
-    present = [name for name in REPORT_COLUMNS if name in rated.columns]
-    return rated.select(rank.alias("rank"), *present).orderBy("rank", "channel")
+    columns = dict.fromkeys(["channel", *SHEET_FIGURES, "romi_pct", *sheet.columns])
+    return rated.select(rank.alias("rank"), *columns).orderBy("rank", "channel")
 
 
 def channel_economics(first_channels: DataFrame, values: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -33,8 +42,7 @@ def channel_economics(first_channels: DataFrame, values: DataFrame, sheet: DataF
 
     Where the sheet names a channel more than once, its highest cost applies.
     """
-    cost = F.col("cac_kzt") if "cac_kzt" in sheet.columns else F.lit(None).cast("double")
-    costs = sheet.groupBy("channel").agg(F.max(cost).alias("cac_kzt"))
+    costs = _with_all_figures(sheet).groupBy("channel").agg(F.max("cac_kzt").alias("cac_kzt"))
     return with_return(
         attach(first_channels, values)
         .groupBy(F.col("acq_channel").alias("channel"))

@@ -33,7 +33,8 @@ def age_histogram(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def channel_romi_ranking(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Acquisition channels ranked by return on marketing investment, from marketing's sheet."""
-    return channels.rank_channels(open_source(spark, source).table("channel_romi"))
+    sheet = open_source(spark, source).table("channel_romi")
+    return channels.rank_channels(sheet.drop("net_value_per_user"))
 
 
 def _exploration_sections(tables: Source) -> DataFrame:
@@ -65,14 +66,15 @@ def exploration_report(
 ) -> DataFrame:
     """The exploration report: categories, top event types, product activations and ages.
 
-    Each section is written as a table under ``sections``, and the channel ranking beside them.
+    Each section is written as a table under ``sections``, and beside them the channel ranking, with
+    the net value per user where the sheet has it.
     """
     tables, results = open_source(spark, source), Results(spark, output_dir)
 
     def write_sections() -> DataFrame:
         return results.write_table(_exploration_sections(tables), "sections", "section")
 
-    ranking = channel_romi_ranking(spark, tables)
+    ranking = channels.rank_channels(tables.table("channel_romi"))
     write_channels = partial(results.write_report, ranking, "channel_romi_ranking.csv")
     return run_together(spark, [write_sections, write_channels])[0]
 

@@ -108,10 +108,10 @@ def test_a_sheet_keeps_its_own_return_and_may_lack_columns(spark):
     sheet = small_frame(spark, rows, schema)
 
     own = channels.rank_channels(sheet).select("rank", "channel", "romi_pct")
-    bare = channels.rank_channels(sheet.select("channel"))
+    bare = channels.rank_channels(sheet.select("channel", "cac_kzt"))
 
     assert own.collect() == [(1, "b", 2.0), (2, "a", 1.0)]
-    assert bare.collect() == [(1, "a", None), (1, "b", None)]
+    assert bare.collect() == [(1, name, None, None, 100.0, None) for name in "ab"]
 
 
 def test_a_lookup_that_repeats_a_user_is_caught(spark):
