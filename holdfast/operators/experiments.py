@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import flag, random_order
+from holdfast.policy import SEGMENTS
 
 OFFER = "offer"
 CONTROL = "control"
@@ -38,9 +39,11 @@ def measure_uplift(outcomes: DataFrame, confidence: float = 0.95) -> DataFrame:
     """Per ``segment``, the churn rate of each arm and the ``uplift``: control minus offer.
 
     The interval is Agresti and Caffo's, which adds one churned and one retained user to each arm
-    and so stays sound for small segments. With an empty arm there is no estimate.
+    and so stays sound for small segments. ``confidence`` holds for all action segments together;
+    separate intervals would report a chance effect in one experiment out of four or five. With an
+    empty arm there is no estimate.
     """
-    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    z = NormalDist().inv_cdf(1 - (1 - confidence) / (2 * len(SEGMENTS)))
 
     def arm_figures(arm: str) -> list[Column]:
         churned = F.when(F.col("arm") == arm, F.col("churned"))

@@ -114,6 +114,9 @@ class FolderSource(Source):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         entry = self._table_names.get(name, name) + PARQUET_SUFFIX
+        # A stream reads an absent column as null, so the files already there are checked first.
+        if any(not file.startswith("_") for file in self._folder.names(entry)):
+            self.table(name)
         renames = self._column_names.get(name, {})
         declared = SCHEMAS[name]
         reader = self.spark.readStream.schema(

@@ -51,4 +51,4 @@ def test_only_activity_after_enrolment_counts_as_staying(spark, tmp_path):
 def test_without_offers_the_arms_churn_alike(spark, large_source):
     segments = campaigns.offer_uplift_experiment(spark, large_source).collect()
     assert len(segments) == 5
-    assert all(abs(row.uplift) < row.uplift_high - row.uplift_low for row in segments)
+    assert not any(row.is_significant for row in segments)

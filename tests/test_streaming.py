@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from holdfast.sources import LandedLog
+from holdfast.sources import LandedLog, SchemaError
 from holdfast.streaming import ingest, monitoring, scoring
 from tests.support import (
     arrow_table,
@@ -100,6 +100,13 @@ def test_a_half_landed_batch_is_completed(
     assert_same_rows(events.union(quarantine), log.distinct())
 
 
+def test_a_stream_that_lacks_a_column_is_refused(spark, tiny_source, tmp_path):
+    tables = read_tables(tiny_source)
+    tables["feature_store"] = tables["feature_store"].drop_columns("age")
+    with pytest.raises(SchemaError, match="age is missing"):
+        scoring.stream_score_users(spark, write_tables(tmp_path, **tables))
+
+
 def events(*days, status=None):
     """One event of user 1 on each of these days of March, all loaded on the last of that month."""
     rows = [
