@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from itertools import product
 
@@ -18,11 +19,14 @@ from holdfast.runtime import materialize, small_frame
 
 NOT_SCORED = "Not scored"
 
+logger = logging.getLogger(__name__)
+
 
 def _friction(scored: DataFrame, limit: float) -> Column:
     """The friction rule; a rate whose column is absent counts as 0, so nobody has friction."""
     if set(rules.FRICTION_RATES) <= set(scored.columns):
         return rules.has_friction(limit)
+    logger.warning("A friction rate is absent, so no user is held back from contact")
     return F.lit(False)
 
 

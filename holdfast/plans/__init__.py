@@ -1,5 +1,6 @@
 """The batch jobs. Each takes a session and a source, and returns its main result as a DataFrame.
 
-A source is a ``holdfast.sources.Source`` or the path of a folder of Parquet tables. Jobs that store
-something take an ``output_dir``; without one they use a new folder in the cluster's shared storage.
+A source is a ``holdfast.sources.Source``, the path of a folder of Parquet tables, or a list of
+these in which the first that has a table supplies it. Jobs that store something take an
+``output_dir``; without one they use a new folder in the cluster's shared storage.
 """

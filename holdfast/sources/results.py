@@ -70,7 +70,8 @@ class Results:
         """Store rows of any number as Parquet and return the stored table."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.options(**MARK_SUCCESS).parquet(self.reserve(name), partitionBy=partition_by)
-        return self.read_table(name, rows.schema).select(*rows.columns)
+        stored = self.read_table(name, rows.schema)
+        return stored.select(*rows.columns) if partition_by else stored
 
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
         """A stored Parquet table."""
