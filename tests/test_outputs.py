@@ -94,7 +94,12 @@ def test_exploration_writes_each_section_and_the_channel_ranking(spark, tiny_sou
 def test_channel_economics_can_stand_in_for_the_sheet(spark, tiny_source, tmp_path):
     table = exploration.channel_economics(spark, tiny_source, output_dir=tmp_path)
     ranked = exploration.channel_romi_ranking(spark, tmp_path)
-    assert_same_rows(ranked.select(table.columns), table.where("channel != ''"))
+    exploration.exploration_report(spark, [tmp_path, tiny_source], output_dir=tmp_path)
+
+    schema = f"{ranked.schema.toDDL()}, net_value_per_user double"
+    reported = Results(spark, tmp_path).read_csv("channel_romi_ranking.csv", schema)
+    assert_same_rows(reported.select(table.columns), table.where("channel != ''"))
+    assert_same_rows(reported.select(ranked.columns), ranked)
 
 
 @pytest.mark.parametrize(
