@@ -2,7 +2,14 @@
 
 # The numeric columns of the feature table, in stored order.
 STORED_FEATURES = (
-    *(f"tx_{measure}_{days}d" for days in (1, 3, 7, 14) for measure in ("cnt", "vol")),
+    "tx_cnt_1d",
+    "tx_vol_1d",
+    "tx_cnt_3d",
+    "tx_vol_3d",
+    "tx_cnt_7d",
+    "tx_vol_7d",
+    "tx_cnt_14d",
+    "tx_vol_14d",
     "purchase_7d",
     "p2p_7d",
     "atm_7d",
