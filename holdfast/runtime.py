@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -15,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 T = TypeVar("T")
@@ -23,14 +23,14 @@ T = TypeVar("T")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    A session that leaves it unset gets a folder in its warehouse, which executors share too.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="holdfast-")
+    folder = (
+        spark.conf.get(CHECKPOINT_SETTING, None)
+        or context.getCheckpointDir()
+        or f"{spark.conf.get(WAREHOUSE_SETTING).rstrip('/')}/holdfast-scratch"
+    )
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
