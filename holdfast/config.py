@@ -29,11 +29,10 @@ class BoostingParams:
         learning_rate: The share of its Newton step that each tree takes.
         depth: Splits per tree.
         l2: Penalty on leaf values.
-        max_bins: The most intervals or categories a feature is cut into.
-        features_per_split: How many randomly drawn features compete for each split.
-        trees_per_stage: Trees grown side by side in the same passes over the data. With 1, every
-            tree sees the residuals of all earlier ones, at the price of that many more passes.
-        seed: Seeds the feature draws.
+        max_bins: The most intervals a numeric feature is cut into.
+        staggered: Whether a tree may choose its splits while the trees just before it are still
+            growing, so that a round takes one pass over the users instead of ``depth`` + 1. Its
+            leaves are fitted to the residuals of all earlier trees either way.
     """
 
     max_rounds: int = 1000
@@ -41,20 +40,15 @@ class BoostingParams:
     learning_rate: float = 0.05
     depth: int = 6
     l2: float = 3.0
-    max_bins: int = 32
-    features_per_split: int = 7
-    trees_per_stage: int = 25
-    seed: int = 42
+    max_bins: int = 256
+    staggered: bool = True
 
     def __post_init__(self) -> None:
-        for name in ("max_rounds", "patience", "learning_rate", "l2", "features_per_split"):
+        for name in ("max_rounds", "patience", "learning_rate", "l2"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive, got {getattr(self, name)}")
         _require_between("depth", self.depth, 1, 8)
         _require_between("max_bins", self.max_bins, 2, 256)
-        # The trees of a stage share their residuals, and two full Newton steps would overshoot.
-        if not 0 < self.trees_per_stage * self.learning_rate < 2:
-            raise ValueError("trees_per_stage * learning_rate must be above 0 and below 2")
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Training checkpoints once per stage; this frees a checkpoint when nothing refers to it.
+    # Training checkpoints every few rounds; this frees a checkpoint when nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job compiles more than the default 100 classes, and loops and batches use them again.
     "spark.sql.codegen.cache.maxEntries": "1000",

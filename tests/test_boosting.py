@@ -17,7 +17,7 @@ from tests.support import pairwise_auc
 
 NUMERIC = ["signal", "noise", "constant"]
 CATEGORICAL = ["gender"]
-QUICK = BoostingParams(max_rounds=12, depth=3, learning_rate=0.3, trees_per_stage=4)
+QUICK = BoostingParams(max_rounds=12, depth=3, learning_rate=0.3)
 
 
 def planted_users(count, seed):
@@ -67,8 +67,8 @@ def test_the_planted_rule_is_learned_and_explained(spark, training):
     assert importance["constant"] == 0.0
 
 
-def test_one_tree_per_stage_is_plain_greedy_newton_boosting(spark):
-    params = replace(QUICK, max_rounds=3, depth=2, trees_per_stage=1)
+def test_one_tree_at_a_time_is_plain_greedy_newton_boosting(spark):
+    params = replace(QUICK, max_rounds=3, depth=2, staggered=False)
     batch, log_odds = as_batch(TRAIN), np.zeros(len(TRAIN))
     every_split = [Split(name, float(border)) for name in NUMERIC[:2] for border in range(9)]
     every_split += [Split("gender", category=gender) for gender in ("F", "M", "")]
@@ -94,9 +94,29 @@ def test_one_tree_per_stage_is_plain_greedy_newton_boosting(spark):
         log_odds += steps[leaf_numbers(greedy, batch)]
 
 
+def test_by_default_every_tree_is_fitted_to_the_residuals_of_all_earlier_ones(spark):
+    params, batch, log_odds = BoostingParams(), as_batch(TRAIN), np.zeros(len(TRAIN))
+    trees = fit(spark, params).grown.trees
+    assert len(trees) > boosting.ROUNDS_PER_CHECKPOINT
+    for tree in trees:
+        risk, leaves = 1 / (1 + np.exp(-log_odds)), leaf_numbers(tree.splits, batch)
+        terms = (TRAIN.churn_label - risk, risk * (1 - risk))
+        gradient, hessian = (np.bincount(leaves, TRAIN.weight * term, 64) for term in terms)
+        assert tree.leaf_values == pytest.approx(0.05 * gradient / (hessian + 3), abs=1e-6)
+        log_odds += tree.leaf_values[leaves]
+
+
+def test_the_rarest_of_hundreds_of_categories_can_be_split_on(spark):
+    users = TRAIN.assign(gender=[f"common {n % 300}" for n in range(len(TRAIN))], weight=1.0)
+    users["churn_label"] = (users.index // 300 % 2).astype("int32")
+    users.loc[:4, ["gender", "churn_label", "weight"]] = "rare", 1, 20.0
+    (tree,) = fit(spark, replace(QUICK, max_rounds=1, depth=1), train=users).grown.trees
+    assert tree.splits == (Split("gender", category="rare"),)
+
+
 def test_the_model_is_the_same_however_the_work_is_divided(spark, training, monkeypatch):
     monkeypatch.setattr(boosting, "MAX_USERS_PER_TASK", 300)
-    monkeypatch.setattr(boosting, "MAX_DIRECT_TASKS", 2)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 5)
     monkeypatch.setattr(curves, "USERS_PER_RANGE", 100)
 
     again = fit(spark, train=TRAIN.sample(frac=1, random_state=0))
@@ -106,14 +126,15 @@ def test_the_model_is_the_same_however_the_work_is_divided(spark, training, monk
 
 
 def test_losing_all_cached_data_between_passes_changes_nothing(spark, training, monkeypatch):
-    histograms = boosting._histograms
+    sum_users = boosting._sum_users
 
     def after_loss(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return histograms(*arguments)
+        return sum_users(*arguments)
 
-    monkeypatch.setattr(boosting, "_histograms", after_loss)
+    monkeypatch.setattr(boosting, "_sum_users", after_loss)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 5)
     assert contents(fit(spark).grown) == contents(training.grown)
 
 
@@ -173,6 +194,8 @@ def test_bins_are_even_and_a_common_value_has_its_own(spark):
     sizes = np.bincount(np.searchsorted(borders, values))
     assert sizes[-5] >= 2000 and borders[-4] == 0.0
     assert sizes[-4:] == pytest.approx(500, abs=5)
+    spread = fit_coding(matrix.where("x > 0"), ["x"], [], BoostingParams().max_bins)
+    assert (spread.width("x"), spread.dtype("x")) == (256, np.uint8)
 
 
 def test_a_saved_model_replaces_the_last_and_loads_unchanged(spark, training, tmp_path):
