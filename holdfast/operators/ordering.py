@@ -77,18 +77,3 @@ def with_running_sum(ranking: Ranking, value: str, name: str) -> tuple[DataFrame
     within = F.sum(value).over(Window.partitionBy("_block").orderBy("rank"))
     summed = blocks.withColumn(name, long_array(earlier)[F.col("_block")] + within)
     return summed.drop("_block"), earlier[-1]
-
-
-def with_previous(ranking: Ranking, columns: Sequence[str]) -> DataFrame:
-    """Add ``previous_<column>``, the value at the rank before; null at the first rank.
-
-    The window runs over blocks of ranks, and each block borrows the last row of the one before.
-    """
-    own, following = (F.expr(f"(rank + {step}) div {BLOCK_ROWS}") for step in (0, 1))
-    window = Window.partitionBy("_block").orderBy("rank")
-    return (
-        ranking.rows.withColumn("_block", F.explode(F.sequence(own, following)))
-        .withColumns({f"previous_{name}": F.lag(name).over(window) for name in columns})
-        .where(F.col("_block") == own)
-        .drop("_block")
-    )
