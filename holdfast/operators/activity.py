@@ -54,10 +54,10 @@ def last_activity(log: DataFrame) -> DataFrame:
     return log.groupBy("user_id").agg(*(F.max(value).alias(name) for name, value in latest.items()))
 
 
-def merge_last_activity(stored: DataFrame, log: DataFrame) -> DataFrame:
-    """Bring a last-activity table up to date. Late or repeated rows never move a time back."""
+def merge_last_activity(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Combine two last-activity tables. Late or repeated rows never move a time back."""
     times = [name for name in stored.columns if name != "user_id"]
-    both = stored.unionByName(last_activity(log))
+    both = stored.unionByName(new)
     return both.groupBy("user_id").agg(*(F.max(name).alias(name) for name in times))
 
 
@@ -210,16 +210,15 @@ def friction_weeks(daily: DataFrame, limit: float) -> DataFrame:
     )
 
 
-def merge_spells(spells: DataFrame, log: DataFrame, silence_days: int) -> DataFrame:
-    """Extend each user's spells of activity by the dates in ``log``.
+def merge_spells(spells: DataFrame, active: DataFrame, silence_days: int) -> DataFrame:
+    """Extend each user's spells of activity by the dates in ``active``.
 
     A spell runs from ``first_active`` to ``last_active`` and ends where ``silence_days`` silent
     days follow. A late date can join two spells; a repeated one changes nothing.
     """
     day = F.col("activity_date")
-    new = active_dates(log).distinct()
     pieces = spells.unionByName(
-        new.select("user_id", day.alias("first_active"), day.alias("last_active"))
+        active.select("user_id", day.alias("first_active"), day.alias("last_active"))
     )
     in_order = Window.partitionBy("user_id").orderBy("first_active", "last_active")
     active_until = F.max("last_active").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

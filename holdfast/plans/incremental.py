@@ -1,45 +1,50 @@
 """Tables kept current from new log loads, so that later jobs need no rescan of the history.
 
-Run a job again with the same ``output_dir`` to resume it or to take in newer loads. Lay that folder
-over the source of other jobs, and they read these tables instead of the logs.
+Run a job again with the same ``output_dir`` to resume it, or to take in newer loads and rows that
+were added to earlier ones. Lay that folder over the source of other jobs, and they read these
+tables instead of the loads that the tables cover.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Sequence
-from datetime import date, timedelta
-from functools import partial
+from collections import Counter
+from collections.abc import Callable, Hashable, Iterator
+from datetime import timedelta
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import DEFAULTS, Settings
-from holdfast.functions.values import calendar_day
 from holdfast.operators import activity
 from holdfast.plans.inputs import Inputs
 from holdfast.runtime import materialize
 from holdfast.sources import MergedTable, Results, SourceLike, VersionedTable
+from holdfast.sources.loads import count_loads, on_days
 from holdfast.sources.schemas import SCHEMAS
-from holdfast.sources.tables import distinct_days
+from holdfast.sources.tables import BatchedTable, distinct_days
 
 
 def _pending_batches(
-    log: DataFrame, finished: Sequence[str], batch_of: Callable[[date], Hashable]
-) -> dict[str, Column]:
-    """The loads not merged yet, oldest first, as batch names with the condition for their rows.
+    table: BatchedTable, loads: Counter[str], batch_of: Callable[[str], Hashable]
+) -> Iterator[tuple[str, list[str]]]:
+    """The loads with rows that a table lacks, oldest first, as batch names with their dates.
 
-    A batch is named by its latest load date, so the last finished name says how far a table is.
+    Each batch must be finished before the next is asked for.
     """
-    loaded = F.col("load_date")
-    if finished:
-        log = log.where(loaded > calendar_day(date.fromisoformat(finished[-1])))
-    dates = sorted(map(date.fromisoformat, distinct_days(log, "load_date")))
-    batches = (list(days) for _, days in groupby(dates, key=batch_of))
-    return {
-        str(days[-1]): loaded.between(calendar_day(days[0]), calendar_day(days[-1]))
-        for days in batches
-    }
+    covered = table.covered_loads()
+    for _, group in groupby(sorted(loads - covered), key=batch_of):
+        days = list(group)
+        covered |= Counter({day: loads[day] for day in days})
+        name = table.unused_batch_name(max(covered))
+        table.expect_loads(name, covered)
+        yield name, days
+
+
+def upsert_last_activity(table: VersionedTable, batch: str, log: DataFrame) -> None:
+    """Merge log rows into a last-activity table, writing only the users that they mention."""
+    seen = materialize(activity.last_activity(log))
+    table.upsert(batch, seen, lambda stored: activity.merge_last_activity(stored, seen))
 
 
 def last_activity_upsert(
@@ -50,10 +55,9 @@ def last_activity_upsert(
     table = VersionedTable(spark, path, SCHEMAS["last_activity"])
     log = Inputs(spark, source).log("load_date")
 
-    months = _pending_batches(log, table.batches(), lambda day: (day.year, day.month))
-    for name, in_month in months.items():
-        batch = log.where(in_month & F.col("user_id").isNotNull())
-        table.apply(name, partial(activity.merge_last_activity, log=batch))
+    known_user = F.col("user_id").isNotNull()
+    for name, days in _pending_batches(table, count_loads(log), lambda day: day[: len("yyyy-mm")]):
+        upsert_last_activity(table, name, log.where(on_days("load_date", days) & known_user))
     return table.read()
 
 
@@ -69,25 +73,32 @@ def daily_activity_refresh(
 
     The last ``daily_loads`` load dates up to the reference date are merged one by one, the final
     one together with anything later; all earlier ones form a single first load. Copies of a row
-    share its load date, so a load is deduplicated on its own and then added to the days it touches.
+    share its load date, so a new load is deduplicated on its own and added to the days it touches.
+    If a load has grown since it was merged, the days it touches are counted again.
     """
     inputs = Inputs(spark, source)
     path = Results(spark, output_dir).reserve("daily_activity.parquet")
     table = MergedTable(spark, path, SCHEMAS["daily_activity"], "activity_date")
-    logs = [inputs.table("app_events"), inputs.table("card_transactions")]
+    records = inputs.records("load_date")
 
-    def load_of(day: date) -> date:
+    def load_of(day: str) -> str:
         history = settings.reference_date - timedelta(days=daily_loads)
-        return min(max(day, history), settings.reference_date)
+        return min(max(day, str(history)), str(settings.reference_date))
+
+    def totals_of(wanted: Column) -> DataFrame:
+        return activity.daily_totals(records.where(wanted).drop("load_date").distinct())
 
     table.recover()
-    loads = _pending_batches(inputs.log("load_date"), table.batches(), load_of)
-    for name, in_load in loads.items():
-        records = activity.activity_records(*(log.where(in_load) for log in logs))
-        totals = activity.daily_totals(records.distinct())
-        if table.batches():
-            totals = materialize(totals)
-            touched = table.read(distinct_days(totals, "activity_date"))
-            totals = activity.add_daily_totals(touched, totals)
+    for name, days in _pending_batches(table, count_loads(inputs.log("load_date")), load_of):
+        merged, in_load = table.covered_loads().keys(), on_days("load_date", days)
+        if not merged:
+            totals = totals_of(in_load)
+        elif merged.isdisjoint(days):
+            new = materialize(totals_of(in_load))
+            totals = activity.add_daily_totals(table.read(distinct_days(new, "activity_date")), new)
+        else:
+            touched = distinct_days(records.where(in_load), "activity_date")
+            taken_in = on_days("load_date", {*merged, *days})
+            totals = totals_of(on_days("activity_date", touched) & taken_in)
         table.apply(name, totals)
     return table.read()

@@ -12,6 +12,7 @@ from holdfast.config import MAX_AGE, MIN_AGE
 from holdfast.operators import quality
 from holdfast.runtime import run_together
 from holdfast.sources import SOURCE_TABLES, DatedTable, Results, SourceLike, open_source
+from holdfast.sources.loads import count_loads
 
 DEMOGRAPHIC_EXTRACT = """
     SELECT user_id, age, gender, city FROM app_users WHERE age BETWEEN :min_age AND :max_age
@@ -46,10 +47,16 @@ def source_query_extract(
     *,
     sql: str = DEMOGRAPHIC_EXTRACT,
     parameters: Mapping[str, object] | None = None,
+    in_database: bool = False,
 ) -> DataFrame:
-    """Run an analyst's SQL with named parameters; by default, the users of a plausible age."""
+    """Run an analyst's SQL with named parameters; by default, the users of a plausible age.
+
+    With ``in_database``, a JDBC source runs the query itself, in its own dialect and under its own
+    names, so that only the result of an aggregate crosses the network.
+    """
     bound = {"min_age": MIN_AGE, "max_age": MAX_AGE, **(parameters or {})}
-    return open_source(spark, source).query(sql, bound)
+    origin = open_source(spark, source)
+    return origin.native_query(sql, bound) if in_database else origin.query(sql, bound)
 
 
 def transaction_log_cleanup(
@@ -67,11 +74,14 @@ def transaction_log_cleanup(
     usable = quality.is_usable("tx_date")
     kept = once.where(usable).withColumn("tx_day", F.to_date("tx_date"))
     clean = DatedTable(spark, results.reserve("clean_transactions.parquet"), kept.schema, "tx_day")
-    _, quarantine = run_together(
+    _, quarantine, loads = run_together(
         spark,
         [
             partial(clean.replace_all, kept),
             partial(results.write_table, once.where(~usable), "quarantine"),
+            partial(count_loads, log),
         ],
     )
+    clean.expect_loads("all", loads)
+    clean.finish_batch("all")
     return clean.read().drop("tx_day").unionByName(quarantine)

@@ -2,35 +2,41 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import DEFAULTS, Settings
 from holdfast.functions import rules
-from holdfast.functions.values import named
+from holdfast.functions.values import calendar_day, named
 from holdfast.model.store import read_model
 from holdfast.model.trees import Ensemble
-from holdfast.operators import activity, lookups, model_features, segments
+from holdfast.operators import activity, lookups, model_features, quality, segments
 from holdfast.runtime import run_together
 from holdfast.sources import MissingTableError, SourceLike, open_source
+from holdfast.sources.loads import count_loads, on_days
+from holdfast.sources.schemas import LOGS
+from holdfast.sources.tables import distinct_days
 
 
 class Inputs:
     """A source read under one set of rules.
 
     Where the source has the clean logs or the summaries that other jobs maintain, they are read
-    instead of the raw logs. The results are the same.
+    instead of the loads that they cover. Loads that have arrived or grown since still come from the
+    raw logs, so a stale summary costs time but changes no result.
     """
 
     def __init__(self, spark: SparkSession, source: SourceLike, settings: Settings = DEFAULTS):
         self.source = open_source(spark, source)
         self.table = self.source.table
         self.settings = settings
+        self._missing_loads: dict[str, Counter[str]] = {}
 
     def log(self, *shared: str) -> DataFrame:
         """Who was active when, in either log."""
@@ -40,40 +46,70 @@ class Inputs:
             *shared,
         )
 
+    def records(self, *shared: str) -> DataFrame:
+        """Both logs as the daily totals count them, with their copies."""
+        return activity.activity_records(*map(self.table, LOGS), *shared)
+
+    def _uncovered(self, derived: str, logs: Sequence[str] = LOGS) -> Column | None:
+        """The condition for the loads that have rows which a derived table lacks, if any have."""
+        if derived not in self._missing_loads:
+            present = (self.table(log, "load_date") for log in logs if self.source.has(log))
+            loads = sum(map(count_loads, present), Counter())
+            self._missing_loads[derived] = loads - self.source.covered_loads(derived)
+        missing = self._missing_loads[derived]
+        return on_days("load_date", missing) if missing else None
+
+    def _feature_log(self, log: str, clean: str, time: str, day: str) -> DataFrame:
+        if not self.source.has(clean):
+            return self.table(log)
+        rows = self.table(clean)
+        if (uncovered := self._uncovered(clean, [log])) is not None:
+            newer = self.table(log).where(uncovered & quality.is_usable(time)).distinct()
+            rows = rows.where(~uncovered).union(newer.withColumn(day, F.to_date(time)))
+        return rows.drop(rows.columns[0]).withColumnRenamed(day, "day")
+
     def feature_events(self) -> DataFrame:
         """The events to compute features from; clean ones have a ``day`` and no id."""
-        if self.source.has("clean_events"):
-            events = self.table("clean_events")
-            return events.drop("event_id").withColumnRenamed("event_date", "day")
-        return self.table("app_events")
+        return self._feature_log("app_events", "clean_events", "event_timestamp", "event_date")
 
     def feature_transactions(self) -> DataFrame:
         """The transactions to compute features from; clean ones have a ``day`` and no id."""
-        if self.source.has("clean_transactions"):
-            transactions = self.table("clean_transactions")
-            return transactions.drop("tx_id").withColumnRenamed("tx_day", "day")
-        return self.table("card_transactions")
+        return self._feature_log("card_transactions", "clean_transactions", "tx_date", "tx_day")
 
     def active_dates(self) -> DataFrame:
         """``user_id`` and ``activity_date`` for every day a user was active, perhaps repeated."""
-        if self.source.has("daily_activity"):
-            return self.table("daily_activity", "user_id", "activity_date")
-        return activity.active_dates(self.log())
+        if not self.source.has("daily_activity"):
+            return activity.active_dates(self.log())
+        dates = self.table("daily_activity", "user_id", "activity_date")
+        if (uncovered := self._uncovered("daily_activity")) is not None:
+            dates = dates.union(activity.active_dates(self.log("load_date").where(uncovered)))
+        return dates
 
     def daily_totals(self) -> DataFrame:
         """Each user's totals per active day."""
-        if self.source.has("daily_activity"):
-            return self.table("daily_activity")
-        logs = self.table("app_events"), self.table("card_transactions")
-        return activity.daily_totals(activity.activity_records(*logs).distinct())
+        if not self.source.has("daily_activity"):
+            return activity.daily_totals(self.records().distinct())
+        totals = self.table("daily_activity")
+        if (uncovered := self._uncovered("daily_activity")) is not None:
+            days = distinct_days(self.records("load_date").where(uncovered), "activity_date")
+            touched = on_days("activity_date", days)
+            recounted = activity.daily_totals(self.records().where(touched).distinct())
+            totals = totals.where(~touched).unionByName(recounted)
+        return totals
 
     def labels(self, among: DataFrame | None = None) -> DataFrame:
         """``last_active`` and ``churn_label`` of every user in the logs, or only ``among`` some."""
-        summarised = self.source.has("last_activity")
-        rows = self.table("last_activity") if summarised else self.log()
-        if among is not None:
-            rows = rows.join(among, "user_id", "left_semi")
-        users = rows if summarised else activity.last_activity(rows)
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows if among is None else rows.join(among, "user_id", "left_semi")
+
+        if self.source.has("last_activity"):
+            users = chosen(self.table("last_activity"))
+            if (uncovered := self._uncovered("last_activity")) is not None:
+                newer = activity.last_activity(chosen(self.log("load_date").where(uncovered)))
+                users = activity.merge_last_activity(users, newer)
+        else:
+            users = activity.last_activity(chosen(self.log()))
         return activity.churn_labels(users, self.settings.reference_date, self.settings.churn_days)
 
     def values(self) -> DataFrame:
@@ -111,7 +147,7 @@ class Inputs:
 
     def scores(self, run_date: date | None = None) -> DataFrame:
         """The stored scores of one run, by default that of the reference date."""
-        of_run = F.col("run_date") == (run_date or self.settings.reference_date)
+        of_run = F.col("run_date") == calendar_day(run_date or self.settings.reference_date)
         return self.scoring_runs().where(of_run).drop("run_date")
 
     def scored_users(self, features: Sequence[str] = (), run_date: date | None = None) -> DataFrame:

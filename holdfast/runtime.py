@@ -17,6 +17,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+# Rows of a few numbers each, so some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 T = TypeVar("T")
 
 
@@ -55,6 +58,14 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Mark stored rows of fixed width for broadcast if a count shows that they are few.
+
+    Otherwise the join that follows shuffles both sides, with the same result.
+    """
+    return keys.hint("broadcast") if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

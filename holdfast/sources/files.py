@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,16 @@ class Folder:
         """Create an empty file. It exists whole or not at all, so it can record a commit."""
         self._files.create(self._entry(name), True).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create or replace a small text file."""
+        with closing(self._files.create(self._entry(name), True)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        with closing(self._files.open(self._entry(name))) as file:
+            return file.readAllBytes().decode()
+
     def copy_file(self, name: str, target: str) -> None:
         """Write the content of the file ``name`` to the file ``target``."""
         self._hadoop.FileUtil.copy(

@@ -5,17 +5,27 @@ from __future__ import annotations
 import os
 import re
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import IntegralType
 
 from holdfast.sources.files import Folder
+from holdfast.sources.loads import on_days
 from holdfast.sources.schemas import SCHEMAS, conform
-from holdfast.sources.tables import current_version
+from holdfast.sources.tables import COMMITS, BatchedTable, VersionedTable, distinct_days
 
 PARQUET_SUFFIX = ".parquet"
 
+# Tables that jobs add to a run at a time, with the column that names the run.
+RUN_COLUMNS = {"risk_scores": "run_date"}
+
+# Quoted text, comments and casts, in which a colon starts no parameter; and then a parameter.
+_SQL_PARTS = re.compile(r"""'[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/|::|:(\w+)""", re.DOTALL)
+
 
 class MissingTableError(LookupError):
     """The source has no table of the wanted name."""
@@ -80,6 +90,18 @@ class Source(ABC):
         """A table's present and future files as a stream, under the declared schema."""
         raise TypeError(f"{name} can only be streamed from a folder of Parquet tables")
 
+    def folders(self) -> list[str]:
+        """The folders that make up this source, where earlier jobs may have left reports."""
+        return []
+
+    def covered_loads(self, name: str) -> Counter[str]:
+        """How many rows of each load of the logs a derived table is known to have taken in."""
+        return Counter()
+
+    def native_query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        """The rows of a query that a database runs itself, in its dialect, binding ``:name``."""
+        raise TypeError("Only a database can run a query itself")
+
     def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run a Spark SQL query over the stored tables, binding ``:name`` parameters.
 
@@ -110,7 +132,16 @@ class FolderSource(Source):
         table = Folder(self.spark, self._folder.path(stored_name + PARQUET_SUFFIX))
         if not table.exists():
             raise MissingTableError(f"No table {stored_name} in {self._folder.root}")
-        return self.spark.read.parquet(current_version(table) or table.root)
+        if table.names(COMMITS):
+            return VersionedTable(self.spark, table.root).read()
+        return self.spark.read.parquet(table.root)
+
+    def folders(self) -> list[str]:
+        return [self._folder.root]
+
+    def covered_loads(self, name: str) -> Counter[str]:
+        entry = self._table_names.get(name, name) + PARQUET_SUFFIX
+        return BatchedTable(self.spark, self._folder.path(entry)).covered_loads()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         entry = self._table_names.get(name, name) + PARQUET_SUFFIX
@@ -154,6 +185,20 @@ def _quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
+def _literal(value: object) -> str:
+    """A value in standard SQL. Spark's JDBC reader takes a statement, but no bound values."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, int | float | Decimal):
+        return f"({value})"
+    if isinstance(value, date):
+        return f"CAST('{value}' AS {'TIMESTAMP' if isinstance(value, datetime) else 'DATE'})"
+    # Databases disagree on what a backslash means, so no quoting of one is safe in all.
+    if isinstance(value, str) and "\\" not in value:
+        return "'" + value.replace("'", "''") + "'"
+    raise ValueError(f"Cannot pass {value!r} to a database")
+
+
 class JdbcSource(Source):
     """The tables of a relational database, each read in parallel over its first integer column.
 
@@ -186,9 +231,11 @@ class JdbcSource(Source):
     def _reader(self, **options) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options, **options)
 
-    def native_query(self, sql: str) -> DataFrame:
-        """The rows of a query that the database runs itself, in its own dialect."""
-        return self._reader(query=sql).load()
+    def native_query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        def bind(found: re.Match) -> str:
+            return _literal(parameters[found[1]]) if found[1] in (parameters or ()) else found[0]
+
+        return self._reader(query=_SQL_PARTS.sub(bind, sql).strip().rstrip(";")).load()
 
     def _stored_names(self) -> list[str]:
         return [row[0] for row in self.native_query(self._catalog_query).collect()]
@@ -220,7 +267,8 @@ class LayeredSource(Source):
     """Several sources as one: each table comes from the first that has it.
 
     Jobs store models, scores and features under the names of the input tables, so laying a job's
-    output folder over the original source feeds its results to the next job.
+    output folder over the original source feeds its results to the next job. Scores are layered run
+    by run, so a new run does not hide the earlier ones.
     """
 
     def __init__(self, spark: SparkSession, layers: Iterable[SourceLike]):
@@ -237,7 +285,24 @@ class LayeredSource(Source):
         return list({name for layer in self._layers for name in layer.list_tables()})
 
     def _open(self, stored_name: str) -> DataFrame:
-        return self._holder(stored_name).stored(stored_name)
+        top = self._holder(stored_name)
+        rows = top.stored(stored_name)
+        if run := RUN_COLUMNS.get(stored_name):
+            for layer in self._layers:
+                if layer is not top and layer.has(stored_name):
+                    rows = conform(rows, stored_name)
+                    hidden = on_days(run, distinct_days(rows, run))
+                    rows = rows.union(layer.table(stored_name).where(~hidden))
+        return rows
+
+    def folders(self) -> list[str]:
+        return [folder for layer in self._layers for folder in layer.folders()]
+
+    def covered_loads(self, name: str) -> Counter[str]:
+        return self._holder(name).covered_loads(name)
+
+    def native_query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        return self._layers[-1].native_query(sql, parameters)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         return self._holder(name).stream(name, files_per_batch)

@@ -81,7 +81,15 @@ _MODEL_SCHEMAS = {
     ),
 }
 
-# Tables that jobs derive from the logs so that later jobs read less. A source need not have them.
+# The campaign system's record of an offer experiment, and what users did afterwards.
+_EXPERIMENT_SCHEMAS = {
+    "retention_offers": _struct(offer_id=BIGINT, user_id=BIGINT, arm=STRING, sent_on=DATE),
+    "followup_activity": _struct(
+        activity_id=BIGINT, user_id=BIGINT, activity_time=TIME, load_date=DATE
+    ),
+}
+
+# Tables that jobs keep for later jobs. A source need not have them.
 _DERIVED_SCHEMAS = {
     "clean_events": T.StructType([*_SOURCE_SCHEMAS["app_events"], *_struct(event_date=DATE)]),
     "clean_transactions": T.StructType(
@@ -99,11 +107,15 @@ _DERIVED_SCHEMAS = {
         failed_tx=BIGINT,
         tx_vol=T.DecimalType(28, 2),
     ),
+    "experiment_arms": _struct(
+        user_id=BIGINT, enrolled_on=DATE, segment=STRING, churn_prob=DOUBLE, arm=STRING
+    ),
 }
 
+LOGS = ("app_events", "card_transactions")
 SOURCE_TABLES = tuple(_SOURCE_SCHEMAS)
-INPUT_TABLES = SOURCE_TABLES + tuple(_MODEL_SCHEMAS)
-SCHEMAS = _SOURCE_SCHEMAS | _MODEL_SCHEMAS | _DERIVED_SCHEMAS
+INPUT_TABLES = (*SOURCE_TABLES, *_MODEL_SCHEMAS, *_EXPERIMENT_SCHEMAS)
+SCHEMAS = _SOURCE_SCHEMAS | _MODEL_SCHEMAS | _EXPERIMENT_SCHEMAS | _DERIVED_SCHEMAS
 
 # Columns that only some installations have.
 OPTIONAL_COLUMNS = {

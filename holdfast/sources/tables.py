@@ -3,69 +3,168 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.values import calendar_day
-from holdfast.runtime import small_frame
+from holdfast.runtime import broadcast_if_small, small_frame
 from holdfast.sources.files import MARK_SUCCESS, SUCCESS_MARKER, Folder
+from holdfast.sources.loads import record_loads, recorded_loads
 
 COMMITS = "_commits"
 MERGED = "_merged"
 STAGED = "_staged"
 
+# The first letters of the folders of a versioned table, and how many patches a version may get.
+WHOLE = "v"
+PATCH = "p"
+MAX_PATCHES = 16
+
+Change = Callable[[DataFrame], DataFrame]
+
 logger = logging.getLogger(__name__)
 
 
-def _commits(table: Folder) -> list[list[str]]:
-    return [marker.split(".", 1) for marker in table.names(COMMITS)]
+class BatchedTable:
+    """The folder of a table that changes once per named batch, and knows the loads it covers."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+
+    def _commits(self) -> list[list[str]]:
+        markers = sorted(self._folder.names(COMMITS), key=lambda marker: marker[1:])
+        return [marker.split(".", 1) for marker in markers]
+
+    def batches(self) -> list[str]:
+        """The names of the finished batches, oldest first."""
+        return [batch for _, batch in self._commits()] or self._folder.names(MERGED)
 
+    def unused_batch_name(self, name: str) -> str:
+        """``name``, with a number added if a batch of that name is finished."""
+        finished = set(self.batches())
+        names = (f"{name}_{repeat:04d}" if repeat else name for repeat in count())
+        return next(each for each in names if each not in finished)
 
-def current_version(table: Folder) -> str | None:
-    """The path of a versioned table's current rows; ``None`` if nothing is committed there."""
-    commits = _commits(table)
-    return table.path(commits[-1][0]) if commits else None
+    def covered_loads(self) -> Counter[str]:
+        """How many rows of each load of the logs the finished batches have taken in."""
+        finished = self.batches()
+        return recorded_loads(self._folder, finished[-1]) if finished else Counter()
 
+    def expect_loads(self, batch: str, loads: Mapping[str, int]) -> None:
+        """Say what ``covered_loads`` is to give once ``batch`` is finished, if it is not yet."""
+        if batch not in self.batches():
+            record_loads(self._folder, batch, loads)
 
-class VersionedTable:
-    """A table that moves from one whole version to the next, once per named batch.
+
+class VersionedTable(BatchedTable):
+    """A table that a batch replaces as a whole, or patches for some values of its key.
 
     A batch writes a new folder and then an empty marker ``_commits/<folder>.<batch>``. Readers
-    follow the latest marker, so a batch that fails leaves the previous version in force. Of the
-    versions that a run writes, it keeps the last two; those of earlier runs are never touched.
+    follow the markers, so a batch that fails leaves the previous state in force. After
+    ``MAX_PATCHES`` patches the next batch writes a whole version again. A run then removes what it
+    wrote itself before the previous whole version; folders of earlier runs are never touched.
+
+    The ``key``, by default the first column, may be null and may repeat. A table that has been
+    written can be read without giving its ``schema``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._schema = schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        key: Sequence[str] = (),
+    ):
+        super().__init__(spark, path)
+        if schema is None:
+            schema = spark.read.parquet(self._folder.path(self._in_force()[0])).schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._key = list(key or self._schema.names[:1])
 
-    def batches(self) -> list[str]:
-        """The names of the finished batches, oldest first."""
-        return [batch for _, batch in _commits(self._folder)]
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; none before the first batch.
 
-    def read(self) -> DataFrame:
-        """The current version; empty before the first batch."""
-        path = current_version(self._folder)
-        if path is None:
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(path)
+        With ``among``, stored rows of some or all key columns, only the rows that match those.
+        """
+        return self._read(None if among is None else broadcast_if_small(among))
 
-    def apply(self, batch: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    def apply(self, batch: str, change: Change) -> None:
         """Publish ``change(current rows)`` as the next version, unless ``batch`` is finished."""
         if batch in self.batches():
             return
-        earlier, current = [version for version, _ in _commits(self._folder)], self.read()
-        version = self._folder.claim(f"v{len(earlier):08d}")
-        change(current).to(current.schema).write.parquet(self._folder.path(version))
-        self._folder.mark(f"{COMMITS}/{version}.{batch}")
+        superseded = {folder for folder, _ in self._commits()} - set(self._in_force())
+        self._commit(WHOLE, batch, change(self.read()).to(self._schema))
+        for folder in superseded:
+            self._folder.release(folder)
+
+    def upsert(self, batch: str, touched: DataFrame, change: Change) -> None:
+        """Replace the rows of the keys in ``touched``, a stored frame, by ``change(those rows)``.
+
+        The rows of other keys are neither shuffled nor written. A finished batch is skipped.
+        """
+        if batch in self.batches():
+            return
+        if not self._in_force():
+            self.apply(batch, change)
+            return
+        keys = touched.select(*self._key).distinct()
+        lookup = broadcast_if_small(keys)
+        rows = change(self._read(lookup)).to(self._schema)
+        if len(self._in_force()) > MAX_PATCHES:
+            self.apply(batch, lambda current: _matching(current, lookup, "left_anti").union(rows))
+        else:
+            # A row of nothing but the key says that the key's earlier rows no longer count.
+            rows = rows.withColumn("_is_row", F.lit(True))
+            self._commit(PATCH, batch, rows.unionByName(keys, allowMissingColumns=True))
+
+    def insert(self, batch: str, rows: DataFrame) -> None:
+        """Make ``rows``, a stored frame, the rows of their keys."""
+        self.upsert(batch, rows, lambda _: rows)
+
+    def _in_force(self) -> list[str]:
+        """The folders of the last whole version and of the patches since."""
+        folders = []
+        for folder, _ in self._commits():
+            folders = [folder] if folder.startswith(WHOLE) else [*folders, folder]
+        return folders
+
+    def _read(self, among: DataFrame | None) -> DataFrame:
+        def scan(number: int, folder: str) -> DataFrame:
+            schema = StructType(list(self._schema)).add("_is_row", "boolean")
+            rows = self._spark.read.schema(schema).parquet(self._folder.path(folder))
+            rows = rows if among is None else _matching(rows, among, "left_semi")
+            return rows.withColumn("_patch", F.lit(number))
+
+        scans = [scan(*entry) for entry in enumerate(self._in_force())]
+        if not scans:
+            return small_frame(self._spark, [], self._schema)
+        rows, *patches = scans
+        if patches:
+            changes = reduce(DataFrame.union, patches)
+            latest = changes.groupBy(*self._key).agg(F.max("_patch").alias("_patch"))
+            current = _matching(changes.where("_is_row"), latest, "left_semi")
+            rows = _matching(rows, latest.drop("_patch"), "left_anti").union(current)
+        return rows.select(*self._schema.names)
+
+    def _commit(self, kind: str, batch: str, rows: DataFrame) -> None:
+        folder = self._folder.claim(f"{kind}{len(self._commits()):08d}")
+        rows.write.parquet(self._folder.path(folder))
+        self._folder.mark(f"{COMMITS}/{folder}.{batch}")
         logger.info("Published batch %s in %s", batch, self._folder.root)
-        for superseded in earlier[:-1]:
-            self._folder.release(superseded)
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi-join or anti-join on all columns of ``keys``, in which null equals null."""
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    return rows.alias("rows").join(keys.alias("keys"), same, how)
 
 
 def distinct_days(rows: DataFrame, day_column: str) -> set[str]:
@@ -74,25 +173,24 @@ def distinct_days(rows: DataFrame, day_column: str) -> set[str]:
     return {day for (day,) in days.collect()}
 
 
-class DatedTable:
+class DatedTable(BatchedTable):
     """A table partitioned by a date, of which a job lists, reads and writes only some days."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day_column: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
+        super().__init__(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._day_column = day_column
+        self.day_column = day_column
 
     def _partition(self, day: str) -> str:
-        return f"{self._day_column}={day}"
+        return f"{self.day_column}={day}"
 
     def _empty(self) -> DataFrame:
         return small_frame(self._spark, [], self._schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        balanced = rows.select(*self._schema.names).hint("rebalance", self._day_column)
-        return balanced.write.partitionBy(self._day_column)
+        balanced = rows.select(*self._schema.names).hint("rebalance", self.day_column)
+        return balanced.write.partitionBy(self.day_column)
 
     def days(self) -> set[str]:
         """The days that have a partition."""
@@ -119,6 +217,11 @@ class DatedTable:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.root)
 
+    def finish_batch(self, batch: str) -> None:
+        """Record that a batch is written in full. Later batches must have later names."""
+        self._folder.mark(f"{MERGED}/{batch}")
+        logger.info("Merged batch %s into %s", batch, self._folder.root)
+
 
 class BackfilledTable(DatedTable):
     """A dated table whose days are each built as a whole, and which knows the finished ones."""
@@ -135,7 +238,7 @@ class BackfilledTable(DatedTable):
         for name in partitions:
             # Spark writes nothing for a day without rows, which must end up empty all the same.
             if self._folder.names(name) == old_files[name]:
-                no_rows = self._empty().drop(self._day_column)
+                no_rows = self._empty().drop(self.day_column)
                 no_rows.write.mode("overwrite").parquet(self._folder.path(name))
             self._folder.mark(f"{name}/{SUCCESS_MARKER}")
 
@@ -147,10 +250,6 @@ class MergedTable(DatedTable):
     first, and an interrupted batch is finished from the staged copy.
     """
 
-    def batches(self) -> list[str]:
-        """The names of the finished batches, in ascending order."""
-        return self._folder.names(MERGED)
-
     def apply(self, batch: str, rows: DataFrame) -> None:
         """Replace the days in ``rows``, unless ``batch`` is finished."""
         finished, rows = self.batches(), rows.to(self._schema)
@@ -175,8 +274,7 @@ class MergedTable(DatedTable):
 
     def _publish(self, batch: str, rows: DataFrame) -> None:
         self.replace_days(rows)
-        self._folder.mark(f"{MERGED}/{batch}")
-        logger.info("Merged batch %s into %s", batch, self._folder.root)
+        self.finish_batch(batch)
 
 
 class LandedLog(DatedTable):
@@ -190,7 +288,7 @@ class LandedLog(DatedTable):
         """Add one row for each key that is not stored yet, so repeating a call adds nothing."""
         new = rows.dropDuplicates(list(key))
         if self.days():
-            days = rows.groupBy(self._day_column).agg(F.min("load_date").alias("load"))
+            days = rows.groupBy(self.day_column).agg(F.min("load_date").alias("load"))
             first_loads = dict(days.select(days[0].cast("string"), "load").collect())
             recent = F.col("load_date") >= calendar_day(min(first_loads.values(), default=date.max))
             stored = self.read(first_loads).where(recent)

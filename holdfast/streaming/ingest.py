@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import frequencies, quality
-from holdfast.runtime import run_together
+from holdfast.runtime import materialize, run_together
 from holdfast.sources import SourceLike
-from holdfast.sources.tables import distinct_days
-from holdfast.streaming.runner import StreamRun
+from holdfast.streaming.runner import StreamRun, add_loads, land_new, with_batch_column
 
 TOTALS_SCHEMA = "tx_day date, category string, cnt bigint, volume decimal(28,2)"
 
@@ -42,10 +41,11 @@ def stream_event_ingest(
     events = run.landed_log("clean_events.parquet", usable.schema, "event_date")
     quarantine = run.landed_log("quarantine", rejected.schema, "load_date")
 
-    def land(batch: DataFrame, _: str) -> None:
+    def land(batch: DataFrame, name: str) -> None:
         routes = zip((events, quarantine), _route_events(batch))
         writes = [partial(table.append_new, rows, ["event_id"]) for table, rows in routes]
-        run_together(spark, writes)
+        run_together(spark, [*writes, partial(add_loads, events, batch, name)])
+        events.finish_batch(name)
 
     run.for_each_batch(stream, land)
     stored = events.read().unionByName(quarantine.read(), allowMissingColumns=True)
@@ -66,7 +66,7 @@ def stream_category_volume(
 ) -> DataFrame:
     """Keep ``daily_totals``, the number and volume of transactions per day and category, current.
 
-    A batch recounts the days it touches from the landed transactions, so a late row corrects its
+    A batch adds only the transactions that it is the first to bring, so a late row corrects its
     own day and a repeated one changes nothing.
     """
     run = StreamRun(spark, "category_volume", source, output_dir, files_per_batch)
@@ -75,15 +75,18 @@ def stream_category_volume(
         .where((F.col("category") != "") & F.col("tx_date").isNotNull())
         .select("tx_id", "category", "amount", "load_date", F.to_date("tx_date").alias("tx_day"))
     )
-    landed = run.landed_log("transactions", stream.schema, "tx_day")
+    landed = run.landed_log("transactions", with_batch_column(stream.schema), "tx_day")
     totals = run.versioned_table("daily_totals", TOTALS_SCHEMA)
 
-    def recount(batch: DataFrame, name: str) -> None:
-        landed.append_new(batch, ["tx_id"])
-        days = distinct_days(batch, "tx_day")
-        recounted = frequencies.category_volume(landed.read(days), "tx_day")
-        untouched = ~F.col("tx_day").cast("string").isin(days)
-        totals.apply(name, lambda current: current.where(untouched).unionByName(recounted))
+    def add(batch: DataFrame, name: str) -> None:
+        new = land_new(landed, batch, ["tx_id"], name)
+        counted = materialize(frequencies.category_volume(new, "tx_day"))
+        totals.upsert(name, counted, partial(_add_totals, new=counted))
 
-    run.for_each_batch(stream, recount)
+    run.for_each_batch(stream, add)
     return totals.read()
+
+
+def _add_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
+    both = stored.unionByName(new).groupBy("tx_day", "category")
+    return both.agg(F.sum("cnt").alias("cnt"), F.sum("volume").alias("volume"))

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import DEFAULTS, Settings
 from holdfast.functions import rules
 from holdfast.operators import activity
-from holdfast.runtime import materialize, run_together
+from holdfast.plans.incremental import upsert_last_activity
+from holdfast.runtime import materialize
 from holdfast.sources import SourceLike
-from holdfast.sources.schemas import SCHEMAS
+from holdfast.sources.loads import count_loads, on_days
+from holdfast.sources.schemas import LOGS, SCHEMAS
 from holdfast.sources.tables import distinct_days
-from holdfast.streaming.runner import StreamRun
-
-LOGS = ("app_events", "card_transactions")
+from holdfast.streaming.runner import StreamRun, add_loads, land_new, with_batch_column
 
 SPELLS_SCHEMA = "user_id bigint, first_active date, last_active date"
 TRIGGERS_SCHEMA = "user_id bigint, last_active date, trigger_date date, returned_on date"
@@ -47,7 +48,8 @@ def stream_churn_labels(
     table = run.versioned_table("last_activity.parquet", SCHEMAS["last_activity"])
 
     def merge(batch: DataFrame, name: str) -> None:
-        table.apply(name, partial(activity.merge_last_activity, log=batch))
+        add_loads(table, batch, name)
+        upsert_last_activity(table, name, batch)
 
     run.for_each_batch(_activity_stream(run), merge)
     stored = table.read()
@@ -68,8 +70,8 @@ def stream_churn_labels(
     )
 
 
-def _advance_horizon(horizon: DataFrame, log: DataFrame) -> DataFrame:
-    return horizon.union(log.select("load_date")).agg(F.max("load_date").alias("load_date"))
+def _latest(days: Iterable[str]) -> Column:
+    return F.lit(max(days, default=None)).cast("date")
 
 
 def stream_inactivity_triggers(
@@ -83,21 +85,25 @@ def stream_inactivity_triggers(
     """Keep ``triggers`` current: one whenever a user has been silent for ``silence_days``.
 
     Only each user's spells of activity are remembered, not their dates. A late row that bridges a
-    silence joins two spells, which withdraws the trigger between them.
+    silence joins two spells, which withdraws the trigger between them. A batch rewrites only the
+    users it mentions and those whose silence it completes by moving the latest load date on.
     """
     run = StreamRun(spark, "inactivity_triggers", source, output_dir, files_per_batch)
     spells = run.versioned_table("spells", SPELLS_SCHEMA)
-    horizon = run.versioned_table("horizon", "load_date date")
     triggers = run.versioned_table("triggers", TRIGGERS_SCHEMA)
 
     def merge(batch: DataFrame, name: str) -> None:
-        extend = partial(activity.merge_spells, log=batch, silence_days=silence_days)
-        advance = partial(_advance_horizon, log=batch)
-        run_together(
-            spark, [partial(spells.apply, name, extend), partial(horizon.apply, name, advance)]
-        )
-        due = activity.inactivity_triggers(spells.read(), horizon.read().scalar(), silence_days)
-        triggers.apply(name, lambda _: due)
+        earlier = triggers.covered_loads()
+        loads = earlier + count_loads(batch)
+        triggers.expect_loads(name, loads)
+        active = materialize(activity.active_dates(batch).distinct())
+        spells.upsert(name, active, lambda old: activity.merge_spells(old, active, silence_days))
+
+        due_on, horizon = F.date_add("last_active", silence_days), _latest(loads)
+        newly_due = spells.read().where((due_on > _latest(earlier)) & (due_on <= horizon))
+        users = materialize(active.select("user_id").union(newly_due.select("user_id")).distinct())
+        due = activity.inactivity_triggers(spells.read(users), horizon, silence_days)
+        triggers.upsert(name, users, lambda _: due)
 
     run.for_each_batch(_activity_stream(run), merge)
     return triggers.read()
@@ -118,21 +124,25 @@ def stream_friction_alerts(
 ) -> DataFrame:
     """Keep ``alerts`` current: the rolling weeks in which a user met many errors and failures.
 
-    A batch re-examines the weeks that contain one of its days, so a late row can raise an alert or
-    withdraw one.
+    A batch adds its new records to stored daily totals. From those it re-examines only its own
+    users, in the weeks that contain one of its days; a late row can raise an alert or withdraw one.
     """
     run = StreamRun(spark, "friction_alerts", source, output_dir, files_per_batch)
     stream = activity.activity_records(*map(run.stream, LOGS), "load_date")
-    landed = run.landed_log("records", stream.schema, "activity_date")
+    landed = run.landed_log("records", with_batch_column(stream.schema), "activity_date")
+    daily = run.versioned_table("daily", SCHEMAS["daily_activity"], "user_id", "activity_date")
     alerts = run.versioned_table("alerts", ALERTS_SCHEMA)
 
     def re_examine(batch: DataFrame, name: str) -> None:
-        landed.append_new(batch, ["is_event", "record_id"])
-        days = materialize(batch.select("activity_date").distinct())
-        touched = F.col("window_end").cast("string").isin(_days_around(days, 0, 6))
-        daily = activity.daily_totals(landed.read(_days_around(days, -6, 6)))
-        found = activity.friction_weeks(daily, settings.friction_limit).where(touched)
-        alerts.apply(name, lambda current: current.where(~touched).unionByName(found))
+        records = land_new(landed, batch, ["is_event", "record_id"], name)
+        new = materialize(activity.daily_totals(records))
+        daily.upsert(name, new, partial(activity.add_daily_totals, new=new))
+
+        users = new.select("user_id").distinct()
+        touched = on_days("window_end", _days_around(new, 0, 6))
+        nearby = daily.read(users).where(on_days("activity_date", _days_around(new, -6, 6)))
+        found = activity.friction_weeks(nearby, settings.friction_limit).where(touched)
+        alerts.upsert(name, users, lambda current: current.where(~touched).unionByName(found))
 
     run.for_each_batch(stream, re_examine)
     return alerts.read()

@@ -2,13 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from holdfast.sources import LandedLog, Results, SourceLike, VersionedTable, open_source
+from holdfast.sources.loads import count_loads
+from holdfast.sources.tables import BatchedTable, distinct_days
+
+
+def with_batch_column(schema: StructType) -> StructType:
+    """The schema of a landed log that ``land_new`` fills."""
+    return StructType(list(schema)).add("batch", "string")
+
+
+def land_new(log: LandedLog, rows: DataFrame, key: Sequence[str], batch: str) -> DataFrame:
+    """Land a batch and give the records that it was the first to bring, also if it is repeated.
+
+    Parquet's statistics let the read skip the files of all other batches.
+    """
+    log.append_new(rows.withColumn("batch", F.lit(batch)), key)
+    return log.read(distinct_days(rows, log.day_column)).where(F.col("batch") == batch)
+
+
+def add_loads(table: BatchedTable, rows: DataFrame, batch: str) -> None:
+    """Count the rows of a batch among those that a table covers once the batch is finished."""
+    table.expect_loads(batch, table.covered_loads() + count_loads(rows))
 
 
 class StreamRun:
@@ -34,9 +56,9 @@ class StreamRun:
         """A source table as a stream."""
         return self.source.stream(table, self._files_per_batch)
 
-    def versioned_table(self, name: str, schema: StructType | str) -> VersionedTable:
-        """A table of this job that each batch replaces as a whole."""
-        return VersionedTable(self._spark, self._results.reserve(name), schema)
+    def versioned_table(self, name: str, schema: StructType | str, *key: str) -> VersionedTable:
+        """A table of this job that each batch changes exactly once."""
+        return VersionedTable(self._spark, self._results.reserve(name), schema, key)
 
     def landed_log(self, name: str, schema: StructType | str, day_column: str) -> LandedLog:
         """A table of this job that holds each record of a stream once."""
@@ -44,7 +66,8 @@ class StreamRun:
 
     def for_each_batch(self, stream: DataFrame, merge: Callable[[DataFrame, str], None]) -> None:
         """Call ``merge`` with each micro-batch and its name, again if it was interrupted."""
-        self._drain(stream.writeStream.foreachBatch(lambda rows, number: merge(rows, str(number))))
+        writer = stream.writeStream.foreachBatch(lambda rows, number: merge(rows, f"{number:010d}"))
+        self._drain(writer)
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Append the stream to a table exactly once, and return the table."""

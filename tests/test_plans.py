@@ -93,9 +93,9 @@ def test_a_materialized_frame_is_read_from_shared_storage(spark):
     assert "ReliableCheckpointRDD" in lineage and "ParallelCollectionRDD" not in lineage
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+def test_a_session_without_a_shared_folder_uses_its_warehouse(spark, monkeypatch):
+    chosen = []
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert [runtime.shared_folder(spark)] == chosen
+    assert chosen[0].startswith(spark.conf.get("spark.sql.warehouse.dir"))

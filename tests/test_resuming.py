@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
@@ -9,8 +10,10 @@ from holdfast import Settings
 from holdfast.operators import campaigns as campaign_rules
 from holdfast.plans import campaigns, features, incremental, ingest, labelling, scoring
 from holdfast.plans.inputs import Inputs
+from holdfast.runtime import small_frame
 from holdfast.sources import DatedTable, VersionedTable
 from holdfast.sources.schemas import SCHEMAS
+from holdfast.streaming.ingest import stream_event_ingest
 from tests.support import (
     Interrupted,
     assert_same_rows,
@@ -119,6 +122,32 @@ def test_maintained_summaries_spare_other_jobs_the_logs(spark, awkward_source, t
         assert_same_rows(job(spark, without_logs), expected(job.__name__, awkward_source))
 
 
+def test_rows_added_to_merged_loads_and_newer_loads_are_never_lost(spark, tiny_source, tmp_path):
+    tables = read_tables(loaded_through(tiny_source, date(2026, 4, 5), tmp_path / "source"))
+    incomplete = pc.field("load_date").isin([date(2026, 3, 31), date(2026, 4, 5)])
+    for name in ("app_events", "card_transactions"):
+        halves = tables[name].filter(~incomplete), tables[name].filter(incomplete)[::2]
+        tables[name] = pa.concat_tables(halves)
+    earlier, summaries = write_tables(tmp_path / "source", **tables), tmp_path / "summaries"
+    merging = incremental.last_activity_upsert, incremental.daily_activity_refresh
+    for job in (*merging, ingest.transaction_log_cleanup, stream_event_ingest):
+        job(spark, earlier, output_dir=summaries)
+
+    stale = [summaries, summaries / "event_ingest", tiny_source]
+    for job in (
+        labelling.churn_labels,
+        labelling.cohort_retention,
+        features.feature_store_build,
+        features.rolling_activity_trends,
+    ):
+        assert_same_rows(job(spark, stale), expected(job.__name__, tiny_source))
+    for job in merging:
+        resumed = job(spark, tiny_source, output_dir=summaries)
+        assert_same_rows(resumed, expected(job.__name__, tiny_source))
+    files = labelling.churn_labels(spark, stale).inputFiles()
+    assert files and all("last_activity" in file for file in files)
+
+
 def test_slices_are_built_only_where_unfinished_or_asked_for(spark, awkward_source, tmp_path):
     def backfill(source=awkward_source, **options):
         before = data_files(tmp_path)
@@ -175,3 +204,20 @@ def test_a_run_removes_only_its_own_superseded_versions(spark, tmp_path):
 
     assert table.read().count() == 8
     assert sorted(int(path.name[1:9]) for path in tmp_path.glob("v*")) == [2, 3, 6, 7]
+
+
+def test_patches_replace_and_delete_keys_and_expire_once_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.tables.MAX_PATCHES", 2)
+    table, wanted = VersionedTable(spark, tmp_path, "key int, value int"), {}
+    steps = [{1: [1], 2: [1, 2], None: [3]}, {2: [4]}, {1: [], None: [5]}, {1: [6], 2: []}]
+    for batch, step in enumerate([*steps, {3: [7]}, {3: []}, {None: []}]):
+        rows = [(key, value) for key, values in step.items() for value in values]
+        keys = small_frame(spark, [(key,) for key in step], "key int")
+        table.upsert(str(batch), keys, lambda old: small_frame(spark, rows, old.schema))
+
+        wanted |= step
+        stored = VersionedTable(spark, tmp_path).read().collect()
+        assert set(stored) == {(key, value) for key, values in wanted.items() for value in values}
+        assert len(stored) == sum(map(len, wanted.values()))
+    kept = sorted((int(path.name[1:9]), path.name[0]) for path in tmp_path.glob("[vp]*"))
+    assert kept == [(3, "v"), (4, "p"), (5, "p"), (6, "v")]

@@ -1,7 +1,7 @@
 """Reading tables from folders, catalogs and databases, and the CSV round trip."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import product
 
@@ -104,6 +104,14 @@ def test_a_database_is_read_in_parallel_with_filters_pushed_down(spark, tiny_sou
     counted = database.native_query('SELECT COUNT(*) AS n FROM "user_products"')
     assert counted.first()[0] == products.count()
 
+    sql = """SELECT COUNT(*) AS "at :min_age" FROM "app_users"
+        WHERE "age" BETWEEN :min_age AND :max_age AND :name = 'o''hara' AND :day < CURRENT_DATE"""
+    values = {"name": "o'hara", "day": date(2020, 1, 1)}
+    adults = ingest.source_query_extract(
+        spark, [database], sql=sql, parameters=values, in_database=True
+    )
+    assert adults.first().asDict() == {"at :min_age": extract.count()}
+
 
 def test_csv_keeps_awkward_text_and_exact_values(spark, tmp_path):
     time = datetime(2026, 3, 8, 2, 30, 0, 123456)

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,10 +12,12 @@ from holdfast.streaming import ingest, monitoring, scoring
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    data_files,
     expected,
     interrupt,
     interrupt_commit,
     read_tables,
+    records,
     write_tables,
 )
 
@@ -149,3 +152,30 @@ def test_late_rows_withdraw_only_the_alerts_of_their_weeks(spark, tmp_path):
     assert alerts() == [10, 11, 12, 13, 14, 15, 16]
     feed.deliver("app_events", events(6, 7))
     assert alerts() == [13, 14, 15, 16]
+
+
+@pytest.mark.parametrize("job", MERGING_JOBS)
+def test_a_small_late_batch_reads_no_history_and_writes_only_its_own_keys(
+    spark, tiny_source, tmp_path, job
+):
+    tables, output = read_tables(tiny_source), tmp_path / "output"
+    feed = Feed(tmp_path / "source", **tables)
+    for name in ("app_events", "card_transactions"):
+        tables[name] = tables[name].filter(pc.field("load_date") > date(2026, 5, 1))
+        feed.deliver(name, tables[name])
+    job(spark, feed.source, output_dir=output)
+    # Totals that were counted again from the landed records would now come out too low.
+    for landed in output.glob("*/*/*=*/part-*"):
+        landed.unlink()
+    before = data_files(output)
+
+    usable = tables["card_transactions"].drop_null().filter(pc.field("category") == "purchase")
+    late = records(usable)[0] | {"tx_id": -1, "status": "failed", "load_date": date(2026, 5, 12)}
+    feed.deliver("card_transactions", arrow_table("card_transactions", [late]))
+    feed.deliver("feature_store", tables["feature_store"])
+    result = job(spark, feed.source, output_dir=output)
+
+    assert_same_rows(result, expected(job.__name__, feed.source))
+    written = [records(pq.read_table(output / file)) for file in data_files(output) - before]
+    keys = {row.get("user_id", late["user_id"]) for rows in written for row in rows}
+    assert keys == {late["user_id"]} and sum(map(len, written)) < 30
