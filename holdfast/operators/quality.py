@@ -170,7 +170,7 @@ def join_fanout(base_counts: DataFrame, lookups: Iterable[str]) -> DataFrame:
     """How far left-joining the raw lookups in turn would multiply the base users.
 
     ``base_counts`` has each base user's number of rows per lookup, so the joins are never run.
-    ``raw_rows`` is null if it exceeds a 64-bit integer.
+    ``raw_rows`` is a decimal, as one busy account can take it beyond any 64-bit integer.
     """
     lookups = list(lookups)
     copies = accumulate(
@@ -185,7 +185,7 @@ def join_fanout(base_counts: DataFrame, lookups: Iterable[str]) -> DataFrame:
             F.count("*").alias("base_users"),
             F.count_if(F.col(lookup) > 0).alias("matched_users"),
             F.count_if(F.col(lookup) > 1).alias("multiplied_users"),
-            raw_rows.try_cast("long").alias("raw_rows"),
+            raw_rows.cast("decimal(38,0)").alias("raw_rows"),
             (raw_rows == F.count("*")).alias("guard_passes"),
         )
 

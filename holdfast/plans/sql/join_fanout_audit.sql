@@ -13,6 +13,7 @@ WITH lookups (step, lookup) AS (
 )
 SELECT step, lookup, count(n) AS base_users,
        count(*) FILTER (n > 0) AS matched_users, count(*) FILTER (n > 1) AS multiplied_users,
-       coalesce(sum(copies), 0)::BIGINT AS raw_rows, raw_rows = base_users AS guard_passes
+       coalesce(sum(copies), 0)::DECIMAL(38, 0) AS raw_rows,
+       raw_rows = base_users AS guard_passes
 FROM lookups LEFT JOIN matches USING (step)
 GROUP BY step, lookup
