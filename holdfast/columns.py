@@ -58,20 +58,21 @@ CROSS_SELL_PRODUCTS = ("flights", "tickets", "groceries", "media")
 PRODUCT_FLAGS = tuple(f"has_{product}_7d" for product in CROSS_SELL_PRODUCTS)
 
 # The scored-user file that reports and campaign tools take.
-SCORED_USER_COLUMNS = (
-    "user_id",
-    "age",
-    "gender",
-    "acq_channel",
-    "churn_prob",
-    "pltv_predicted",
-    "uplift_segment",
-    "error_evt_rate",
-    "failed_tx_rate",
-    "tx_trend",
-    "product_depth",
-    "churn_label",
-    "proxy_ltv_90d",
-    "tx_cnt_7d",
-    "evt_cnt_7d",
-)
+SCORED_USER_TYPES = {
+    "user_id": "bigint",
+    "age": "int",
+    "gender": "string",
+    "acq_channel": "string",
+    "churn_prob": "double",
+    "pltv_predicted": "double",
+    "uplift_segment": "string",
+    "error_evt_rate": "double",
+    "failed_tx_rate": "double",
+    "tx_trend": "double",
+    "product_depth": "int",
+    "churn_label": "int",
+    "proxy_ltv_90d": "double",
+    "tx_cnt_7d": "bigint",
+    "evt_cnt_7d": "bigint",
+}
+SCORED_USER_COLUMNS = tuple(SCORED_USER_TYPES)

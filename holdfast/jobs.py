@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame
 from holdfast.plans import (
     campaigns,
     evaluation,
+    experiments,
     exploration,
     features,
     incremental,
     ingest,
     labelling,
     profiling,
+    reporting,
     scoring,
     segmentation,
     training,
+    weekly,
 )
 from holdfast.streaming import ingest as stream_ingest
 from holdfast.streaming import monitoring as stream_monitoring
@@ -37,7 +40,10 @@ _MODULES = (
     scoring,
     evaluation,
     segmentation,
+    reporting,
     campaigns,
+    weekly,
+    experiments,
     exploration,
     stream_ingest,
     stream_monitoring,

@@ -8,31 +8,53 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import flag, random_order
+from holdfast.functions.values import flag, random_order, translate
+from holdfast.operators.ordering import rank_rows
 from holdfast.policy import SEGMENTS
 
 OFFER = "offer"
 CONTROL = "control"
 
 
-def assign_arms(users: DataFrame, control_share: float, seed: int) -> DataFrame:
-    """Add ``arm``, 'offer' or 'control'. It depends on the user and the seed alone.
+def assign_arms(users: DataFrame, seed: int) -> DataFrame:
+    """Add ``arm``: 'offer' for a random half of each ``segment``, rounded down, else 'control'.
 
-    A user therefore stays in their arm when the population or their segment changes.
+    The draw depends on the users and the seed alone, not on row order or cluster size.
     """
-    uniform = random_order("user_id", seed, "experiment") / 2.0**64 + 0.5
-    return users.withColumn("arm", F.when(uniform < control_share, CONTROL).otherwise(OFFER))
+    ranked = rank_rows(users, [random_order("user_id", seed, "experiment"), "user_id"], "segment")
+    offers = translate(F.col("segment"), {name: size // 2 for name, size in ranked.sizes.items()})
+    arm = F.when(F.col("rank") <= offers, OFFER).otherwise(CONTROL)
+    return ranked.rows.withColumn("arm", arm).drop("rank")
 
 
-def observe_churn(enrolled: DataFrame, active: DataFrame, start: date, end: date) -> DataFrame:
-    """Add ``churned``: 1 for a user not active on any day after ``start`` through ``end``."""
-    day = F.col("activity_date")
-    seen = active.where((day > start) & (day <= end)).select("user_id").distinct()
-    return (
-        enrolled.join(seen.withColumn("seen", F.lit(True)), "user_id", "left")
-        .withColumn("churned", flag(F.col("seen").isNull()))
-        .drop("seen")
+def first_offers(offers: DataFrame, after: date) -> DataFrame:
+    """Each user's ``arm`` and ``sent_on`` by their earliest record after a day, then lowest id.
+
+    Records without a user or a date, or whose arm is not exactly one of the two, do not count.
+    """
+    real = F.col("user_id").isNotNull() & (F.col("sent_on") > after)
+    first = F.min(F.struct("sent_on", "offer_id", "arm")).alias("first")
+    users = offers.where(real & F.col("arm").isin(OFFER, CONTROL)).groupBy("user_id").agg(first)
+    return users.select("user_id", "first.arm", "first.sent_on")
+
+
+def observe_churn(
+    participants: DataFrame, activity: DataFrame, followup_days: int, settled: Column
+) -> DataFrame:
+    """Add ``churned``: 1 if not active from ``sent_on`` through ``followup_days`` later.
+
+    It is null unless ``settled``. Activity is first reduced to days, which bounds a user's rows.
+    """
+    days = activity.select("user_id", F.to_date("activity_time").alias("day")).dropna().distinct()
+    stayed = (
+        days.join(participants, "user_id")
+        .where(F.datediff("day", "sent_on").between(0, followup_days))
+        .groupBy("user_id")
+        .agg(F.lit(True).alias("stayed"))
     )
+    churned = F.when(settled, flag(F.col("stayed").isNull()))
+    observed = participants.join(stayed, "user_id", "left")
+    return observed.withColumn("churned", churned).drop("stayed")
 
 
 def measure_uplift(outcomes: DataFrame, confidence: float = 0.95) -> DataFrame:
@@ -41,7 +63,7 @@ def measure_uplift(outcomes: DataFrame, confidence: float = 0.95) -> DataFrame:
     The interval is Agresti and Caffo's, which adds one churned and one retained user to each arm
     and so stays sound for small segments. ``confidence`` holds for all action segments together;
     separate intervals would report a chance effect in one experiment out of four or five. With an
-    empty arm there is no estimate.
+    empty arm there is no estimate. Users whose outcome is still null are only counted.
     """
     z = NormalDist().inv_cdf(1 - (1 - confidence) / (2 * len(SEGMENTS)))
 
@@ -61,10 +83,11 @@ def measure_uplift(outcomes: DataFrame, confidence: float = 0.95) -> DataFrame:
     (offer_rate, offer_variance), (control_rate, control_variance) = map(adjusted, (OFFER, CONTROL))
     uplift = F.col("control_churn_rate") - F.col("offer_churn_rate")
     centre = F.when(uplift.isNotNull(), control_rate - offer_rate)
+    pending = F.count_if(F.col("churned").isNull()).alias("pending_users")
     margin = z * F.sqrt(offer_variance + control_variance)
     return (
         outcomes.groupBy("segment")
-        .agg(*arm_figures(OFFER), *arm_figures(CONTROL))
+        .agg(*arm_figures(OFFER), *arm_figures(CONTROL), pending)
         .withColumns(
             {
                 "uplift": uplift,

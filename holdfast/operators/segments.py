@@ -146,6 +146,25 @@ def segment_value(segmented: DataFrame) -> DataFrame:
     return _per_segment(segmented, F.sum("pltv_predicted"), "total_pltv")
 
 
+def segment_figures(segmented: DataFrame) -> DataFrame:
+    """Users, share, value and mean risk of each of the five segments, empty or not, and the cut."""
+
+    def figures(name: str) -> Column:
+        inside = F.col("uplift_segment") == name
+        value = F.sum(F.when(inside, F.col("pltv_predicted")))
+        return F.struct(
+            F.lit(name).alias("segment"),
+            F.count_if(inside).alias("users"),
+            F.try_divide(F.count_if(inside), F.count("*")).alias("share"),
+            F.coalesce(value, F.lit(0.0)).alias("total_pltv"),
+            F.avg(F.when(inside, F.col("churn_prob"))).alias("avg_churn_prob"),
+            F.max("value_cut").alias("value_cut"),
+        )
+
+    each = F.array(*map(figures, policy.SEGMENTS)).alias("segments")
+    return segmented.agg(each).select(F.inline("segments"))
+
+
 def segment_kpis(segmented: DataFrame) -> DataFrame:
     """The headline row. ``lost`` counts both low-value segments, on which no budget is spent."""
     segment, users = F.col("uplift_segment"), F.count("*")

@@ -1,27 +1,22 @@
-"""What the retention team acts on: target lists, schedules, budgets and experiments."""
+"""What the retention team acts on: target lists, schedules, budgets and the contact list."""
 
 from __future__ import annotations
 
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import SCORED_USER_COLUMNS
 from holdfast.config import DEFAULTS, Settings
-from holdfast.operators import campaigns, experiments, insights, lookups, model_features, segments
+from holdfast.operators import campaigns, insights, lookups, model_features, segments
 from holdfast.plans import outputs
 from holdfast.plans.inputs import Inputs
-from holdfast.policy import RETENTION_POLICY, SLEEPING_DOGS
+from holdfast.policy import POLICY_SEGMENTS, SLEEPING_DOGS
 from holdfast.runtime import materialize
-from holdfast.sources import Results, SourceLike, VersionedTable
+from holdfast.sources import Results, SourceLike
 
 # A target list is one file, and its users are broadcast; whole segments go by the full export.
 MAX_LIST_SIZE = 100_000
 
-CONTACTS_SCHEMA = "user_id bigint, segment string"
-
 
 def retention_strategies(
     spark: SparkSession,
@@ -59,20 +54,12 @@ def campaign_list_export(
     if size > MAX_LIST_SIZE:
         raise ValueError(f"A target list holds at most {MAX_LIST_SIZE:,} users")
     inputs = Inputs(spark, source, settings)
-    names = [strategy.segment for strategy in RETENTION_POLICY]
     segmented = inputs.segmented_users().select(
         "user_id", "churn_prob", "pltv_predicted", "uplift_segment"
     )
-    targets = materialize(campaigns.top_users(segmented, names, size))
+    targets = materialize(campaigns.top_users(segmented, POLICY_SEGMENTS, size))
     lists = materialize(_with_profiles(inputs, targets).select(*SCORED_USER_COLUMNS, "rank"))
-
-    def list_file(name: str) -> DataFrame:
-        members = lists.where(F.col("uplift_segment") == name).coalesce(1)
-        in_order = members.sortWithinPartitions("rank").drop("rank")
-        return in_order.withColumn("segment_live", F.col("uplift_segment"))
-
-    files = {f"{name.lower()}_users.csv": list_file(name) for name in names}
-    Results(spark, output_dir).write_reports(files)
+    Results(spark, output_dir).write_reports(outputs.target_lists(lists))
     sizes = segments.segment_counts(segmented)
     return lists.join(F.broadcast(sizes), F.col("uplift_segment") == F.col("segment")).select(
         "segment",
@@ -145,44 +132,15 @@ def crm_segment_sync(
 ) -> DataFrame:
     """Send the campaign system only what changed in its contact list since the previous run.
 
-    Exports the changes under ``contact_changes`` and applies them to the stored ``contact_list``,
-    which is first set to the previous run's list unless that run was synchronised too.
-    """
-    results, run = Results(spark, output_dir), str(settings.reference_date)
-    old, new = map(campaigns.contact_list, Inputs(spark, source, settings).last_two_runs())
-    changes = results.write_export(campaigns.contact_changes(old, new), f"contact_changes/{run}")
-    contacts = VersionedTable(spark, results.reserve("contact_list"), CONTACTS_SCHEMA)
-    contacts.apply(str(settings.previous_run_date), lambda _: old)
-    contacts.apply(run, partial(campaigns.apply_contact_changes, changes=changes))
-    return changes
-
-
-def offer_uplift_experiment(
-    spark: SparkSession,
-    source: SourceLike,
-    *,
-    output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    enrolled_on: date | None = None,
-    control_share: float = 0.5,
-) -> DataFrame:
-    """Measure per segment how much less users churn when they are made an offer.
-
-    The users of the scoring run ``enrolled_on`` (by default the first) are split at random into an
-    offer and a control arm, stored as ``experiment_arms`` for the campaign system. A user has
-    churned if not active after that day, up to the reference date. As long as no offers have gone
-    out, this is an A/A test: its intervals show how small an effect the experiment can detect.
+    Exports the changes under ``contact_changes`` and applies them to the stored ``contact_list``.
+    They are measured against that list; only an empty store is first filled from the scores of the
+    previous run.
     """
     inputs = Inputs(spark, source, settings)
-    if enrolled_on is None:
-        ((first_run,),) = inputs.scoring_runs().agg(F.min("run_date")).collect()
-        enrolled_on = first_run or settings.reference_date
-    enrolled = inputs.segmented_users(run_date=enrolled_on).select(
-        "user_id", F.col("uplift_segment").alias("segment")
-    )
-    arms = Results(spark, output_dir).write_table(
-        experiments.assign_arms(enrolled, control_share, settings.seed), "experiment_arms"
-    )
-    active = inputs.active_dates()
-    outcomes = experiments.observe_churn(arms, active, enrolled_on, settings.reference_date)
-    return experiments.measure_uplift(outcomes)
+    contacts = outputs.ContactList(Results(spark, output_dir))
+    if contacts.table.batches():
+        current = inputs.segmented_users()
+    else:
+        previous, current = inputs.last_two_runs()
+        contacts.synchronise(settings.previous_run_date, campaigns.contact_list(previous))
+    return contacts.synchronise(settings.reference_date, campaigns.contact_list(current))

@@ -43,3 +43,5 @@ RETENTION_POLICY = (
     Strategy(SLEEPING_DOGS, "Do not contact", "None", "N/A", "ZERO", may_contact=False),
     Strategy(LOST_CAUSES, "Send an exit survey only", "Email", "Day 45+", "MINIMAL", idle_days=45),
 )
+POLICY_SEGMENTS = tuple(strategy.segment for strategy in RETENTION_POLICY)
+CONTACTABLE_SEGMENTS = tuple(each.segment for each in RETENTION_POLICY if each.may_contact)

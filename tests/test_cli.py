@@ -1,6 +1,9 @@
 """The command line."""
 
+import re
+import shlex
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -53,3 +56,16 @@ def test_a_bad_setting_is_reported_before_any_work(capsys, setting):
     with pytest.raises(SystemExit):
         cli.main(["run", "action_segments", "--source", "nowhere", "--set", setting])
     assert setting.split("=")[0] in capsys.readouterr().err
+
+
+def test_the_commands_in_the_readme(spark, tiny_source, tmp_path):
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    for command in re.findall("^python -m holdfast (.*)", readme.replace("\\\n", ""), re.MULTILINE):
+        placed = command.replace("/data/bank", tiny_source).replace("/data/churn", str(tmp_path))
+        cli.main(shlex.split(placed))
+
+    quality = read_report(tmp_path / "overview" / "model_quality.csv")
+    assert quality == read_report(tmp_path / "model" / "metrics.csv")
+    changes = spark.read.parquet(str(tmp_path / "live" / "results" / "crm_segment_sync"))
+    assert "update" in {row.operation for row in changes.collect()}
+    assert read_report(tmp_path / "report" / "risk-55-value-70" / "overview.csv")[0]["f1"]

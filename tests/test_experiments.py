@@ -1,28 +1,33 @@
-"""The offer experiment finds a planted effect, and none where there is none."""
+"""Users are randomised once, and the experiment finds a planted effect but no other."""
 
+from collections import Counter
 from datetime import date, datetime
 
+import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators import experiments
-from holdfast.plans import campaigns
+from holdfast.plans.experiments import offer_enrolment, offer_uplift_experiment
 from holdfast.runtime import small_frame
-from tests.support import write_tables
+from tests.support import assert_same_rows, expected, read_tables, records, write_tables
 
 
 def test_a_planted_effect_is_recovered(spark):
-    segment = F.when(F.col("id") < 10_000, "responsive").otherwise("indifferent")
+    segment = F.when(F.col("id") < 10_001, "responsive").otherwise("indifferent")
     users = spark.range(20_000).select(F.col("id").alias("user_id"), segment.alias("segment"))
     helped = (F.col("segment") == "responsive") & (F.col("arm") == "offer")
     churned = (F.col("user_id") % 100 < F.when(helped, 30).otherwise(40)).cast("int")
-    outcomes = experiments.assign_arms(users, 0.25, seed=42).withColumn("churned", churned)
+    outcomes = experiments.assign_arms(users, seed=42).withColumn("churned", churned)
 
     indifferent, responsive = sorted(experiments.measure_uplift(outcomes).collect())
 
-    assert responsive.control_users == pytest.approx(2500, abs=150)
+    assert (responsive.offer_users, responsive.control_users) == (5000, 5001)
     assert responsive.is_significant and responsive.uplift_low < 0.1 < responsive.uplift_high
     assert not indifferent.is_significant and indifferent.uplift_low < 0 < indifferent.uplift_high
+    offered = outcomes.where("arm = 'offer'").toPandas().user_id
+    assert np.bincount(offered // 2000) == pytest.approx(1000, abs=80)
 
 
 def test_an_empty_arm_gives_no_estimate(spark):
@@ -31,24 +36,91 @@ def test_an_empty_arm_gives_no_estimate(spark):
     assert (found.uplift, found.uplift_low, found.is_significant) == (None, None, False)
 
 
-def test_only_activity_after_enrolment_counts_as_staying(spark, tmp_path):
-    last_seen = [datetime(2026, 4, 21, 23), datetime(2026, 4, 22), datetime(2026, 5, 13), None]
-    users = [{"user_id": user_id} for user_id in range(5)]
-    source = write_tables(
-        tmp_path,
-        feature_store=users,
-        risk_scores=[user | {"run_date": date(2026, 4, 21), "churn_prob": 0.9} for user in users],
-        app_events=[user | {"event_timestamp": time} for user, time in zip(users, last_seen)] * 2,
-    )
+def test_users_are_enrolled_once_by_their_first_eligible_run(spark, awkward_source, tmp_path):
+    together = offer_enrolment(spark, awkward_source)
+    first = {}
+    for row in records(expected("segments_by_setting", awkward_source).sort_by("run_date")):
+        contactable = row["segment"] in ("Persuadables", "Sure Things", "Lost Causes")
+        if contactable and (row["risk_pct"], row["percentile"]) == (40, 50):
+            first.setdefault(row["user_id"], (row["run_date"], row["segment"], row["churn_prob"]))
+    rows = together.collect()
+    assert {row.user_id: tuple(row[1:4]) for row in rows} == first and len(rows) == len(first)
+    offers = Counter(row[1:3] for row in rows if row.arm == "offer")
+    assert all(offers[group] == n // 2 for group, n in Counter(row[1:3] for row in rows).items())
 
-    (found,) = campaigns.offer_uplift_experiment(spark, source, output_dir=tmp_path).collect()
+    tables = read_tables(awkward_source)
+    early = tables["risk_scores"].filter(pc.field("run_date") < date(2026, 5, 12))[::-1]
+    stopped = write_tables(tmp_path / "early", **tables | {"risk_scores": early})
+    revalued = write_tables(tmp_path / "revalued", **tables | {"pltv_predictions": []})
+    for source in (stopped, awkward_source, revalued):
+        singly = offer_enrolment(spark, source, output_dir=tmp_path)
+    assert_same_rows(singly, together)
 
-    assert found.offer_users + found.control_users == 5
-    assert found.offer_churned + found.control_churned == 4
-    assert spark.read.parquet(str(tmp_path / "experiment_arms")).count() == 5
 
+def scored(count, **features):
+    users = [{"user_id": user_id} for user_id in range(count)]
+    score = {"run_date": date(2026, 5, 12), "churn_prob": 0.9}
+    return {
+        "feature_store": [user | features for user in users],
+        "risk_scores": [user | score for user in users],
+    }
 
-def test_without_offers_the_arms_churn_alike(spark, large_source):
-    segments = campaigns.offer_uplift_experiment(spark, large_source).collect()
-    assert len(segments) == 5
-    assert not any(row.is_significant for row in segments)
+
+def test_sleeping_dogs_are_enrolled_only_by_name(spark, tmp_path):
+    counts = dict.fromkeys(("evt_cnt_7d", "error_evt_7d", "tx_cnt_7d", "failed_tx_7d"), 5)
+    source = write_tables(tmp_path, **scored(3, **counts))
+    assert offer_enrolment(spark, source).isEmpty()
+    assert offer_enrolment(spark, source, eligible=["Sleeping Dogs"]).count() == 3
+
+
+def experiment(last_load):
+    offers = [
+        (0, "control", date(2026, 5, 12)),
+        (0, "control", date(2026, 5, 20)),
+        (0, "offer", date(2026, 5, 13)),
+        (0, "control", date(2026, 5, 13)),
+        (1, "offer", date(2026, 5, 13)),
+        (2, "control", date(2026, 5, 14)),
+        (3, "control", date(2026, 5, 14)),
+        (4, "offer", date(2026, 5, 15)),
+        (5, "Offer", date(2026, 5, 13)),
+        (None, "offer", date(2026, 5, 13)),
+    ]
+    seen = [datetime(2026, 6, 12, 23), datetime(2026, 6, 13), datetime(2026, 5, 13), None]
+    return {
+        "retention_offers": [
+            {"offer_id": number, "user_id": user_id, "arm": arm, "sent_on": day}
+            for number, (user_id, arm, day) in enumerate(offers)
+        ]
+        * 2,
+        "followup_activity": [
+            {"user_id": user_id, "activity_time": time, "load_date": last_load}
+            for user_id, time in enumerate(seen)
+        ]
+        * 2,
+    }
+
+
+def test_each_user_is_followed_from_their_first_offer_and_never_moves(spark, tmp_path):
+    tables = scored(6) | experiment(date(2026, 6, 16))
+    source = write_tables(tmp_path / "first", **tables)
+
+    (found,) = offer_uplift_experiment(spark, source, output_dir=tmp_path).collect()
+
+    assert found[:8] == ("Persuadables", 2, 1, 0.5, 2, 2, 1.0, 1)
+    assert (found.uplift, found.followup_days) == (0.5, 30)
+    tables["risk_scores"] = [row | {"churn_prob": 0.1} for row in tables["risk_scores"]]
+    tables["retention_offers"] = [row | {"arm": "offer"} for row in tables["retention_offers"][:8]]
+    changed = write_tables(tmp_path / "changed", **tables)
+    assert offer_uplift_experiment(spark, changed, output_dir=tmp_path).collect() == [found]
+
+
+def test_an_unsettled_follow_up_is_refused(spark, tmp_path):
+    source = write_tables(tmp_path, **scored(6) | experiment(date(2026, 6, 14)))
+    with pytest.raises(ValueError, match="No 30-day follow-up is settled"):
+        offer_uplift_experiment(spark, source)
+
+
+def test_the_sample_offers_help_the_users_worth_retaining(spark, large_source):
+    found = {row.segment: row for row in offer_uplift_experiment(spark, large_source).collect()}
+    assert found["Persuadables"].is_significant and found["Persuadables"].uplift > 0
