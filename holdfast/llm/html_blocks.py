@@ -77,6 +77,8 @@ MARKUP = re.compile(
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Names that describe a state or a topic rather than a part, and generated ones.
+IDLE_NAME = re.compile(r"(?<![\w-])(?:(?:has|with|no|tag|category)-|[a-z_]*+[0-9]++[a-z])[\w-]*+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SKIPPED_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in SKIPPED_TAGS}
@@ -112,6 +114,7 @@ class Page:
     def __init__(self, html: str):
         self.root = self._innermost = Element("", None)
         self.blocks: list[Block] = []
+        self.articles = 0
         self._open, self._pieces = Counter(), []
         self._in_link, self._link_characters = False, 0
         position, never_closed = 0, set()
@@ -149,6 +152,7 @@ class Page:
                 self._add_text(" ")
             return
         self._in_link |= tag == "a"
+        self.articles += tag == "article"
         part, hidden = _read_attributes(attributes) if attributes else (0, False)
         if tag in TAG_BITS:
             while self._innermost.tag == "p" or self._innermost.tag in IMPLIED_ENDS.get(tag, ()):
@@ -196,7 +200,7 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     for name, value in ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            for word in NAME_WORD.findall(value):
+            for word in NAME_WORD.findall(IDLE_NAME.sub("", value)):
                 part |= WORD_BITS.get(word.lower(), 0)
         elif name == "hidden" or (name == "style" and INVISIBLE_STYLE.search(value)):
             hidden = True

@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable, Sequence
 from html import escape
+from itertools import compress
 
 from holdfast.llm.html_blocks import PART_BITS, PART_WORDS, TAG_BITS, Page
 
@@ -41,11 +42,17 @@ LabelledPage = tuple[Page, list[bool]]
 
 
 def declared_labels(page: Page) -> list[bool]:
-    """Which blocks lie in a declared article and in no other part, or are its headline."""
-    article, parts = PART_BITS["article"], sum(PART_BITS.values())
-    headline = article | TAG_BITS["h1"]
+    """Which blocks lie in the page's article element and in no other part, or are its headline.
+
+    A page with several such elements, or with a block of links in it, is no clear example, and
+    none of its blocks is marked.
+    """
+    article, headline = TAG_BITS["article"], TAG_BITS["h1"]
+    parts = sum(PART_BITS.values()) - PART_BITS["article"]
     paths = [block.element.path for block in page.blocks]
-    return [path & parts == article or path & headline == headline for path in paths]
+    labels = [bool(path & article and (path & headline or not path & parts)) for path in paths]
+    has_links = any(block.link_share > 0.5 for block in compress(page.blocks, labels))
+    return labels if page.articles == 1 and not has_links else [False] * len(labels)
 
 
 def made_up_page(words: Sequence[str], rng: random.Random) -> LabelledPage:
@@ -226,7 +233,7 @@ class _Layout:
         """A box round the article and its neighbours, whose name may mislead."""
         if self.style == "semantic" and self.chance(0.6):
             return f"<main>{inner}</main>"
-        name = self.rng.choice(("", "", "content", "content with-sidebar")) * (self.style != "bare")
+        name = self.rng.choice(("", "", "content", "content-sidebar")) * (self.style != "bare")
         return f'<div class="{name}">{inner}</div>'
 
     def links(self, longest: int = 3) -> str:

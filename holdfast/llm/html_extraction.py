@@ -28,8 +28,8 @@ def fit_block_labeller(
     html_column: str = "html",
     sample_pages: int = 200,
     max_page_bytes: int = 1 << 18,
-    made_up_pages: int = 1500,
-    updates: int = 250,
+    made_up_pages: int = 2500,
+    updates: int = 400,
     seed: int = 42,
 ) -> BiLstm:
     """Train a labeller on a sample of the pages and on layouts made up from their words.

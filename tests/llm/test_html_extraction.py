@@ -21,11 +21,11 @@ LAYOUTS = {
         <section id="comments"><article><p>DROP90</p></article><article><p>DROP70</article>
         </section></main><footer><p>DROP30</footer>""",
     "named": """<body class="has-sidebar"><div id="cookieBar">DROP25<button>DROP1</button></div>
-        <div class="top-menu">LINKS</div><div id="wrapper"><div class="entry-content">
+        <div class="top-menu">LINKS</div><div id="wrapper"><div class="entry tag-ads">
         <h2>KEEP5</h2><div>KEEP40</div><div class="ad-slot"><p>DROP30</p></div><div>KEEP70</div>
         <form><label>DROP6</label></form></div><div class="comment"><p>DROP80</p></div>
         <div class="sidebar"><p>DROP60</p></div></div><div class="site-footer">DROP12</div>""",
-    "meaningless names": """<div class="x1">LINKS</div><div class="k9">DROP12</div><div class="q2">
+    "meaningless names": """<div class="x1">LINKS</div><div id="k9">DROP12</div><div class="e3ad">
         <h1>KEEP7</h1><p>KEEP80</p><p>KEEP2</p><p>KEEP50</p></div><div class="z3"><h3>DROP2</h3>
         <div><div>DROP2</div><p>DROP40</p></div><div><div>DROP2</div><p>DROP55</p></div></div>
         <div class="w7">DROP14 LINKS</div>""",
