@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That id is its ``root``; a root has no row of its own. Loops, repeats and null ends are
     ignored. The number of steps grows with the logarithm of a component's length. Every step
-    is a pre-aggregated minimum and a join that Spark can split, so a hub is no hot spot.
+    joins with a stored minimum, a join that Spark can split, so a hub is no hot spot.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
         if _are_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(materialize(_large_star(edges)))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -39,13 +39,13 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node around it."""
     smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return edges.join(smallest, "root", "left").select(
+    return edges.join(materialize(smallest), "root", "left").select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    smallest = materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root"))

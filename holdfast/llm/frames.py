@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from holdfast.runtime import new_folder
 
-# Rows of a few numbers each, so some tens of megabytes.
-MAX_BROADCAST_ROWS = 1_000_000
 HASH_RANGE = 1 << 52
 
 
@@ -23,14 +21,6 @@ def store(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Mark stored rows of fixed width for broadcast if a count shows that they are few.
-
-    Otherwise the join that follows shuffles both sides, with the same result.
-    """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
-
-
 def unused_name(frame: DataFrame, name: str) -> str:
     """``name``, with as many leading underscores as keep it apart from the frame's columns."""
     taken = {column.lower() for column in frame.columns}

@@ -5,11 +5,12 @@
 3. With the true list lengths known, each set gives up its longest lists as far as its spare tests
    allow. Any similar pair still shares a list that remains.
 4. Each document is compared with the first document of its best list, which joins most groups.
-5. Where a list still spans several groups, the documents outside its largest group are compared
-   with all its other members. Hence no link is lost.
+5. Where a list still spans several groups, all its members are compared with those that kept it,
+   or with those outside its largest group if they are fewer. Either way no link is lost.
 
 No step makes a row for each pair. Texts meet in tiles of bounded size, so a huge group is spread
-over many tasks, and a tile reports only which groups it joins.
+over many tasks, and a tile reports only which groups it joins. Totals are stored before they are
+joined back, because Spark splits a hot key only in a join that follows no aggregation.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components
-from holdfast.llm.frames import broadcast_if_small, store
+from holdfast.llm.frames import store
 from holdfast.llm.segments import Partition
 from holdfast.llm.shingles import Similarity, hashed_sets, merge_similar
 from holdfast.llm.tasks import Shared, slices
-from holdfast.runtime import materialize
+from holdfast.runtime import broadcast_if_small, materialize
 
 # The cost estimate is a table of fixed size that holds the commonest signatures.
 COST_SLOTS = 1 << 22
@@ -107,8 +108,9 @@ def drop_near_copies(
         ids = broadcast_if_small(ids.select(F.col(id_column).alias("id")))
         return docs.join(ids, docs[id_column] == ids["id"], how)
 
+    row = F.struct("*")
     repeated = select(special.where("stays"), "semi").groupBy(id_column, text_column)
-    once = repeated.agg(F.min(F.struct("*")).alias("row")).select("row.*")
+    once = repeated.agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")
     return select(special, "anti").union(once)
 
 
@@ -188,7 +190,7 @@ def _shared_entries(entries: DataFrame) -> DataFrame:
 def _probed_lists(entries: DataFrame) -> DataFrame:
     """The members of the lists that some set cannot give up; lists of equal members are one."""
     entries = entries.withColumns(_entry_fields())
-    lists = (
+    lists = store(
         entries.groupBy("signature")
         .agg(
             F.min("doc_id").alias("leader"),
@@ -208,8 +210,8 @@ def _probed_lists(entries: DataFrame) -> DataFrame:
         .withColumn("probes", (F.col("stake") > 0) & ~given_up)
         .select("list_id", "doc_id", "leader", "stake", "probes")
     )
-    probed = members.where("probes").select("list_id").distinct()
-    return materialize(members.join(probed, "list_id").drop("probes"))
+    probed = store(members.where("probes").select("list_id").distinct())
+    return materialize(members.join(probed, "list_id"))
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
@@ -227,22 +229,22 @@ def _around_leaders(members: DataFrame) -> DataFrame:
 
 def _around_largest_groups(members: DataFrame) -> DataFrame:
     """Gather the members of each list that spans several groups round the largest of them."""
-    weights = members.groupBy("component_id").agg((-F.count("*")).alias("weight"))
-    unsettled = (
-        members.select("list_id", "component_id")
-        .join(weights, "component_id")
+    unsettled = store(
+        members.groupBy("list_id", "component_id")
+        .agg(F.count("*").alias("size"), F.count_if("probes").alias("probing"))
         .groupBy("list_id")
         .agg(
-            F.min_by("component_id", F.struct("weight", "component_id")).alias("anchor"),
-            (F.min("component_id") < F.max("component_id")).alias("mixed"),
+            F.min_by("component_id", F.struct(-F.col("size"), "component_id")).alias("anchor"),
+            (F.sum("size") - F.max("size")).alias("outside"),
+            F.sum("probing").alias("probing"),
         )
-        .where("mixed")
+        .where("outside > 0")
     )
+    meets_all = F.expr("if(probing < outside, probes, component_id != anchor)")
     return (
         members.join(unsettled, "list_id")
-        .select("anchor", "doc_id", "component_id")
-        .distinct()
-        .withColumn("meets_all", F.col("component_id") != F.col("anchor"))
+        .groupBy("anchor", "doc_id", "component_id")
+        .agg(F.bool_or(meets_all).alias("meets_all"))
     )
 
 
@@ -265,7 +267,7 @@ def _tiles(gatherings: DataFrame, sizes: DataFrame, tile_bytes: int) -> DataFram
     across = F.sequence(row * width, row * width + width - 1)
     down = F.sequence(column, height * width - 1, width)
     tiles = F.when(F.col("meets_all"), F.array_union(across, down)).otherwise(across)
-    return members.join(grids, "anchor").select(
+    return members.join(store(grids), "anchor").select(
         "doc_id", "component_id", "anchor", F.explode(tiles).alias("tile")
     )
 
