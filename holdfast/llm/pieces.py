@@ -27,8 +27,7 @@ UNKNOWN_PENALTY = 10.0
 UNKNOWN_SURFACE = " ⁇ "
 # Text that every normalisation rule of SentencePiece changes.
 UNNORMALISED = " \ufb01A  e\u0301\t "
-ENCODE_BYTES = 1 << 22
-MAX_KNOWN_BYTES = 1 << 23
+MAX_KNOWN_BYTES = 1 << 22
 
 
 class PieceModel:
@@ -151,8 +150,22 @@ def encode_pieces(
     probable segmentations, that with the longer last piece wins. Every row is encoded by itself,
     and an empty table stays empty.
     """
-    added = f"`{output}` array<int>"
-    return annotate(docs, text_column, added, lambda texts: [model.encode(texts)], ENCODE_BYTES)
+    return annotate(docs, text_column, f"`{output}` array<int>", lambda text: [model.encode(text)])
+
+
+def encode_and_verify(
+    docs: DataFrame, model: PieceModel, *, text_column: str = "text"
+) -> DataFrame:
+    """Add ``ids`` as ``encode_pieces`` does, and ``round_trip``: whether they decode to the text.
+
+    Both are null for a null text. One worker does both steps, which halves the memory of chaining.
+    """
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        ids = model.encode(texts)
+        return [ids, pc.equal(model.decode(ids), texts)]
+
+    return annotate(docs, text_column, "ids array<int>, round_trip boolean", both)
 
 
 def decode_pieces(

@@ -17,7 +17,7 @@ from holdfast.llm import mixing, pii, quality, spans
 from holdfast.llm.cover_tree import top_inner_products
 from holdfast.llm.html_extraction import extract_main_text, fit_block_labeller
 from holdfast.llm.jaccard_join import similar_groups
-from holdfast.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from holdfast.llm.pieces import PieceModel, encode_and_verify
 from holdfast.llm.prefix_forest import nearest_neighbours
 from holdfast.llm.token_counts import count_tokens
 
@@ -106,13 +106,9 @@ def checked_encoding(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     A null text counts as empty.
     """
     model = PieceModel(_tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = encode_pieces(docs.select("doc_id", "text").fillna({"text": ""}), model)
-    return decode_pieces(encoded, model, output="decoded").select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.col("text")).alias("round_trip"),
-    )
+    encoded = encode_and_verify(docs.select("doc_id", "text").fillna({"text": ""}), model)
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
