@@ -112,7 +112,7 @@ def find_personal_data(
     """
     texts = docs.select(docs[text_column].alias("text"))
     exposed = store(
-        texts.where(F.col("text").rlike(ANY_CLUE))
+        texts.where(_has_clue(F.col("text")))
         .groupBy("text")
         .agg(F.count("*").alias("copies"))
         .withColumns({"digest": _digest(F.col("text")), "entities": _entities(F.col("text"))})
@@ -123,12 +123,16 @@ def find_personal_data(
     found = store(masked.select("digest", _all_spans().alias("spans")))
 
     key, spans = unused_name(docs, "digest"), unused_name(docs, f"found_{output}")
-    keyed = docs.withColumn(key, _digest(F.coalesce(docs[text_column], F.lit(""))))
-    return (
-        keyed.join(found.toDF(key, spans), key, "left")
+    suspect = _has_clue(docs[text_column])
+    looked_up = (
+        docs.where(suspect)
+        .withColumn(key, _digest(docs[text_column]))
+        .join(found.toDF(key, spans), key, "left")
         .withColumn(output, F.coalesce(spans, no_spans()))
         .drop(key, spans)
     )
+    # Most texts have no clue of an entity, and need not be shuffled.
+    return looked_up.union(docs.where(~suspect).withColumn(output, no_spans()))
 
 
 def sanitise(
@@ -144,6 +148,11 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _has_clue(text: Column) -> Column:
+    clues = "|".join(detector.clue for detector in DETECTORS.values())
+    return F.coalesce(text.rlike(ANY_CLUE) & text.rlike(clues), F.lit(False))
+
+
 def _entities(text: Column) -> Column:
     """``start``, ``end``, ``value`` and ``kind`` of every entity, by kind and then by start."""
 
@@ -168,7 +177,7 @@ def _mentions(exposed: DataFrame, policy: DisclosurePolicy, documents: int) -> D
     """
     values = F.array_distinct(F.transform("entities", lambda entity: F.lower(entity["value"])))
     mentions = exposed.select("digest", "copies", F.explode(values).alias("entity"))
-    subjects = (
+    subjects = store(
         mentions.groupBy("entity")
         .agg(
             F.count("*").alias("texts"),
