@@ -80,6 +80,7 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Names that describe a state or a topic rather than a part, and generated ones.
 IDLE_NAME = re.compile(r"(?<![\w-])(?:(?:has|with|no|tag|category)-|[a-z_]*+[0-9]++[a-z])[\w-]*+")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+COMPOUND_NAME = re.compile(r"^.*?(nav$|menu|sidebar|footer|cookie|comment(?!ar)|advert).*")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 SKIPPED_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in SKIPPED_TAGS}
 # Nine digits already name no character, and Python refuses to convert thousands.
@@ -201,7 +202,7 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
         name = name.lower()
         if name in ("class", "id", "role"):
             for word in NAME_WORD.findall(IDLE_NAME.sub("", value)):
-                part |= WORD_BITS.get(word.lower(), 0)
+                part |= WORD_BITS.get(COMPOUND_NAME.sub(r"\1", word.lower()), 0)
         elif name == "hidden" or (name == "style" and INVISIBLE_STYLE.search(value)):
             hidden = True
     return part, hidden

@@ -36,6 +36,7 @@ PHRASES = {
     "byline": ("By", "Posted on", "5 min read"),
 }
 FALLBACK_WORDS = "lorem ipsum dolor sit amet, consectetur adipiscing elit. sed do eiusmod".split()
+PARAGRAPHS = ("<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>", "<div><div>{}</div></div>")
 STYLES = ("semantic", "named", "bare")
 
 LabelledPage = tuple[Page, list[bool]]
@@ -68,8 +69,10 @@ class _Layout:
         self.words, self.rng, self.style = words, rng, rng.choice(STYLES)
 
     def page(self) -> str:
-        if self.chance(0.06):
-            return self.maybe(0.3, self.headline) + self.body()
+        if self.chance(0.1):
+            loose = self.maybe(0.4, self.headline) + self.body()
+            above = self.some(0.3, self.links, lambda: self.part("menu", self.links(), True))
+            return above + loose + self.some(0.3, self.links, self.interruption)
         before = self.some(0.4, self.notice, self.advert, self.form, self.menu)
         after = self.some(0.4, self.comments, self.related, self.advert, self.form)
         article = self.maybe(0.96, self.article)
@@ -82,6 +85,10 @@ class _Layout:
             html = top + self.table([columns]) + bottom
         elif self.chance(0.1):
             html = self.table([[top], columns, [bottom]])
+        elif self.chance(0.05):
+            cells = [self.links(), self.body("{}<br><br>"), self.blurb("sidebar", 20)]
+            shown = self.rng.sample(cells, 3) if self.chance(0.6) else cells[:2]
+            html = self.table([[self.links()], shown, [self.blurb("footer", 15)]])
         else:
             middle = "".join(columns)
             html = top + (self.container(middle) if self.chance(0.4) else middle) + bottom
@@ -107,6 +114,9 @@ class _Layout:
         if self.chance(0.1):
             headline, outside = "", self.headline()
         sections = [self.body() for _ in range(self.rng.choice((1, 1, 1, 2, 3)))]
+        if len(sections) > 1 and all(s.startswith("<p>") for s in sections) and self.chance(0.4):
+            boxes = (self.part("article", each) for each in (headline + sections[0], *sections[1:]))
+            return outside + self.part("advert", self.blurb("advert", 60), True).join(boxes)
         if self.chance(0.3):
             tag = self.rng.choice(("div", "section"))
             sections = [f"<{tag}>{section}</{tag}>" for section in sections]
@@ -118,14 +128,16 @@ class _Layout:
         tag = self.rng.choice(("h1", "h1", "h1", "h2"))
         return f"<{tag}>{self.prose(1, 14)}</{tag}>"
 
-    def body(self) -> str:
-        tag = self.rng.choice(("p",) * 8 + ("div", ""))
-        longest = self.rng.choice((12, 60, 120, 120, 250))
+    def body(self, frame: str = "") -> str:
+        frame = frame or (self.rng.choice(PARAGRAPHS) if self.chance(0.3) else "<p>{}</p>")
+        longest, linked = self.rng.choice((12, 60, 120, 120, 250)), self.rng.choice((0, 0.1, 0.5))
+
+        def citation() -> str:
+            return f" {self.link(10)} {self.text(1, 15)}"
 
         def paragraph() -> str:
-            link = self.maybe(0.12, lambda: f" {self.link()} {self.text(1, 20)}")
-            text = self.prose(1, self.rng.choice((8, longest, longest, longest))) + link
-            return f"<{tag}>{text}</{tag}>" if tag else f"{text}<br><br>"
+            text = self.prose(1, self.rng.choice((8, longest, longest, longest)))
+            return frame.format(text + self.maybe(linked, lambda: self.repeat(1, 3, citation)))
 
         def further() -> str:
             return self.maybe(0.2, self.feature) + self.maybe(0.1, self.interruption) + paragraph()
@@ -241,7 +253,7 @@ class _Layout:
             return f"<ul>{self.repeat(2, 7, lambda: f'<li>{self.link(longest)}</li>')}</ul>"
         separator = self.rng.choice((" ", " | ", "<br>"))
         links = separator.join(self.link(longest) for _ in range(self.rng.randint(1, 7)))
-        return f"<div>{links}</div>"
+        return f"<div>{links}</div>" if self.chance(0.6) else f"<p>{links}</p>"
 
     def link(self, longest: int = 3) -> str:
         return f"<a>{self.phrase('menu') if self.chance(0.2) else self.text(1, longest)}</a>"
