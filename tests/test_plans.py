@@ -95,6 +95,7 @@ def test_a_materialized_frame_is_read_from_shared_storage(spark):
 
 def test_a_session_without_a_shared_folder_uses_its_warehouse(spark, monkeypatch):
     chosen = []
+    monkeypatch.setattr(runtime, "CHECKPOINT_SETTING", "a.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
     assert [runtime.shared_folder(spark)] == chosen
