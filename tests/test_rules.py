@@ -132,7 +132,7 @@ def test_features_are_not_built_for_a_repeated_user(spark, tmp_path):
     [
         (Settings, "risk_threshold", 0.95),
         (Settings, "value_percentile", 5),
-        (BoostingParams, "max_bins", 257),
+        (BoostingParams, "depth", 9),
         (BoostingParams, "max_bins", 300),
         (BoostingParams, "l2", 0),
     ],
