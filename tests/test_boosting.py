@@ -116,6 +116,7 @@ def test_the_rarest_of_hundreds_of_categories_can_be_split_on(spark):
 
 def test_the_model_is_the_same_however_the_work_is_divided(spark, training, monkeypatch):
     monkeypatch.setattr(boosting, "MAX_USERS_PER_TASK", 300)
+    monkeypatch.setattr(boosting, "FAN_IN", 3)
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 5)
     monkeypatch.setattr(curves, "USERS_PER_RANGE", 100)
 
