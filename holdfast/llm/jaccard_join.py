@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components
 from holdfast.llm.frames import store
+from holdfast.llm.id_filter import IdFilter
 from holdfast.llm.segments import Partition
 from holdfast.llm.shingles import Similarity, hashed_sets, merge_similar
 from holdfast.llm.tasks import Shared, slices
-from holdfast.runtime import broadcast_if_small, materialize
+from holdfast.runtime import materialize
 
 # The cost estimate is a table of fixed size that holds the commonest signatures.
 COST_SLOTS = 1 << 22
@@ -105,13 +106,15 @@ def drop_near_copies(
     )
 
     def select(ids: DataFrame, how: str) -> DataFrame:
-        ids = broadcast_if_small(ids.select(F.col(id_column).alias("id")))
-        return docs.join(ids, docs[id_column] == ids["id"], how)
+        suspects = IdFilter(ids, id_column).maybe_listed(docs)
+        ids = ids.select(F.col(id_column).alias("id"))
+        return suspects.join(ids, suspects[id_column] == ids["id"], how)
 
     row = F.struct("*")
     repeated = select(special.where("stays"), "semi").groupBy(id_column, text_column)
     once = repeated.agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")
-    return select(special, "anti").union(once)
+    ordinary = IdFilter(special, id_column).surely_unlisted(docs)
+    return ordinary.union(select(special, "anti")).union(once)
 
 
 def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -284,7 +287,9 @@ def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFr
         return pa.table({"before": before[moved], "after": after[moved]})
 
     return (
-        texts.join(broadcast_if_small(tiles), "doc_id")
+        IdFilter(tiles, "doc_id")
+        .maybe_listed(texts)
+        .join(tiles, "doc_id")
         .drop("doc_id")
         .groupBy("anchor", "tile")
         .applyInArrow(compare, "before long, after long")
