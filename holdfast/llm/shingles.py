@@ -75,14 +75,32 @@ def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[first], run_sums(first, counts)
 
 
-def _numbered_sets(texts: list[bytes], width: int) -> tuple[list[np.ndarray], int]:
-    """Each text's shingles, numbered so that only the very same words share a number."""
-    numbers, sets = defaultdict(count().__next__), {}
-    for text in dict.fromkeys(texts):
-        words = text.lower().split()
-        shingles = zip(*(words[place:] for place in range(min(width, len(words)))), strict=False)
-        sets[text] = np.fromiter(set(map(numbers.__getitem__, shingles)), np.int32)
-    return [sets[text] for text in texts], len(numbers)
+class ExactSets:
+    """The shingles of texts that have words, numbered so that only the same words are equal."""
+
+    def __init__(self, texts: list[bytes], width: int):
+        numbers, sets = defaultdict(count().__next__), {}
+        for text in dict.fromkeys(texts):
+            words = text.lower().split()
+            shifted = (words[place:] for place in range(min(width, len(words))))
+            shingles = zip(*shifted, strict=False)
+            sets[text] = np.fromiter(set(map(numbers.__getitem__, shingles)), np.int32)
+        self._sets = [sets[text] for text in texts]
+        self._sizes = np.array([len(members) for members in self._sets])
+        self._starts, self._members = offsets(self._sizes), np.concatenate(self._sets)
+        self._marked = np.zeros(len(numbers), bool)
+
+    def similar(self, probe: int, others: np.ndarray, percent: float) -> np.ndarray:
+        """Those of the other sets that share at least ``percent`` of the union with the probe."""
+        size, sizes = self._sizes[probe], self._sizes[others]
+        possible = 100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)
+        others, sizes = others[possible], sizes[possible]
+        if not len(others):
+            return others
+        self._marked[self._sets[probe]] = True
+        common = run_sums(self._marked[self._members[ranges(self._starts[others], sizes)]], sizes)
+        self._marked[self._sets[probe]] = False
+        return others[100 * common >= percent * (size + sizes - common)]
 
 
 def merge_similar(texts: list[bytes], labels: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -91,21 +109,10 @@ def merge_similar(texts: list[bytes], labels: np.ndarray, similarity: Similarity
     The comparison is exact. Texts that already share a label are not compared, so a group of
     near copies costs about one comparison for each member.
     """
-    sets, universe = _numbered_sets(texts, similarity.words)
-    sizes = np.array([len(members) for members in sets])
-    starts, members = offsets(sizes), np.concatenate(sets)
-    labels, marked = labels.copy(), np.zeros(universe, bool)
-    for probe, size in enumerate(sizes[:-1]):
-        later = slice(probe + 1, None)
-        smaller, larger = np.minimum(sizes[later], size), np.maximum(sizes[later], size)
-        possible = (labels[later] != labels[probe]) & (100 * smaller >= similarity.percent * larger)
-        others = probe + 1 + np.flatnonzero(possible)
-        if not len(others):
-            continue
-        marked[sets[probe]] = True
-        common = run_sums(marked[members[ranges(starts[others], sizes[others])]], sizes[others])
-        marked[sets[probe]] = False
-        linked = others[100 * common >= similarity.percent * (size + sizes[others] - common)]
+    sets, labels = ExactSets(texts, similarity.words), labels.copy()
+    for probe in range(len(texts) - 1):
+        others = probe + 1 + np.flatnonzero(labels[probe + 1 :] != labels[probe])
+        linked = sets.similar(probe, others, similarity.percent)
         if len(linked):
             merged = np.append(labels[linked], labels[probe])
             labels[np.isin(labels, merged)] = merged.min()

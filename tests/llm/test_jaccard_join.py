@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +12,7 @@ import pytest
 from holdfast.llm import queries
 from holdfast.llm.components import connected_components
 from holdfast.llm.jaccard_join import drop_near_copies, similar_groups
+from holdfast.llm.link_counts import count_links
 from holdfast.llm.segments import Partition
 from holdfast.llm.shingles import Similarity, hashed_sets
 from tests.llm.support import by_key, prose, run_sql
@@ -103,6 +104,31 @@ def test_groups_equal_brute_force_when_large_groups_span_many_tiles(frame):
     assert [found[row]["component_id"] for row in range(len(texts))] == roots
 
 
+def test_link_counts_equal_brute_force_in_and_around_a_core(frame):
+    rng = random.Random(3)
+    passage, long = prose(rng, 104), prose(rng, 30_000)
+    texts = [text for length in (6, 40) for text in variants(rng, length, 30)]
+    # Endings of up to 11 words stay in the core, and one of 25 lies exactly on the threshold.
+    texts += [f"{passage} {prose(rng, words)}" for words in range(1, 30)] * 2 + [passage] * 40
+    texts += [long, f"{long} and more", None, "", " ", " ", "One  TWO", "one two", "alone"]
+    rng.shuffle(texts)
+    rows = [(key, text, -1, "x") for key, text in enumerate(texts)]
+    rows.append(rows[texts.index(passage)])
+    pairs = linked_pairs([shingle_set(text) for _, text, _, _ in rows])
+    partners = Counter(end for pair in pairs for end in pair)
+
+    docs = frame([*rows, (None, passage, 0, "")], "key int, body string, n_links long, text string")
+    found = count_links(docs, id_column="key", text_column="body", tile_bytes=1 << 12)
+    wanted = [(row[0], partners[place]) for place, row in enumerate(rows)] + [(None, 0)]
+    assert Counter(map(tuple, found.select("key", "n_links").collect())) == Counter(wanted)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
+def test_without_words_there_are_no_links(frame, rows):
+    found = sorted(map(tuple, count_links(frame(rows)).collect()))
+    assert found == [(key, 0, key, 0) for key, _ in rows]
+
+
 def test_one_of_each_group_stays_with_its_columns_despite_odd_rows(frame):
     schema = "key int, body string, text string, component_id long, id long"
     kept = [(1, "a b", "x", 7, 1), (3, None, None, None, None), (4, None, "", 0, 0)]
