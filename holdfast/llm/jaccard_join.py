@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from holdfast.llm.components import connected_components
 from holdfast.llm.frames import store
 from holdfast.llm.id_filter import IdFilter
 from holdfast.llm.segments import Partition
-from holdfast.llm.shingles import Similarity, hashed_sets, merge_similar
+from holdfast.llm.shingles import Similarity, hashed_sets, merge_similar, scramble
 from holdfast.llm.tasks import Shared, slices
 from holdfast.runtime import materialize
 
@@ -38,6 +39,10 @@ MIN_REPEATS = 3
 # Lists expected to hold 2^6 entries or more are counted by partial aggregation, not in one task.
 CROWDED_COST = 6
 
+# The index is dealt by signature into buckets, each for at most about this many shingles.
+BUCKET_SHINGLES = 1 << 20
+MIN_BUCKETS = 1 << 10
+
 TILE_BYTES = 1 << 21
 MIN_DOCUMENT_BYTES = 1 << 11
 
@@ -73,7 +78,8 @@ def similar_groups(
     sizes = census.where(F.col("n_shingles").isNotNull()).select("doc_id", "n_shingles", "n_bytes")
     costs = _cost_table(census.where(F.col("repeats").isNotNull()))
     texts = texts.where(F.col("doc_id").isNotNull())
-    members = _probed_lists(store(_shared_entries(_index(texts, similarity, costs))))
+    buckets = max((sizes.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES, MIN_BUCKETS)
+    members = _probed_lists(store(_shared_entries(_index(texts, similarity, costs, buckets))))
 
     def verify(gatherings: DataFrame) -> DataFrame:
         tiles = materialize(_tiles(gatherings, sizes, tile_bytes))
@@ -162,8 +168,11 @@ def _cost_table(repeats: DataFrame) -> np.ndarray:
     return costs
 
 
-def _index(texts: DataFrame, similarity: Similarity, costs: np.ndarray) -> DataFrame:
-    """The entries of the inverted index."""
+def _index(texts: DataFrame, similarity: Similarity, costs: np.ndarray, buckets: int) -> DataFrame:
+    """The entries of the inverted index, as arrays by bucket, which shuffle faster than rows.
+
+    A list lies whole in one bucket, unless it is crowded: then it is salted over all of them.
+    """
     shared = Shared(texts.sparkSession, costs)
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,21 +182,39 @@ def _index(texts: DataFrame, similarity: Similarity, costs: np.ndarray) -> DataF
             fields = postings._asdict() | {"crowded": postings.cost >= CROWDED_COST}
             packed = sum(fields[name].astype(np.int64) << low for name, low, _ in ENTRY_FIELDS)
             ids = batch["doc_id"].to_numpy()[postings.row]
-            yield pa.record_batch([ids, packed, postings.signature], ENTRY_COLUMNS)
+            salted = (postings.signature + ids * fields["crowded"]).view(np.uint64)
+            bucket = (scramble(salted) % buckets).astype(np.min_scalar_type(buckets))
+            yield _by_bucket(bucket, ids, packed, postings.signature)
+
+    arrays = ", ".join(f"{name} array<long>" for name in ENTRY_COLUMNS)
+    return texts.mapInArrow(entries, f"bucket long, {arrays}")
 
-    return texts.mapInArrow(entries, ", ".join(f"{name} long" for name in ENTRY_COLUMNS))
+
+def _by_bucket(bucket: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(bucket, kind="stable")
+    used, starts = np.unique(bucket[order], return_index=True)
+    bounds = np.append(starts, len(order)).astype(np.int32)
+    arrays = [pa.ListArray.from_arrays(bounds, column[order]) for column in columns]
+    return pa.record_batch([used.astype(np.int64), *arrays], ("bucket", *ENTRY_COLUMNS))
 
 
 def _entry_fields() -> dict[str, Column]:
     return {name: F.shiftright("fields", low) % (1 << bits) for name, low, bits in ENTRY_FIELDS}
 
 
-def _shared_entries(entries: DataFrame) -> DataFrame:
-    """Drop the entries that are alone in their list, which most are. Crowded lists are salted."""
-    crowded = _entry_fields()["crowded"] == 1
-    key = F.when(crowded, F.xxhash64("signature", "doc_id")).otherwise(F.col("signature"))
-    counted = entries.withColumn("length", F.count("*").over(Window.partitionBy(key)))
-    return counted.where(crowded | (F.col("length") > 1)).drop("length")
+def _shared_entries(index: DataFrame) -> DataFrame:
+    """A row for each entry that may match: most are alone in their list or meet only deletions."""
+
+    def sift(bucket: pa.Table) -> pa.Table:
+        ids, packed, signatures = (pc.list_flatten(bucket[n]).to_numpy() for n in ENTRY_COLUMNS)
+        flags = {name: (packed >> low & 1) == 1 for name, low, bits in ENTRY_FIELDS if bits == 1}
+        _, lists, lengths = np.unique(signatures, return_inverse=True, return_counts=True)
+        matching = (lengths > 1) & (np.bincount(lists, flags["whole"]) > 0)
+        kept = flags["crowded"] | matching[lists]
+        return pa.table([ids[kept], packed[kept], signatures[kept]], ENTRY_COLUMNS)
+
+    schema = ", ".join(f"{name} long" for name in ENTRY_COLUMNS)
+    return index.groupBy("bucket").applyInArrow(sift, schema)
 
 
 def _probed_lists(entries: DataFrame) -> DataFrame:
