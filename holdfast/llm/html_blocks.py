@@ -10,8 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
-from holdfast.llm.shingles import hashed_words
+from holdfast.llm.tasks import run_sums
 
 # Elements that begin a new block, grouped where the model need not tell them apart.
 BLOCK_TAGS = (
@@ -208,6 +210,18 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     return part, hidden
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of every text, and the number of words in each text."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = split.flatten().cast(pa.binary())
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    filled = pc.binary_length(words).to_numpy() > 0
+    lengths = run_sums(filled, split.value_lengths().to_numpy())
+    return hashes[coded.indices.to_numpy()[filled]], lengths
+
+
 def block_vectors(pages: Sequence[Page]) -> tuple[np.ndarray, np.ndarray]:
     """A row for every block of every page, and the number of blocks in each page.
 
@@ -219,7 +233,7 @@ def block_vectors(pages: Sequence[Page]) -> tuple[np.ndarray, np.ndarray]:
     masks = np.array([(e.path, TAG_BITS.get(e.tag, 0) | e.part) for e in elements], np.int64)
     paths = (masks.reshape(-1, 1) >> np.arange(PATH_BITS) & 1).reshape(-1, 2 * PATH_BITS)
 
-    hashes, counts = hashed_words(pa.array([block.text for block in blocks], pa.string()))
+    hashes, counts = _hashed_words(pa.array([block.text for block in blocks], pa.string()))
     cells = np.repeat(np.arange(len(blocks)) * WORD_BUCKETS, counts)
     cells += (hashes % WORD_BUCKETS).astype(np.int64)
     words = np.bincount(cells, minlength=len(blocks) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)

@@ -8,8 +8,6 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
 from holdfast.llm.tasks import offsets, ranges, run_sums
 
@@ -17,6 +15,10 @@ from holdfast.llm.tasks import offsets, ranges, run_sums
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Words are hashed in limbs of eight bytes; these masks keep the first 0 to 8 bytes of a limb.
+LIMB = 8
+LIMB_MASKS = np.array([(1 << 8 * length) - 1 for length in range(LIMB + 1)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -36,43 +38,78 @@ class Similarity:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly, one to one."""
-    values = (values ^ (values >> 30)) * MIXERS[0]
-    values = (values ^ (values >> 27)) * MIXERS[1]
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= MIXERS[0]
+    mixed ^= mixed >> 27
+    mixed *= MIXERS[1]
+    mixed ^= mixed >> 31
+    return mixed
+
+
+class Words:
+    """The words of a batch of texts, in lower case, as positions in one buffer."""
+
+    def __init__(self, texts: list[bytes]):
+        self._buffer = b" ".join([b"", *texts, b" " * LIMB]).lower()
+        octets = np.frombuffer(self._buffer, np.uint8)
+        blank = (octets == 0x20) | ((octets >= 0x09) & (octets <= 0x0D))
+        # The starts and ends of the words, in turn.
+        self._edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+        text_starts = offsets(np.array([len(text) + 1 for text in texts])) + 1
+        self.counts = np.diff(np.searchsorted(self._edges, text_starts)) // 2
+
+    def hashed(self) -> np.ndarray:
+        """A 64-bit hash of every word, to which all its bytes contribute."""
+        limb_at = np.ndarray(len(self._buffer) - LIMB + 1, "<u8", self._buffer, strides=(1,))
+
+        def limbs(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            values = limb_at[starts] & LIMB_MASKS.take(left, mode="clip")
+            return scramble(values + left.view(np.uint64) * GOLDEN)
+
+        starts, ends = self._edges[0::2], self._edges[1::2]
+        lengths = ends - starts
+        hashes = limbs(starts, lengths)
+        long = np.flatnonzero(lengths > LIMB)
+        further = (lengths[long] - 1) // LIMB
+        owners = np.repeat(long, further)
+        places = starts[owners] + LIMB * ranges(np.ones_like(further), further)
+        np.add.at(hashes, owners, scramble(limbs(places, ends[owners] - places) ^ hashes[owners]))
+        return hashes
+
+
+def _shingle_columns(
+    words: np.ndarray, lengths: np.ndarray, width: int
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Every window of words as ``width`` columns, the rows that are shingles, and their numbers."""
+    # Zeros between the texts fill up the single shingle of a short one.
+    starts = offsets(lengths + width - 1)
+    padded = np.zeros(starts[-1] + width, words.dtype)
+    padded[ranges(starts[:-1], lengths)] = words
+    counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
+    columns = [padded[place : place + starts[-1]] for place in range(width)]
+    return columns, ranges(starts[:-1], counts), counts
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of every text, and the number of words in each text."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    words = split.flatten().cast(pa.binary())
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    filled = pc.binary_length(words).to_numpy() > 0
-    lengths = run_sums(filled, split.value_lengths().to_numpy())
-    return hashes[coded.indices.to_numpy()[filled]], lengths
+def _sorted_sets(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each run, which is sorted in place, and how many they are."""
+    bounds = offsets(counts)
+    for start, end in pairwise(bounds.tolist()):
+        values[start:end].sort()
+    first = np.ones(len(values), bool)
+    first[1:] = values[1:] != values[:-1]
+    first[bounds[:-1][counts > 0]] = True
+    return values[first], counts - np.diff(np.searchsorted(np.flatnonzero(~first), bounds))
 
 
 def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingle hashes in ascending order, end to end, and their numbers."""
-    words, lengths = hashed_words(texts)
-    # Zeros between the texts fill up the single shingle of a short one.
-    starts = offsets(lengths + width - 1)
-    padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[ranges(starts[:-1], lengths)] = words
-    rolled = np.zeros(starts[-1], np.uint64)
-    for place in range(width):
+    words = Words(texts.fill_null("").cast(pa.binary()).to_pylist())
+    columns, shingles, counts = _shingle_columns(words.hashed(), words.counts, width)
+    rolled = columns[0].copy()
+    for column in columns[1:]:
         rolled *= GOLDEN
-        rolled += padded[place : place + len(rolled)]
-
-    counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
-    shingles, bounds = scramble(rolled[ranges(starts[:-1], counts)]), offsets(counts)
-    for start, end in pairwise(bounds.tolist()):
-        shingles[start:end].sort()
-    first = np.ones(len(shingles), bool)
-    first[1:] = shingles[1:] != shingles[:-1]
-    first[bounds[:-1][counts > 0]] = True
-    return shingles[first], run_sums(first, counts)
+        rolled += column
+    return _sorted_sets(scramble(rolled[shingles]), counts)
 
 
 class ExactSets:
