@@ -45,6 +45,8 @@ MIN_BUCKETS = 1 << 10
 
 TILE_BYTES = 1 << 21
 MIN_DOCUMENT_BYTES = 1 << 11
+# Most tiles hold two texts, so tiles are verified in bundles of this many rows on average.
+BUNDLE_ROWS = 16
 
 # The small fields of an index entry travel in one number: name, lowest bit, number of bits.
 ENTRY_FIELDS = (
@@ -305,20 +307,21 @@ def _tiles(gatherings: DataFrame, sizes: DataFrame, tile_bytes: int) -> DataFram
 def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the texts in each tile; one row for each group that joins a smaller one."""
 
-    def compare(tile: pa.Table) -> pa.Table:
-        before = tile["component_id"].to_numpy()
-        after = before
-        if before.min() < before.max():
-            after = merge_similar(tile["text"].cast(pa.binary()).to_pylist(), before, similarity)
+    def compare(bundle: pa.Table) -> pa.Table:
+        rows = bundle.sort_by("tile")
+        before, tile = rows["component_id"].to_numpy(), rows["tile"].to_numpy()
+        after = merge_similar(rows["text"].to_pylist(), before, tile, similarity)
         moved = before != after
         return pa.table({"before": before[moved], "after": after[moved]})
 
+    tile, text = F.xxhash64("anchor", "tile"), F.col("text").cast("binary")
+    bundle = F.pmod(tile, F.lit(tiles.count() // BUNDLE_ROWS + 1))
     return (
         IdFilter(tiles, "doc_id")
         .maybe_listed(texts)
         .join(tiles, "doc_id")
-        .drop("doc_id")
-        .groupBy("anchor", "tile")
+        .select(bundle.alias("bundle"), tile.alias("tile"), "component_id", text)
+        .groupBy("bundle")
         .applyInArrow(compare, "before long, after long")
     )
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from holdfast.llm.tasks import offsets, ranges, run_sums
+from holdfast.llm.tasks import offsets, ranges
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -76,6 +75,12 @@ class Words:
         np.add.at(hashes, owners, scramble(limbs(places, ends[owners] - places) ^ hashes[owners]))
         return hashes
 
+    def literal(self) -> pa.Array:
+        """The bytes of every word."""
+        buffers = [None, pa.py_buffer(self._edges), pa.py_buffer(self._buffer)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(self._edges) - 1, buffers)
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+
 
 def _shingle_columns(
     words: np.ndarray, lengths: np.ndarray, width: int
@@ -112,20 +117,31 @@ def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return _sorted_sets(scramble(rolled[shingles]), counts)
 
 
+def _numbered(values: pa.Array) -> tuple[np.ndarray, int]:
+    """A number from 1 up for each value, equal only for equal values, and a bound above all."""
+    coded = values.dictionary_encode()
+    return coded.indices.to_numpy().astype(np.int64) + 1, len(coded.dictionary) + 1
+
+
 class ExactSets:
     """The shingles of texts that have words, numbered so that only the same words are equal."""
 
     def __init__(self, texts: list[bytes], width: int):
-        numbers, sets = defaultdict(count().__next__), {}
-        for text in dict.fromkeys(texts):
-            words = text.lower().split()
-            shifted = (words[place:] for place in range(min(width, len(words))))
-            shingles = zip(*shifted, strict=False)
-            sets[text] = np.fromiter(set(map(numbers.__getitem__, shingles)), np.int32)
-        self._sets = [sets[text] for text in texts]
-        self._sizes = np.array([len(members) for members in self._sets])
-        self._starts, self._members = offsets(self._sizes), np.concatenate(self._sets)
-        self._marked = np.zeros(len(numbers), bool)
+        distinct = {text: place for place, text in enumerate(dict.fromkeys(texts))}
+        words = Words(list(distinct))
+        digits, base = _numbered(words.literal())
+        columns, shingles, counts = _shingle_columns(digits, words.counts, width)
+        # A shingle's words are the digits of its key, which is renumbered before it can overflow.
+        keys, bound = columns[0], base
+        for column in columns[1:]:
+            if bound * base >= 1 << 63:
+                keys, bound = _numbered(pa.array(keys))
+            keys, bound = keys * base + column, bound * base
+        numbers, bound = _numbered(pa.array(keys[shingles]))
+        self._members, sizes = _sorted_sets(numbers.astype(np.int32), counts)
+        places = [distinct[text] for text in texts]
+        self._starts, self._sizes = offsets(sizes)[places], sizes[places]
+        self._marked = np.zeros(bound, bool)
 
     def similar(self, probe: int, others: np.ndarray, percent: float) -> np.ndarray:
         """Those of the other sets that share at least ``percent`` of the union with the probe."""
@@ -134,23 +150,27 @@ class ExactSets:
         others, sizes = others[possible], sizes[possible]
         if not len(others):
             return others
-        self._marked[self._sets[probe]] = True
-        common = run_sums(self._marked[self._members[ranges(self._starts[others], sizes)]], sizes)
-        self._marked[self._sets[probe]] = False
+        own = self._members[self._starts[probe] :][:size]
+        self._marked[own] = True
+        shared = self._marked.take(self._members.take(ranges(self._starts[others], sizes)))
+        self._marked[own] = False
+        common = np.add.reduceat(shared, offsets(sizes)[:-1], dtype=np.int64)
         return others[100 * common >= percent * (size + sizes - common)]
 
 
-def merge_similar(texts: list[bytes], labels: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Give linked texts, which must have words, the smallest of their labels.
+def merge_similar(
+    texts: list[bytes], labels: np.ndarray, tiles: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Give the linked texts of each tile the smallest of their labels.
 
-    The comparison is exact. Texts that already share a label are not compared, so a group of
-    near copies costs about one comparison for each member.
+    The texts must have words and be ordered by tile. The comparison is exact. Texts that already
+    share a label are not compared, so a group of near copies costs about one comparison for each
+    member.
     """
     sets, labels = ExactSets(texts, similarity.words), labels.copy()
-    for probe in range(len(texts) - 1):
-        others = probe + 1 + np.flatnonzero(labels[probe + 1 :] != labels[probe])
-        linked = sets.similar(probe, others, similarity.percent)
-        if len(linked):
+    for probe, end in enumerate(np.searchsorted(tiles, tiles, "right").tolist()):
+        others = probe + 1 + np.flatnonzero(labels[probe + 1 : end] != labels[probe])
+        if len(others) and len(linked := sets.similar(probe, others, similarity.percent)):
             merged = np.append(labels[linked], labels[probe])
-            labels[np.isin(labels, merged)] = merged.min()
+            labels[np.isin(labels, merged, kind="sort")] = merged.min()
     return labels

@@ -1,5 +1,7 @@
 """Made-up texts, and the sample tables as plain records."""
 
+import re
+
 import duckdb
 import pyarrow.parquet as pq
 
@@ -11,6 +13,14 @@ def prose(rng, words):
     return " ".join("".join(rng.choices(SYLLABLES, k=rng.randint(1, 4))) for _ in range(words))
 
 
+def shingle_set(text, width=5):
+    """The word shingles of a text, by their definition."""
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
+    starts = range(max(len(words) - width + 1, 1))
+    return {tuple(words[start : start + width]) for start in starts} - {()}
+
+
 def table(source, name):
     """The rows of a sample table."""
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()

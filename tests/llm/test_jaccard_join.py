@@ -1,7 +1,6 @@
 """The Jaccard join loses no link and invents none."""
 
 import random
-import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -15,17 +14,10 @@ from holdfast.llm.jaccard_join import drop_near_copies, similar_groups
 from holdfast.llm.link_counts import count_links
 from holdfast.llm.segments import Partition
 from holdfast.llm.shingles import Similarity, hashed_sets
-from tests.llm.support import by_key, prose, run_sql
+from tests.llm.support import by_key, prose, run_sql, shingle_set
 from tests.support import assert_same_rows
 
 
-def shingle_set(text, width=5):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    starts = range(max(len(words) - width + 1, 1))
-    return {tuple(words[start : start + width]) for start in starts} - {()}
-
-
 def linked_pairs(sets, percent=80):
     return [
         (a, b)
