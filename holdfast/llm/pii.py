@@ -7,12 +7,17 @@ information that the term carries, as the documents of the whole corpus estimate
 
     PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
+Every entity is scored, also one that a single text mentions. Counts alone cannot tell the name
+beside it from the other rare words of that text, so p(c | t) is smoothed where evidence is thin:
+a meeting then counts in full if the term is near the entity or part of it, and fades with distance.
+
 In a document that mentions c, a term at or above the threshold is generalised to its first letters
 if those are safely below it, and is removed otherwise. Documents without an entity are left alone.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -37,13 +42,15 @@ class DisclosurePolicy:
     threshold: float = 0.8
     """The disclosure from which a term is masked; at 1, only terms seen nowhere else."""
     min_texts: int = 2
-    """In how many different texts term and entity must meet; a single meeting proves nothing."""
+    """In how many different texts term and entity must meet for their distance not to matter."""
     stem_length: int = 3
     """How many letters a generalised term keeps."""
+    near: int = 30
+    """In fewer texts, a meeting within so many characters counts whole; as many more halve it."""
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.min_texts < 1 or self.stem_length < 1:
-            raise ValueError("The threshold must be in (0, 1], and both counts at least 1")
+        if not 0 < self.threshold <= 1 or min(self.min_texts, self.stem_length, self.near) < 1:
+            raise ValueError("The threshold must be in (0, 1], and all counts at least 1")
 
 
 def _digits(value: Column) -> Column:
@@ -169,8 +176,8 @@ def _each_term(text: str) -> Column:
     return F.explode(F.array_distinct(terms)).alias("term")
 
 
-def _mentions(exposed: DataFrame, policy: DisclosurePolicy, documents: int) -> DataFrame:
-    """Which texts mention which ``subject``, and how many documents do so.
+def _mentions(exposed: DataFrame, documents: int) -> DataFrame:
+    """Where each text mentions which ``subject``, and how many documents do so.
 
     Disclosure depends only on where an entity occurs. Entities that always occur together, as in
     a copied directory, are therefore one subject, and are paired with the terms only once.
@@ -180,13 +187,42 @@ def _mentions(exposed: DataFrame, policy: DisclosurePolicy, documents: int) -> D
     subjects = store(
         mentions.groupBy("entity")
         .agg(
-            F.count("*").alias("texts"),
             F.sum("copies").alias("subject_docs"),
             F.bit_xor(F.xxhash64("digest")).alias("subject"),
         )
-        .where((F.col("texts") >= policy.min_texts) & (F.col("subject_docs") < documents))
+        .where(F.col("subject_docs") < documents)
     )
-    return mentions.join(subjects, "entity").select("digest", "subject", "subject_docs").distinct()
+    places = exposed.select("digest", F.inline("entities")).withColumn("entity", F.lower("value"))
+    return places.join(subjects, "entity").drop("value", "kind")
+
+
+def _occurrences(exposed: DataFrame) -> DataFrame:
+    """The ``match`` of every term outside the entities."""
+    blanked = rewrite(F.col("text"), _entity_spans(), keep_length=True)
+    match = F.explode(let(blanked, lambda text: matches(text, TERM))).alias("match")
+    return exposed.select("digest", match).withColumn("term", F.lower("match.value"))
+
+
+def _nearness(
+    places: DataFrame, occurrences: DataFrame, policy: DisclosurePolicy, documents: int
+) -> DataFrame:
+    """The ``weight``, at most 1, of a term's closest approach to a subject in each text."""
+    # Further off, not even a unique term beside a unique entity weighs enough for the threshold.
+    reach = math.ceil(policy.near * (1 + (1 - policy.threshold) * math.log2(max(documents, 1))))
+    start, end, match = F.col("start"), F.col("end"), F.col("match")
+
+    def cells(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / reach), F.floor(last / reach)))
+
+    gap = F.greatest(start - match["end"], match["start"] - end, F.lit(policy.near))
+    around = (
+        places.withColumn("cell", cells(start - reach, end + reach))
+        .join(occurrences.withColumn("cell", cells(match.start, match.end)), ["digest", "cell"])
+        .select("digest", "subject", "term", F.pow(0.5, gap / policy.near - 1).alias("weight"))
+    )
+    inside = places.select("digest", "subject", _each_term("entity"), F.lit(1.0))
+    closest = F.max("weight").alias("weight")
+    return around.union(inside).groupBy("digest", "subject", "term").agg(closest)
 
 
 def _term_masks(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -198,29 +234,30 @@ def _term_masks(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy)
         return F.log(joint_docs / term_docs) + information >= policy.threshold * information
 
     frequencies = store(
-        texts.select(_each_term("text"))
-        .groupBy("term")
-        .agg(F.count("*").alias("term_docs"))
-        .where(F.col("term_docs") >= policy.min_texts)
+        texts.select(_each_term("text")).groupBy("term").agg(F.count("*").alias("term_docs"))
     )
     stem = F.substring("term", 1, policy.stem_length).alias("stem")
     stems = frequencies.groupBy(stem).agg(F.max("term_docs").alias("stem_docs"))
-    mentions = materialize(_mentions(exposed, policy, documents))
+    places = store(_mentions(exposed, documents))
+    mentions = materialize(places.select("digest", "subject", "subject_docs").distinct())
 
     # A term is paired with a subject only if it is rare enough to reveal it at all.
     meetings = store(
-        exposed.join(mentions, "digest", "semi")
-        .select("digest", "copies", _each_term("text"))
+        exposed.select("digest", "copies", _each_term("text"))
         .join(frequencies, "term")
         .join(mentions, "digest")
         .where(reveals(F.least("subject_docs", "term_docs"), F.col("term_docs")))
     )
+    occurrences = store(_occurrences(exposed).join(meetings, ["digest", "term"], "semi"))
+    nearness = _nearness(places, occurrences, policy, documents)
+    smoothed = F.sum(F.col("copies") * F.col("weight"))
+    joint_docs = F.when(F.count("*") >= policy.min_texts, F.sum("copies")).otherwise(smoothed)
     # A stem is at least as common as its commonest term. That bounds its disclosure from above.
     must_go = reveals(F.least("subject_docs", "stem_docs"), F.col("stem_docs"))
     revealing = (
-        meetings.groupBy("subject", "subject_docs", "term", "term_docs")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("joint_docs"))
-        .where(F.col("texts") >= policy.min_texts)
+        meetings.join(nearness, ["digest", "subject", "term"], "left")
+        .groupBy("subject", "subject_docs", "term", "term_docs")
+        .agg(joint_docs.alias("joint_docs"))
         .where(reveals(F.col("joint_docs"), F.col("term_docs")))
         .select("*", stem)
         .join(stems, "stem")
@@ -232,15 +269,11 @@ def _term_masks(texts: DataFrame, exposed: DataFrame, policy: DisclosurePolicy)
         .agg(F.max("remove").alias("remove"))
     )
 
-    blanked = rewrite(F.col("text"), _entity_spans(), keep_length=True)
     general = F.concat(F.substring("match.value", 1, policy.stem_length), F.lit("*"))
     replacement = F.when(F.col("remove"), REMOVED).otherwise(general)
     mask = span(F.lit(TERM_KIND), F.col("match"), replacement)
     return (
-        exposed.join(masked, "digest", "semi")
-        .select("digest", F.explode(let(blanked, lambda text: matches(text, TERM))).alias("match"))
-        .withColumn("term", F.lower("match.value"))
-        .join(masked, ["digest", "term"])
+        occurrences.join(masked, ["digest", "term"])
         .groupBy("digest")
         .agg(F.array_sort(F.collect_list(mask)).alias("term_spans"))
     )

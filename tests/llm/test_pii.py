@@ -55,12 +55,22 @@ def all_spans(texts):
     terms = [{match[0].lower() for match in found} for found in matches]
     frequency = Counter(term for each in terms for term in each)
 
+    def weight(row, term, entity):
+        gap = min(
+            max(a - match.end(), match.start() - b)
+            for _, a, b in bases[row]
+            for match in matches[row]
+            if (texts[row][a:b].lower(), match[0].lower()) == (entity, term)
+        )
+        return min(1, 2 ** (1 - gap / 30))
+
     def reveals(term, entity):
         holders = [row for row, held in enumerate(values) if entity in held]
-        both = [texts[row] for row in holders if term in terms[row]]
-        prior = len(holders) / len(texts)
-        information = math.log(len(both) / frequency[term] / prior)
-        return len(set(both)) >= 2 and prior < 1 and information >= -0.8 * math.log(prior)
+        both = [row for row in holders if term in terms[row]]
+        repeated = len({texts[row] for row in both}) >= 2
+        joint = sum(1 if repeated else weight(row, term, entity) for row in both)
+        prior, posterior = len(holders) / len(texts), joint / frequency[term]
+        return posterior > 0 and prior < 1 and math.log(posterior / prior) >= -0.8 * math.log(prior)
 
     return [
         base
@@ -101,8 +111,8 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(frame):
     # A made-up person: the surname has a rare stem, the village a common one.
     exposed = {
         "the Zyxwarth zw@example.org Stanmoor": "the [REDACTED] [EMAIL] Sta*",
-        "😀 STANMOOR, zyxwarth: ZW@example.org once": "😀 STA*, [REDACTED]: [EMAIL] once",
-        "Quillon +4222222222222 the 10.0.0.1": "Quillon [PHONE] the [IP]",
+        "😀 STANMOOR, zyxwarth: ZW@example.org once": "😀 STA*, [REDACTED]: [EMAIL] [REDACTED]",
+        "Quillon +4222222222222 the 10.0.0.1": "[REDACTED] [PHONE] the [IP]",
     }
     texts = [*clean, *exposed, *exposed]
     rows = [(None, text, 5) for text in texts]
@@ -111,6 +121,22 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(frame):
     assert Counter(map(tuple, result.collect())) == Counter(wanted)
 
 
+def test_a_one_off_name_beside_a_one_off_entity_is_masked_but_not_every_rare_word(frame):
+    rng, filler = random.Random(5), " the" * 50
+    clean = [f"write to the {prose(rng, 20)}" for _ in range(200)]
+    # Made-up people: named beside an address, within it, and far from it but in two texts.
+    exposed = {
+        f"write to Brixholm b@a.test{filler} quagga": f"write to [REDACTED] [EMAIL]{filler} quagga",
+        f"Ulvane{filler} +1 555 010 9999 Ulvane": f"[REDACTED]{filler} [PHONE] [REDACTED]",
+        f"Jorquist{filler} jorquist@c.test": f"[REDACTED]{filler} [EMAIL]",
+        f"Wexcombe{filler} w@d.test": f"[REDACTED]{filler} [EMAIL]",
+        f"w@d.test{filler} Wexcombe": f"[EMAIL]{filler} [REDACTED]",
+    }
+    texts = [*clean, *exposed]
+    found = by_key(sanitise(frame(enumerate(texts))))
+    assert [found[row]["text"] for row in range(len(texts))] == [*clean, *exposed.values()]
+
+
 def test_overlapping_spans_are_covered_whole(spark):
     spans = F.expr(
         "transform(array(array(4, 8), array(1, 6), array(2, 3), array(8, 9)), "

@@ -12,6 +12,7 @@ from holdfast.llm import queries
 from holdfast.llm.chat import chatml, chatml_digests, format_conversations
 from holdfast.llm.frames import store
 from tests.llm.support import table
+from tests.llm.test_pii import all_spans
 from tests.support import records
 
 CLASHING = {name: name for name in ("score", "spans", "copies", "digest", "component_id", "ids")}
@@ -53,7 +54,11 @@ def test_planted_and_odd_documents_through_all_stages(spark, small_source, tmp_p
     assert planted_ids("near_duplicates") == Counter([-9, -6, -2, None])
     masked = {row["doc_id"]: row for row in after["personal_data"]}
     assert len(masked) == len(after["near_duplicates"])
-    assert (masked[-6]["text"], masked[-6]["n_chars"]) == (f"{other} [EMAIL]", len(other) + 8)
+    texts, wanted = [row["text"] for row in after["near_duplicates"]], f"{other} [EMAIL]"
+    _, *rare_words = all_spans(texts)[texts.index(planted[-6])]
+    for _, start, end in reversed(rare_words):
+        wanted = f"{wanted[: start + 3]}*{wanted[end:]}"
+    assert rare_words and (masked[-6]["text"], masked[-6]["n_chars"]) == (wanted, len(wanted))
     assert (masked[-9]["text"], masked[-9]["n_chars"]) == (clean, None)
 
     assert all(row == masked[row["doc_id"]] | CLASHING for row in after["mixing"])
