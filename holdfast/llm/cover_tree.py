@@ -6,12 +6,19 @@ and a node of rows with centre x and radius s, no product exceeds
     q.x + r |x| + s |q| + r s.
 
 The pair is pruned if that is below the worst k-th score among the node's queries.
+
+The trees score in longs. Pairs with a vector too large for that are bounded in doubles, and those
+that may be among the best are scored in integers of any size.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from fractions import Fraction
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.tasks import offsets, ranges
@@ -26,6 +33,7 @@ EXACT_IN_DOUBLES = 2.0**52
 ROUNDING_MARGIN = 1e-9
 MAX_BLOCK_SCORES = 1 << 20
 NO_SCORE = np.iinfo(np.int64).min + 1
+SCORE_TYPE = "struct<sort_key: binary, value: long>"
 
 
 def top_inner_products(
@@ -43,26 +51,72 @@ def top_inner_products(
     Each component x becomes floor(scale * x), and the score is the exact integer inner product.
     Ties go to the smaller id. A query's candidates are the rows of its length but for its own id,
     and it gets them all if they are fewer than ``k``. Null ids take no part, nor do vectors that
-    are null, hold a null or non-finite component, or are longer than 2^31 once scaled, as their
-    scores need not fit a long. A repeated id counts once. Other columns are ignored, and an empty
-    table gives an empty result.
+    are null or hold a null or non-finite component. A pair whose score does not fit a long keeps
+    its exact rank, with a null ``score``. A repeated id counts once. Other columns are ignored,
+    and an empty table gives an empty result.
     """
 
-    def scaled(component: Column) -> Column:
-        return component.cast("double") * scale
-
-    def on_grid(frame: DataFrame) -> DataFrame:
-        squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + scaled(x) * scaled(x))
-        return (
-            finite_vectors(frame, id_column, vector_column)
-            .where(squared <= MAX_SQUARED_LENGTH)
-            .withColumn("vector", F.transform("vector", lambda x: F.floor(scaled(x))))
-        )
+    def in_doubles(frame: DataFrame) -> DataFrame:
+        finite = finite_vectors(frame, id_column, vector_column)
+        return finite.withColumn("vector", F.col("vector").cast("array<double>"))
 
     def search(rows: Vectors, block: Vectors) -> Matches:
-        return DualTreeSearch(rows, block, k).run()
-
-    return search_tiles(on_grid(vectors), on_grid(queries), search, k, "long", tiling)
+        with np.errstate(over="ignore", invalid="ignore"):
+            pairs = list(_best_pairs(rows, block, k, scale))
+        query_ids, vec_ids, scores = zip(*pairs, strict=True) if pairs else ((), (), ())
+        return Matches(list(query_ids), list(vec_ids), [_sortable(int(each)) for each in scores])
+
+    found = search_tiles(in_doubles(vectors), in_doubles(queries), search, k, SCORE_TYPE, tiling)
+    return found.withColumn("score", F.col("score.value"))
+
+
+def _sortable(score: int) -> tuple[bytes, int | None]:
+    """Bytes that sort as the score does, whatever its size, and the score if it fits a long."""
+    width = (score.bit_length() + 7) // 8
+    magnitude = (1 << 15) + (width if score > 0 else -width)
+    sort_key = magnitude.to_bytes(2) + (score % 256**width).to_bytes(width)
+    return sort_key, score if -(1 << 63) <= score < 1 << 63 else None
+
+
+def _best_pairs(rows: Vectors, queries: Vectors, k: int, scale: float) -> Iterator[tuple]:
+    """Query id, row id and score of a few pairs that include each query's ``k`` best."""
+
+    def by_size(vectors: Vectors) -> list[Vectors]:
+        fits = np.square(np.floor(scale * vectors.matrix)).sum(axis=1) <= MAX_SQUARED_LENGTH
+        return [Vectors(vectors.ids[part], vectors.matrix[part]) for part in (fits, ~fits)]
+
+    def on_grid(vectors: Vectors) -> Vectors:
+        return Vectors(vectors.ids, np.floor(scale * vectors.matrix).astype(np.int64))
+
+    (small_rows, large_rows), (small_queries, large_queries) = by_size(rows), by_size(queries)
+    if len(small_rows.ids) and len(small_queries.ids):
+        matches = DualTreeSearch(on_grid(small_rows), on_grid(small_queries), k).run()
+        yield from zip(*matches, strict=True)
+    if len(large_rows.ids):
+        yield from _scan(large_rows, small_queries, k, scale)
+    if len(large_queries.ids):
+        yield from _scan(rows, large_queries, k, scale)
+
+
+def _scan(rows: Vectors, queries: Vectors, k: int, scale: float) -> Iterator[tuple]:
+    """Query id, row id and exact score of each query's ``k`` best, for vectors of any size."""
+
+    def whole(x: float) -> int:
+        return math.floor(scale * x if math.isfinite(scale * x) else Fraction(scale) * Fraction(x))
+
+    integers = np.frompyfunc(whole, 1, 1)
+    points = np.floor(scale * rows.matrix)
+    magnitudes = np.abs(points)
+    for query_id, query in zip(*queries, strict=True):
+        point = np.floor(scale * query)
+        estimate, margin = points @ point, ROUNDING_MARGIN * (magnitudes @ np.abs(point))
+        others, known = rows.ids != query_id, np.isfinite(estimate + margin)
+        lowest = (estimate - margin)[others & known]
+        kth = np.partition(lowest, -k)[-k] if len(lowest) >= k else -np.inf
+        is_open = others & (~known | (estimate + margin >= kth))
+        ids, scores = rows.ids[is_open], integers(rows.matrix[is_open]) @ integers(query)
+        for place in np.argsort(-scores, kind="stable")[:k]:
+            yield query_id, ids[place], scores[place]
 
 
 class CoverTree:

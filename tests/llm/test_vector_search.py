@@ -1,6 +1,7 @@
 """The forest finds nearly all, and the cover trees all, of what brute force finds."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -119,7 +120,26 @@ def test_exact_search_on_odd_rows(frame):
     rows = [(*row, 1) for row in (*ODD_ROWS, (13, [1e300, 1.0]))]
     vectors = frame(rows, f"{SCHEMA}, rank int")
     found = top_inner_products(vectors, vectors.where("vec_id NOT IN (3, 4, 5, 7)"), 5).collect()
-    wanted = [(0, 1, 3, 81920), (0, 2, 7, 81920), (0, 3, 5, 0), (0, 4, 4, -256 - 128 * 256)]
+    wanted = [(0, 1, 13, None), (0, 2, 3, 81920), (0, 3, 7, 81920), (0, 4, 5, 0)]
+    wanted += [(0, 5, 4, -256 - 128 * 256), (13, 1, 0, None), (13, 2, 3, None), (13, 3, 7, None)]
+    wanted += [(13, 4, 5, 0), (13, 5, 4, None)]
+    assert sorted(map(tuple, found)) == wanted
+
+
+@pytest.mark.parametrize("k", [3, 50])
+def test_huge_vectors_rank_exactly_and_only_overflowing_scores_are_null(frame, k):
+    rows = clustered(np.random.default_rng(16), 30, 2).tolist()
+    rows += [[1e7, 1.0], [1e7, 1.0], [-3e9, 2e9], [1e30, 1.0], [1e30, 2.0], [1e30, -1e30]]
+    # Components that overflow a double once scaled, and scores at both ends of a long.
+    rows += [[1e308, -1e308], [1e308, 1e308], [2.0**55, -1 / 256], [-(2.0**55), 0.0]]
+    rows += [[1 / 256, 0.0], [1 / 256, 1 / 256], [0.0, 0.0]]
+    grid = np.array([[math.floor(256 * Fraction(x)) for x in row] for row in rows], object)
+    wanted = [
+        (*pair, score if -(2**63) <= score < 2**63 else None)
+        for *pair, score in brute_force(grid, range(len(rows)), k)
+    ]
+    vectors = frame(enumerate(rows), SCHEMA)
+    found = top_inner_products(vectors, vectors, k, tiling=Tiling(25, 25)).collect()
     assert sorted(map(tuple, found)) == wanted
 
 
