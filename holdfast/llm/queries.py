@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.llm import mixing, pii, quality, spans
 from holdfast.llm.cover_tree import top_inner_products
 from holdfast.llm.html_extraction import extract_main_text, fit_block_labeller
-from holdfast.llm.jaccard_join import similar_groups
+from holdfast.llm.link_counts import count_links
 from holdfast.llm.pieces import PieceModel, encode_and_verify
 from holdfast.llm.prefix_forest import nearest_neighbours
 from holdfast.llm.token_counts import count_tokens
@@ -51,13 +51,16 @@ WITH RECURSIVE words AS (
 ), links AS (
     SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 80 * (a.n_shingles + b.n_shingles - common)
+), partners AS (
+    SELECT doc_id, count(other) FILTER (other != doc_id) AS n_links
+    FROM sizes LEFT JOIN links ON one = doc_id GROUP BY doc_id
 ), reach AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION
     SELECT doc_id, other FROM reach JOIN links ON one = reached
 )
-SELECT doc_id, n_shingles, min(reached) AS component_id
-FROM reach JOIN sizes USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(reached) AS component_id, n_links
+FROM reach JOIN sizes USING (doc_id) JOIN partners USING (doc_id) GROUP BY ALL
 """
 EXACT_TOP_PRODUCTS_SQL = """
 WITH grid AS (
@@ -120,8 +123,8 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Every document's group under a Jaccard similarity of 0.8 on shingles of five words."""
-    return similar_groups(read_table(spark, source, "documents"))
+    """Every document's group and number of links, at a Jaccard of 0.8 on five-word shingles."""
+    return count_links(read_table(spark, source, "documents"))
 
 
 def piece_encodings(

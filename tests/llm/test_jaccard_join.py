@@ -144,6 +144,14 @@ def test_impossible_similarities_are_refused():
         Similarity(percent=0)
 
 
+def test_the_query_tells_the_middle_of_a_chain_from_its_ends(spark, frame, tmp_path):
+    texts = [" ".join(map(str, range(words))) for words in (8, 9, 10)] + ["alone", None]
+    frame(enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_key(queries.near_copy_groups(spark, str(tmp_path)))
+    assert [found[row]["component_id"] for row in range(5)] == [0, 0, 0, 3, 4]
+    assert [found[row]["n_links"] for row in range(5)] == [1, 2, 1, 0, 0]
+
+
 def test_the_sample_corpus_matches_its_sql(spark, small_source):
     wanted = run_sql(queries.NEAR_COPY_GROUPS_SQL, small_source, "documents")
     assert_same_rows(queries.near_copy_groups(spark, small_source), wanted)
