@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm import jaccard_join, mixing, pii, quality, queries
-from holdfast.llm.frames import store, unused_name
+from holdfast.llm.frames import Scratch, store, unused_name
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a source folder."""
+    """Apply all stages to the ``documents`` table of a source folder.
+
+    A stage's result is removed once the next is written, so at most two are on disk together.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with Scratch(spark) as scratch:
+        for stage in earlier:
+            spent, docs = docs, scratch.store(stage(spark, docs, sf_dir))
+            scratch.release(spent)
+        return store(last(spark, docs, sf_dir))

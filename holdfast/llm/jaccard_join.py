@@ -6,16 +6,20 @@
    allow. Any similar pair still shares a list that remains.
 4. Each document is compared with the first document of its best list, which joins most groups.
 5. Where a list still spans several groups, all its members are compared with those that kept it,
-   or with those outside its largest group if they are fewer. Either way no link is lost.
+   or with those outside its largest group if they are fewer. Either way no link is lost. A document
+   can be in many such lists, so only its sketch goes to them all (``sketches``). Its text goes to
+   the few partners that the sketch cannot rule out.
 
 No step makes a row for each pair. Texts meet in tiles of bounded size, so a huge group is spread
 over many tasks, and a tile reports only which groups it joins. Totals are stored before they are
-joined back, because Spark splits a hot key only in a join that follows no aggregation.
+joined back, because Spark splits a hot key only in a join that follows no aggregation. Tiles are
+shuffled in waves of about the corpus's size, so disk use does not grow with their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +28,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components
-from holdfast.llm.frames import store
+from holdfast.llm.frames import Scratch, store
 from holdfast.llm.id_filter import IdFilter
 from holdfast.llm.segments import Partition
 from holdfast.llm.shingles import Similarity, hashed_sets, merge_similar, scramble
+from holdfast.llm.sketches import Sketches, sketch_sets, suspect_clusters
 from holdfast.llm.tasks import Shared, slices
 from holdfast.runtime import materialize
 
@@ -58,6 +63,7 @@ ENTRY_FIELDS = (
 )
 ENTRY_COLUMNS = ("doc_id", "fields", "signature")
 CENSUS_COLUMNS = ("doc_id", "n_shingles", "n_bytes", "signature", "repeats")
+TILE_COLUMNS = ("doc_id", "component_id", "n_bytes", "tile")
 
 
 def similar_groups(
@@ -76,22 +82,9 @@ def similar_groups(
     empty table gives an empty result.
     """
     texts = docs.select(docs[id_column].cast("long"), docs[text_column]).toDF("doc_id", "text")
-    census = store(_census(texts, similarity))
-    sizes = census.where(F.col("n_shingles").isNotNull()).select("doc_id", "n_shingles", "n_bytes")
-    costs = _cost_table(census.where(F.col("repeats").isNotNull()))
-    texts = texts.where(F.col("doc_id").isNotNull())
-    buckets = max((sizes.agg(F.sum("n_shingles")).first()[0] or 0) // BUCKET_SHINGLES, MIN_BUCKETS)
-    members = _probed_lists(store(_shared_entries(_index(texts, similarity, costs, buckets))))
-
-    def verify(gatherings: DataFrame) -> DataFrame:
-        tiles = materialize(_tiles(gatherings, sizes, tile_bytes))
-        return connected_components(_links(texts, tiles, similarity))
-
-    first = verify(_around_leaders(members))
-    members = _relabel(members.withColumn("component_id", F.col("doc_id")), first)
-    second = verify(_around_largest_groups(materialize(members)))
-    alone = sizes.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return _relabel(_relabel(alone, first), second).withColumnRenamed("doc_id", id_column)
+    with Scratch(docs.sparkSession) as scratch:
+        groups = store(_groups(texts, similarity, tile_bytes, scratch))
+    return groups.withColumnRenamed("doc_id", id_column)
 
 
 def drop_near_copies(
@@ -125,23 +118,63 @@ def drop_near_copies(
     return ordinary.union(select(special, "anti")).union(once)
 
 
+def _groups(
+    texts: DataFrame, similarity: Similarity, tile_bytes: int, scratch: Scratch
+) -> DataFrame:
+    census = scratch.store(_census(texts, similarity))
+    measured = census.where(F.col("n_shingles").isNotNull())
+    sizes = measured.select("doc_id", "n_bytes", F.length("sketch").alias("sketch_bytes"))
+    sketches = measured.select("doc_id", "n_shingles", "sketch")
+    costs = _cost_table(census.where(F.col("repeats").isNotNull()), scratch)
+    texts = texts.where(F.col("doc_id").isNotNull())
+    shingles, corpus_bytes = measured.agg(F.sum("n_shingles"), F.sum("n_bytes")).first()
+    buckets = max((shingles or 0) // BUCKET_SHINGLES, MIN_BUCKETS)
+    members = _probed_lists(_shared_entries(_index(texts, similarity, costs, buckets)), scratch)
+
+    def in_waves(tiles: DataFrame, cargo: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        tiles = scratch.store(tiles)
+        rows, load = tiles.agg(F.count("*"), F.sum(cargo)).first()
+        bundled = tiles.withColumn("bundle", F.pmod("tile", F.lit(rows // BUNDLE_ROWS + 1)))
+        return scratch.store_in_waves(
+            lambda wave: step(bundled.where(wave)), F.col("bundle"), load or 0, corpus_bytes or 0
+        )
+
+    def screen(tiles: DataFrame) -> DataFrame:
+        suspects = in_waves(tiles, "sketch_bytes", partial(_suspects, sketches, similarity))
+        return suspects.distinct()
+
+    def verify(tiles: DataFrame) -> DataFrame:
+        return connected_components(in_waves(tiles, "n_bytes", partial(_links, texts, similarity)))
+
+    first = verify(_tiles(_around_leaders(members), sizes, tile_bytes, scratch))
+    relabelled = scratch.store(_relabel(members.withColumn("component_id", F.col("doc_id")), first))
+    scratch.release(members)
+    gatherings = _around_largest_groups(relabelled, scratch)
+    second = verify(screen(_tiles(gatherings, sizes, tile_bytes, scratch)))
+    alone = measured.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return _relabel(_relabel(alone, first), second)
+
+
 def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of two kinds: a document's sizes, and how often a subset repeats within a task."""
+    """Rows of two kinds: a document's sizes and sketch, and a subset's repeats within a task."""
 
-    def rows(length: int, **columns) -> pa.RecordBatch:
-        absent = pa.nulls(length, pa.int64())
-        return pa.record_batch({name: columns.get(name, absent) for name in CENSUS_COLUMNS})
+    def rows(sketches: pa.Array, **columns) -> pa.RecordBatch:
+        absent = pa.nulls(len(sketches), pa.int64())
+        numbers = {name: columns.get(name, absent) for name in CENSUS_COLUMNS}
+        return pa.record_batch(numbers | {"sketch": sketches})
 
     def tally(signatures: list[np.ndarray]) -> pa.RecordBatch:
         values, counts = np.unique(np.concatenate(signatures).view(np.int64), return_counts=True)
         common = counts >= MIN_REPEATS
-        return rows(common.sum(), signature=values[common], repeats=counts[common])
+        no_sketches = pa.nulls(common.sum(), pa.binary())
+        return rows(no_sketches, signature=values[common], repeats=counts[common])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = []
         for batch in slices(batches, "text"):
             shingles, sizes = hashed_sets(batch["text"], similarity.words)
-            yield rows(len(sizes), doc_id=batch["doc_id"], n_shingles=sizes, n_bytes=batch["bytes"])
+            sketches = sketch_sets(shingles, sizes, similarity.percent)
+            yield rows(sketches, doc_id=batch["doc_id"], n_shingles=sizes, n_bytes=batch["bytes"])
             seen.append(Partition(shingles, sizes, similarity.percent).signatures)
             if sum(map(len, seen)) >= TALLY_SIGNATURES:
                 yield tally(seen)
@@ -150,12 +183,13 @@ def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield tally(seen)
 
     measured = texts.withColumn("bytes", F.octet_length("text").cast("long"))
-    return measured.mapInArrow(count, ", ".join(f"{name} long" for name in CENSUS_COLUMNS))
+    numbers = ", ".join(f"{name} long" for name in CENSUS_COLUMNS)
+    return measured.mapInArrow(count, f"{numbers}, sketch binary")
 
 
-def _cost_table(repeats: DataFrame) -> np.ndarray:
+def _cost_table(repeats: DataFrame, scratch: Scratch) -> np.ndarray:
     """The logarithm of the frequency of the commonest subsets, by their signatures' low bits."""
-    common = materialize(
+    common = scratch.store(
         repeats.groupBy("signature").agg(F.log2(F.sum("repeats")).cast("byte").alias("cost"))
     )
     room, lowest = MAX_COMMON_SIGNATURES, 0
@@ -219,10 +253,11 @@ def _shared_entries(index: DataFrame) -> DataFrame:
     return index.groupBy("bucket").applyInArrow(sift, schema)
 
 
-def _probed_lists(entries: DataFrame) -> DataFrame:
+def _probed_lists(entries: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of the lists that some set cannot give up; lists of equal members are one."""
-    entries = entries.withColumns(_entry_fields())
-    lists = store(
+    packed = scratch.store(entries)
+    entries = packed.withColumns(_entry_fields())
+    lists = scratch.store(
         entries.groupBy("signature")
         .agg(
             F.min("doc_id").alias("leader"),
@@ -234,7 +269,7 @@ def _probed_lists(entries: DataFrame) -> DataFrame:
     )
     longest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("length"), "list_id")
     given_up = F.sum("stake").over(longest_first) <= F.col("spare")
-    members = materialize(
+    members = scratch.store(
         entries.join(lists, "signature")
         .groupBy("doc_id", "band", "leader", "length", "checksum")
         .agg(F.sum("stake").alias("stake"), F.min("spare").alias("spare"))
@@ -242,8 +277,11 @@ def _probed_lists(entries: DataFrame) -> DataFrame:
         .withColumn("probes", (F.col("stake") > 0) & ~given_up)
         .select("list_id", "doc_id", "leader", "stake", "probes")
     )
-    probed = store(members.where("probes").select("list_id").distinct())
-    return materialize(members.join(probed, "list_id"))
+    scratch.release(packed, lists)
+    probed = scratch.store(members.where("probes").select("list_id").distinct())
+    kept = scratch.store(members.join(probed, "list_id"))
+    scratch.release(members, probed)
+    return kept
 
 
 def _around_leaders(members: DataFrame) -> DataFrame:
@@ -259,9 +297,9 @@ def _around_leaders(members: DataFrame) -> DataFrame:
     )
 
 
-def _around_largest_groups(members: DataFrame) -> DataFrame:
+def _around_largest_groups(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Gather the members of each list that spans several groups round the largest of them."""
-    unsettled = store(
+    unsettled = scratch.store(
         members.groupBy("list_id", "component_id")
         .agg(F.count("*").alias("size"), F.count_if("probes").alias("probing"))
         .groupBy("list_id")
@@ -280,12 +318,12 @@ def _around_largest_groups(members: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(gatherings: DataFrame, sizes: DataFrame, tile_bytes: int) -> DataFrame:
+def _tiles(gatherings: DataFrame, sizes: DataFrame, tile_bytes: int, scratch: Scratch) -> DataFrame:
     """Lay each gathering out as a grid in which every ``meets_all`` member meets every member.
 
     Each member fills one row of the grid, and those that must meet all also fill one column.
     """
-    members = gatherings.join(sizes, "doc_id")
+    members = scratch.store(gatherings.join(sizes, "doc_id"))
     load = F.greatest("n_bytes", F.lit(MIN_DOCUMENT_BYTES))
 
     def blocks(loads: Column) -> Column:
@@ -299,12 +337,41 @@ def _tiles(gatherings: DataFrame, sizes: DataFrame, tile_bytes: int) -> DataFram
     across = F.sequence(row * width, row * width + width - 1)
     down = F.sequence(column, height * width - 1, width)
     tiles = F.when(F.col("meets_all"), F.array_union(across, down)).otherwise(across)
-    return members.join(store(grids), "anchor").select(
-        "doc_id", "component_id", "anchor", F.explode(tiles).alias("tile")
+    return (
+        members.join(scratch.store(grids), "anchor")
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("tile", F.xxhash64("anchor", "tile"))
+        .select(*TILE_COLUMNS, "sketch_bytes")
+    )
+
+
+def _suspects(sketches: DataFrame, similarity: Similarity, tiles: DataFrame) -> DataFrame:
+    """Cut each tile down to smaller ones, of the members whose sketches allow a new link.
+
+    These are named after their members, so those that several tiles give are equal rows.
+    """
+
+    def screen(bundle: pa.Table) -> pa.Table:
+        rows = bundle.sort_by("tile")
+        ids, labels, n_bytes, tile = (rows[name].to_numpy() for name in TILE_COLUMNS)
+        sets = Sketches(rows["sketch"].to_pylist(), rows["n_shingles"].to_numpy())
+        clusters = suspect_clusters(sets, labels, tile, similarity.percent)
+        names = np.zeros(len(ids), np.int64)
+        np.add.at(names, clusters, rows["id_hash"].to_numpy())
+        suspects = pa.table([ids, labels, n_bytes, names[clusters]], TILE_COLUMNS)
+        return suspects.filter(np.bincount(clusters)[clusters] > 1)
+
+    return (
+        tiles.where("n_bytes > 0")
+        .join(sketches, "doc_id")
+        .select("bundle", *TILE_COLUMNS, "n_shingles", "sketch")
+        .withColumn("id_hash", F.xxhash64("doc_id"))
+        .groupBy("bundle")
+        .applyInArrow(screen, ", ".join(f"{name} long" for name in TILE_COLUMNS))
     )
 
 
-def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(texts: DataFrame, similarity: Similarity, tiles: DataFrame) -> DataFrame:
     """Compare the texts in each tile; one row for each group that joins a smaller one."""
 
     def compare(bundle: pa.Table) -> pa.Table:
@@ -314,13 +381,11 @@ def _links(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFr
         moved = before != after
         return pa.table({"before": before[moved], "after": after[moved]})
 
-    tile, text = F.xxhash64("anchor", "tile"), F.col("text").cast("binary")
-    bundle = F.pmod(tile, F.lit(tiles.count() // BUNDLE_ROWS + 1))
     return (
         IdFilter(tiles, "doc_id")
         .maybe_listed(texts)
         .join(tiles, "doc_id")
-        .select(bundle.alias("bundle"), tile.alias("tile"), "component_id", text)
+        .select("bundle", "tile", "component_id", F.col("text").cast("binary"))
         .groupBy("bundle")
         .applyInArrow(compare, "before long, after long")
     )

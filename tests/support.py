@@ -127,3 +127,9 @@ def interrupt_commit(monkeypatch, number):
 def data_files(folder):
     """The paths of a table's data files, relative to it. A rewritten file has a new name."""
     return {str(file.relative_to(folder)) for file in Path(folder).rglob("part-*")}
+
+
+def shuffle_files(spark):
+    """The names of the shuffle files that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+    return {file.name for each in folders for file in Path(each.getPath()).rglob("shuffle_*.data")}
