@@ -3,7 +3,8 @@
 Links lie within the groups that ``similar_groups`` finds, and equal texts are counted as one
 *variant* with a weight. Jaccard distance is a metric, so the variants within half the allowed
 distance of a group's centre, its *core*, all link with one another and need no comparing. Only the
-others meet the whole group, in tiles of bounded size that report one total for each member.
+others meet the whole group, in tiles of bounded size that report one total for each member. The
+tiles of a large group hold many times its texts, so they are shuffled in waves.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import store
+from holdfast.llm.frames import Scratch, store
 from holdfast.llm.id_filter import IdFilter
 from holdfast.llm.jaccard_join import MIN_DOCUMENT_BYTES, TILE_BYTES, similar_groups
 from holdfast.llm.shingles import ExactSets, Similarity
@@ -41,10 +42,13 @@ def count_links(
     with its variants times those outside its core.
     """
     texts = docs.select(docs[id_column].cast("long"), docs[text_column]).toDF("doc_id", "text")
-    groups = store(similar_groups(texts, similarity, tile_bytes=tile_bytes))
-    grouped = store(_grouped_texts(texts, groups))
-    totals = store(_partners(store(_variants(grouped, similarity)), similarity, tile_bytes))
-    links = grouped.join(totals, VARIANT).groupBy("doc_id").agg(F.max("reached").alias("reached"))
+    groups = similar_groups(texts, similarity, tile_bytes=tile_bytes)
+    with Scratch(docs.sparkSession) as scratch:
+        grouped = scratch.store(_grouped_texts(texts, groups, scratch))
+        variants = scratch.store(_variants(grouped, similarity, scratch))
+        totals = scratch.store(_partners(variants, similarity, tile_bytes, scratch))
+        by_document = grouped.join(totals, VARIANT).groupBy("doc_id")
+        links = store(by_document.agg(F.max("reached").alias("reached")))
     others = F.when(F.col("n_shingles") > 0, F.col("reached") - 1)
     return groups.join(links, "doc_id", "left").select(
         F.col("doc_id").alias(id_column),
@@ -54,10 +58,12 @@ def count_links(
     )
 
 
-def _grouped_texts(texts: DataFrame, groups: DataFrame) -> DataFrame:
+def _grouped_texts(texts: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
     """The texts with words in the groups of more than one row."""
-    several = store(groups.groupBy("component_id").count().where("count > 1"))
-    members = store(groups.join(several, "component_id", "semi").drop("n_shingles").distinct())
+    several = scratch.store(groups.groupBy("component_id").count().where("count > 1"))
+    members = scratch.store(
+        groups.join(several, "component_id", "semi").drop("n_shingles").distinct()
+    )
     return (
         IdFilter(members, "doc_id")
         .maybe_listed(texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
@@ -66,15 +72,16 @@ def _grouped_texts(texts: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _variants(grouped: DataFrame, similarity: Similarity) -> DataFrame:
+def _variants(grouped: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """The distinct texts of each group. Its centre is the commonest, or else the earliest."""
-    distinct = store(
+    distinct = scratch.store(
         grouped.groupBy(*VARIANT, "text").agg(
             F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
         )
     )
     centre = F.min_by("text", F.struct(-F.col("copies"), "first_id", "digest")).alias("centre")
-    centred = distinct.join(store(distinct.groupBy("component_id").agg(centre)), "component_id")
+    centres = scratch.store(distinct.groupBy("component_id").agg(centre))
+    centred = distinct.join(centres, "component_id")
 
     def is_core(pair: dict) -> bool:
         sets = ExactSets([pair["text"], pair["centre"]], similarity.words)
@@ -88,33 +95,45 @@ def _variants(grouped: DataFrame, similarity: Similarity) -> DataFrame:
     return centred.select(*VARIANT, "copies", "text", "centre").mapInArrow(mark, VARIANT_SCHEMA)
 
 
-def _partners(variants: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
+def _partners(
+    variants: DataFrame, similarity: Similarity, tile_bytes: int, scratch: Scratch
+) -> DataFrame:
     """For each variant, how many rows it has ``reached`` by a link, its own copies among them."""
     core, load = F.col("core"), F.greatest(F.length("text"), F.lit(MIN_DOCUMENT_BYTES))
 
     def blocks(loads: Column) -> Column:
         return F.least(F.count(loads), F.ceil(F.sum(loads) / tile_bytes))
 
-    grids = variants.groupBy("component_id").agg(
-        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
-        blocks(load).alias("height"),
-        blocks(F.when(~core, load)).alias("width"),
+    grids = scratch.store(
+        variants.groupBy("component_id").agg(
+            F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
+            blocks(load).alias("height"),
+            blocks(F.when(~core, load)).alias("width"),
+            F.sum(load).alias("all_bytes"),
+            F.sum(F.when(~core, load)).alias("outside_bytes"),
+        )
     )
-    placed = variants.join(store(grids), "component_id")
-
-    def side(members: str, row: str, column: str) -> GroupedData:
+    placed = variants.join(grids, "component_id")
+    text_bytes, tiled_bytes = grids.selectExpr(
+        "sum(all_bytes)", "sum(all_bytes * width + outside_bytes * height)"
+    ).first()
+    tile = "component_id", "row", "column"
+    everyone = "width > 0", "pmod(hash(digest), height)", "explode(sequence(0, width - 1))"
+    outside = "NOT core", "explode(sequence(0, height - 1))", "pmod(hash(digest), width)"
+
+    def side(wave: Column, members: str, row: str, column: str) -> GroupedData:
         tiled = placed.where(members).selectExpr(*variants.columns, row, column)
         named = tiled.toDF(*variants.columns, "row", "column")
-        return named.groupBy("component_id", "row", "column")
+        return named.where(wave).groupBy(*tile)
 
     def count(rows: pa.Table, columns: pa.Table) -> pa.Table:
         return _count_in_tile(rows, columns, similarity)
 
-    everyone = side("width > 0", "pmod(hash(digest), height)", "explode(sequence(0, width - 1))")
-    outside = side("NOT core", "explode(sequence(0, height - 1))", "pmod(hash(digest), width)")
-    compared = everyone.cogroup(outside).applyInArrow(
-        count, "component_id long, digest binary, reached long"
-    )
+    def compare(wave: Column) -> DataFrame:
+        tiles = side(wave, *everyone).cogroup(side(wave, *outside))
+        return tiles.applyInArrow(count, "component_id long, digest binary, reached long")
+
+    compared = scratch.store_in_waves(compare, F.struct(*tile), tiled_bytes or 0, text_bytes or 0)
     implied = placed.where(core).select(*VARIANT, "core_copies")
     return compared.union(implied).groupBy(VARIANT).agg(F.sum("reached").alias("reached"))
 
