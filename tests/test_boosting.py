@@ -1,10 +1,12 @@
 """Training on users whose churn follows a known rule."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from holdfast import BoostingParams
 from holdfast.model import boosting, curves, store
@@ -126,6 +128,21 @@ def test_the_model_is_the_same_however_the_work_is_divided(spark, training, monk
     assert again.aucs == training.aucs
 
 
+def test_a_pass_collects_no_histograms_however_many_tasks_there_are(spark, monkeypatch):
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        rows = collect(rdd)
+        sizes.append(len(pickle.dumps(rows)))
+        return rows
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr(boosting, "MAX_USERS_PER_TASK", 300)
+    users = TRAIN.assign(noise=np.arange(len(TRAIN), dtype=float))
+    assert len(fit(spark, replace(QUICK, max_rounds=2), train=users).grown.trees) == 2
+    assert max(sizes) < 2000
+
+
 def test_losing_all_cached_data_between_passes_changes_nothing(spark, training, monkeypatch):
     sum_users = boosting._sum_users
 
