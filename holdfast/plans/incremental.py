@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from holdfast.config import DEFAULTS, Settings
 from holdfast.operators import activity
 from holdfast.plans.inputs import Inputs
-from holdfast.runtime import materialize
+from holdfast.runtime import distinct_rows, materialize
 from holdfast.sources import MergedTable, Results, SourceLike, VersionedTable
 from holdfast.sources.loads import count_loads, on_days
 from holdfast.sources.schemas import SCHEMAS
@@ -86,7 +86,7 @@ def daily_activity_refresh(
         return min(max(day, str(history)), str(settings.reference_date))
 
     def totals_of(wanted: Column) -> DataFrame:
-        return activity.daily_totals(records.where(wanted).drop("load_date").distinct())
+        return activity.daily_totals(distinct_rows(records.where(wanted).drop("load_date")))
 
     table.recover()
     for name, days in _pending_batches(table, count_loads(inputs.log("load_date")), load_of):
