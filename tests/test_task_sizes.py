@@ -52,3 +52,9 @@ def test_trends_deduplicate_the_logs_in_tasks_of_bounded_size(spark, source):
     trends = JOBS["rolling_activity_trends"](spark, source)
     assert sized_shuffles(trends) == 1
     assert_same_rows(trends, expected("rolling_activity_trends", source))
+
+
+def test_slices_deduplicate_and_sum_their_windows_in_tasks_of_bounded_size(spark, source, written):
+    job = "training_slices_backfill"
+    assert_same_rows(JOBS[job](spark, source), expected(job, source))
+    assert sized_shuffles(written[0]) == 2
