@@ -2,6 +2,7 @@
 
 import random
 import time
+import uuid
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
@@ -15,7 +16,6 @@ import corpus_pipeline
 from holdfast.llm import frames, jaccard_join, link_counts
 from holdfast.llm.shingles import hashed_sets
 from holdfast.llm.sketches import Sketches, sketch_sets
-from holdfast.runtime import shared_folder
 from tests.llm.support import by_key, prose, shingle_set
 from tests.llm.test_jaccard_join import linked_pairs, smallest_reachable, variants
 from tests.support import shuffle_files
@@ -78,7 +78,9 @@ def test_waves_take_every_row_once_and_are_removed_in_the_end(spark, monkeypatch
     assert not any(folder.exists() for folder in folders)
 
 
-def test_links_of_a_large_group_are_counted_in_waves_and_no_text_stays(spark, frame, monkeypatch):
+def test_links_of_a_large_group_are_counted_in_waves_and_no_text_stays(
+    spark, frame, tmp_path, monkeypatch
+):
     words = prose(random.Random(5), 200).split()
     texts = [" ".join(words[start : start + 100]) for start in range(0, 100, 5)]
     partners = Counter(sum(linked_pairs([shingle_set(text) for text in texts]), ()))
@@ -91,12 +93,12 @@ def test_links_of_a_large_group_are_counted_in_waves_and_no_text_stays(spark, fr
 
     monkeypatch.setattr(frames, "MIN_WAVE_BYTES", 1 << 16)
     monkeypatch.setattr(frames.Scratch, "store", noted)
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.glob("holdfast-*"))
+    monkeypatch.setattr(frames, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(frames, "new_folder", lambda _: str(tmp_path / uuid.uuid4().hex))
     found = by_key(link_counts.count_links(frame(enumerate(texts)), tile_bytes=1 << 14))
     assert {row: found[row]["n_links"] for row in found} == partners
     assert len(waves) > 1
-    left = set(shared.glob("holdfast-*")) - before
+    left = list(tmp_path.iterdir())
     assert left and not any("text" in spark.read.parquet(str(each)).columns for each in left)
 
 
